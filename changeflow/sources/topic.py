@@ -13,6 +13,8 @@ live topic with the same columns.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,7 +48,15 @@ def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(stream_path(path))
+
+
+def stream_path(path: str) -> str:
+    """A file stream source watches a folder; a single landed file is named by a one-file glob."""
+    if path.endswith(".parquet") and not os.path.isdir(path) and "*" not in path and "{" not in path:
+        folder, name = os.path.split(path)
+        return os.path.join(folder, "{" + name + "}")
+    return path
 
 
 def read_kafka_stream(

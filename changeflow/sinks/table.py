@@ -60,6 +60,18 @@ HISTORY_SCHEMA = T.StructType(
 # part of the table; publishing a partition rewrites its rows without it.
 ATTEMPT = "_changeflow_attempt"
 
+# Hidden column holding the winning message's (offset, timestamp, partition) of an
+# upserted row, so that an offset-ordered merge keeps the latest change
+# whatever batch it arrives in.
+ORDER = "_changeflow_order"
+ORDER_TYPE = T.StructType(
+    [
+        T.StructField("offset", T.LongType(), True),
+        T.StructField("timestamp", T.TimestampType(), True),
+        T.StructField("partition", T.IntegerType(), True),
+    ]
+)
+
 # Committed attempts up to this many are matched by a literal list, beyond by a broadcast join.
 MAX_LITERAL_ATTEMPTS = 10_000
 
@@ -82,6 +94,8 @@ class ParquetTable:
         self.history_path = os.path.join(root, "history")
         self.stage_root = os.path.join(root, "stage")
         self.on_step = on_step or (lambda step: None)
+        self._cached_last = None
+        self._cached = False
 
     # ------------------------------------------------------------ state
 
@@ -91,8 +105,16 @@ class ParquetTable:
         return self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_path)
 
     def _last(self):
-        rows = self.history().orderBy(F.col("version").desc()).limit(1).collect()
-        return rows[0] if rows else None
+        """The newest history row; cached, since a table has one writer."""
+        if not self._cached:
+            rows = self.history().orderBy(F.col("version").desc()).limit(1).collect()
+            self._cached_last = rows[0] if rows else None
+            self._cached = True
+        return self._cached_last
+
+    def refresh(self) -> None:
+        """Forget the cached newest history row (after another writer committed)."""
+        self._cached = False
 
     def exists(self) -> bool:
         return self._last() is not None
@@ -109,8 +131,14 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         """The current rows, with the recorded schema; nothing is inferred from paths."""
-        schema = self.schema()
-        tagged = T.StructType(list(schema.fields) + [T.StructField(ATTEMPT, T.StringType(), True)])
+        return self._visible(self.schema()).drop(ORDER)
+
+    def _visible(self, schema: T.StructType) -> DataFrame:
+        """Committed rows with the hidden order column."""
+        tagged = T.StructType(
+            list(schema.fields)
+            + [T.StructField(ORDER, ORDER_TYPE, True), T.StructField(ATTEMPT, T.StringType(), True)]
+        )
         raw = self.spark.read.schema(tagged).parquet(self.data_path)
         attempts = self.history().filter(F.col("attempt").isNotNull()).select(F.col("attempt").alias(ATTEMPT))
         listed = [r[0] for r in attempts.limit(MAX_LITERAL_ATTEMPTS + 1).collect()]
@@ -150,6 +178,7 @@ class ParquetTable:
             attempt,
         )
         self.spark.createDataFrame([row], HISTORY_SCHEMA).coalesce(1).write.mode("append").parquet(self.history_path)
+        self._cached = False
 
     def _next_version(self) -> int:
         v = self.version()
@@ -214,7 +243,7 @@ class ParquetTable:
         self.on_step("published")
 
     def _publish(self, stage: str, schema: T.StructType) -> None:
-        staged = self.spark.read.schema(schema).parquet(stage)
+        staged = self.spark.read.schema(T.StructType(list(schema.fields) + [T.StructField(ORDER, ORDER_TYPE, True)])).parquet(stage)
         writer = staged.write.mode("overwrite")
         if self.partition_columns:
             writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*self.partition_columns)
@@ -292,6 +321,7 @@ class ParquetTable:
         keys: Sequence[str],
         evolve: bool = True,
         batch_tag: str | None = None,
+        order_by_offset: bool = False,
     ) -> dict:
         """Merge a batch on keys plus partition columns; matched rows take every batch value.
 
@@ -301,6 +331,10 @@ class ParquetTable:
         batch columns join the table and columns the batch lacks keep their
         values on matched rows; without it extra batch columns are dropped.
         Replaying a batch changes no row.
+
+        With ``order_by_offset`` a matched row is replaced only when the batch's
+        row is the later change by (offset, timestamp, partition), which makes
+        the table independent of how the changes were cut into batches.
         """
         keys = list(keys)
         if not keys:
@@ -308,24 +342,41 @@ class ParquetTable:
         self.recover()
         match = keys + [c for c in self.partition_columns if c not in keys]
         collapsed = dedup.latest_per_key(self._prepare_batch_keep_order(df), match)
+        has_order = "_kafka_offset" in collapsed.columns
+        if has_order:
+            order_fields = [
+                F.col("_kafka_offset").cast("bigint").alias("offset"),
+                (F.col("_kafka_timestamp") if "_kafka_timestamp" in collapsed.columns else F.lit(None)).cast("timestamp").alias("timestamp"),
+                (F.col("_kafka_partition") if "_kafka_partition" in collapsed.columns else F.lit(None)).cast("int").alias("partition"),
+            ]
+            collapsed = collapsed.withColumn(ORDER, F.struct(*order_fields))
         batch = self._prepare_batch(collapsed)
+        batch_data = batch.drop(ORDER) if has_order else batch
         last = self._last()
         if last is None:
             schema = evolution.order_with_partitions(
-                evolution.merge_schemas(T.StructType([]), batch.schema), self.partition_columns
+                evolution.merge_schemas(T.StructType([]), batch_data.schema), self.partition_columns
             )
             storage.makedirs(self.data_path)
-            attempt, rows = self._append_attempt(evolution.conform(batch, schema))
+            parts = (
+                [list(r) for r in batch.select(*self.partition_columns).distinct().collect()]
+                if self.partition_columns
+                else None
+            )
+            attempt, rows = self._append_attempt(evolution.conform(batch, schema, keep_extra=[ORDER]))
             self.on_step("written")
             metrics = {"numOutputRows": rows, "numTargetRowsInserted": rows, "numTargetRowsUpdated": 0, "numSourceRows": rows}
-            self._commit(0, "WRITE", metrics, schema, batch_tag, attempt=attempt)
+            self._commit(0, "WRITE", metrics, schema, batch_tag, parts, attempt=attempt)
             return metrics
         table_schema = T.StructType.fromJson(json.loads(last.schema_json))
         schema = evolution.order_with_partitions(
-            evolution.merge_schemas(table_schema, batch.schema, evolve), self.partition_columns
+            evolution.merge_schemas(table_schema, batch_data.schema, evolve), self.partition_columns
         )
-        src_cols = [f.name for f in schema.fields if f.name in batch.columns]
-        src = evolution.conform(batch, T.StructType([schema[c] for c in src_cols])).cache()
+        src_cols = [f.name for f in schema.fields if f.name in batch_data.columns]
+        src = evolution.conform(batch, T.StructType([schema[c] for c in src_cols]), keep_extra=[ORDER])
+        if not has_order:
+            src = src.withColumn(ORDER, F.lit(None).cast(ORDER_TYPE))
+        src = src.cache()
         try:
             n_src = src.count()
             if n_src == 0:
@@ -335,17 +386,26 @@ class ParquetTable:
                 if self.partition_columns
                 else [()]
             )
-            target = evolution.conform(self.read(), schema)
+            target = evolution.conform(self._visible(table_schema), schema, keep_extra=[ORDER])
             cond = self._partition_filter(parts)
             if cond is not None:
                 target = target.filter(cond)
             src_keys = src.select(*match)
             matched = src_keys.join(target.select(*match), null_safe_on(src_keys, target, match), "left_semi").count()
-            if set(src_cols) == set(schema.fieldNames()):
+            ordered = order_by_offset and has_order
+            if set(src_cols) == set(schema.fieldNames()) and not ordered:
                 kept = target.join(src_keys, null_safe_on(target, src_keys, match), "left_anti")
-                merged = kept.unionByName(src.select(*schema.fieldNames()))
+                merged = kept.unionByName(src.select(*schema.fieldNames(), ORDER))
+            elif set(src_cols) == set(schema.fieldNames()):
+                both = target.select(*schema.fieldNames(), ORDER, F.lit(0).alias("_src")).unionByName(
+                    src.select(*schema.fieldNames(), ORDER, F.lit(1).alias("_src"))
+                )
+                rank = F.struct(F.col(ORDER).isNotNull(), F.col(ORDER), F.col("_src"))
+                merged = dedup.latest_per_key(both.withColumn("_rank", rank), match, order=["_rank"]).select(
+                    *schema.fieldNames(), ORDER
+                )
             else:
-                merged = self._merge_partial(target, src, schema, match)
+                merged = self._merge_partial(target, src, schema, match, ordered)
             version = last.version + 1
             metrics = {
                 "numSourceRows": n_src,
@@ -375,9 +435,12 @@ class ParquetTable:
         return out
 
     @staticmethod
-    def _merge_partial(target: DataFrame, src: DataFrame, schema: T.StructType, match: list[str]) -> DataFrame:
+    def _merge_partial(
+        target: DataFrame, src: DataFrame, schema: T.StructType, match: list[str], ordered: bool = False
+    ) -> DataFrame:
         """Outer merge for a batch lacking some table columns: those keep the table's value."""
-        t = target.select(*[F.col(c).alias(f"t_{c}") for c in schema.fieldNames()], F.lit(True).alias("_in_t"))
+        names = [*schema.fieldNames(), ORDER]
+        t = target.select(*[F.col(c).alias(f"t_{c}") for c in names], F.lit(True).alias("_in_t"))
         s = src.select(*[F.col(c).alias(f"s_{c}") for c in src.columns], F.lit(True).alias("_in_s"))
         cond = None
         for c in match:
@@ -385,8 +448,12 @@ class ParquetTable:
             cond = part if cond is None else cond & part
         joined = t.join(s, cond, "full")
         in_s = F.col("_in_s").isNotNull()
+        if ordered:
+            t_rank = F.struct(F.col(f"t_{ORDER}").isNotNull(), F.col(f"t_{ORDER}"))
+            s_rank = F.struct(F.col(f"s_{ORDER}").isNotNull(), F.col(f"s_{ORDER}"))
+            in_s = in_s & (F.col("_in_t").isNull() | (s_rank >= t_rank))
         cols = []
-        for c in schema.fieldNames():
+        for c in names:
             if c in src.columns:
                 cols.append(F.when(in_s, F.col(f"s_{c}")).otherwise(F.col(f"t_{c}")).alias(c))
             else:
@@ -433,7 +500,7 @@ class ParquetTable:
             return {"numRemovedFiles": 0, "numAddedFiles": 0}
         schema = self.schema()
         parts = [tuple(r[c] for c in self.partition_columns) for r in rows]
-        target = self.read()
+        target = self._visible(schema)
         cond = self._partition_filter(parts)
         if cond is not None:
             target = target.filter(cond)
@@ -447,9 +514,9 @@ class ParquetTable:
             )
         else:
             target = target.withColumn("_files", F.lit(int(rows[0]["target_files"])))
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in schema.fieldNames()]), F.col("_files"))
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in schema.fieldNames() if not isinstance(schema[c].dataType, T.MapType)]), F.col("_files"))
         laid_out = target.withColumn("_salt", salt).repartition(*[F.col(c) for c in self.partition_columns], F.col("_salt"))
-        laid_out = laid_out.drop("_salt", "_files").select(*schema.fieldNames())
+        laid_out = laid_out.drop("_salt", "_files").select(*schema.fieldNames(), ORDER)
         version = self._next_version()
         removed = sum(int(r["files"]) for r in rows)
         added = sum(int(r["target_files"]) for r in rows)

@@ -178,3 +178,20 @@ def test_compaction_keeps_rows(spark, table_root):
     assert t.data_files().count() == 2
     assert t.read().count() == 8
     assert t.history().orderBy(F.col("version").desc()).first().operation == "OPTIMIZE"
+
+
+def test_offset_ordered_upsert_ignores_batch_order(spark, table_root):
+    schema = "_kafka_partition int, _kafka_offset bigint, _kafka_timestamp timestamp, order_id int, status string, dt string"
+    import datetime as dt
+
+    ts = dt.datetime(2026, 11, 1)
+    late = spark.createDataFrame([(0, 20, ts, 1, "shipped", D1)], schema)
+    early = spark.createDataFrame([(0, 10, ts, 1, "placed", D1)], schema)
+    t = ParquetTable(spark, table_root, ["dt"])
+    t.upsert(late, ["order_id"], order_by_offset=True)
+    t.upsert(early, ["order_id"], order_by_offset=True)
+    assert rows(t, "order_id", "status") == [(1, "shipped")]
+    classic = ParquetTable(spark, table_root + "_classic", ["dt"])
+    classic.upsert(late, ["order_id"])
+    classic.upsert(early, ["order_id"])
+    assert rows(classic, "order_id", "status") == [(1, "placed")]

@@ -178,3 +178,69 @@ def stream_batch_metrics(spark: SparkSession, folder: str) -> DataFrame:
         "batch_id",
         *[F.col(c).cast("bigint").alias(c) for c in ("messages", "tombstones", "invalid", "valid", "distinct_keys")],
     )
+
+
+# Reference SQL (DuckDB) for the checkpoint reports, over checkpoint_offsets and topic_records.
+
+SKIP_EMPTY_BATCHES_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_records),
+b AS (SELECT DISTINCT pipeline, batch_id FROM checkpoint_offsets),
+c AS (
+  SELECT c.pipeline, c.batch_id, count(*) AS messages
+  FROM checkpoint_offsets c JOIN m ON m.topic = c.topic AND m."partition" = c."partition"
+   AND m."offset" >= c.start_offset AND m."offset" < c.end_offset
+  GROUP BY 1, 2
+)
+SELECT b.pipeline, b.batch_id, coalesce(c.messages, 0) AS messages, coalesce(c.messages, 0) > 0 AS writes
+FROM b LEFT JOIN c USING (pipeline, batch_id)
+"""
+
+RESUME_POINTS_SQL = """
+SELECT pipeline, topic, "partition",
+       coalesce(arg_max(end_offset, batch_id) FILTER (WHERE committed), arg_min(start_offset, batch_id)) AS resume_offset
+FROM checkpoint_offsets GROUP BY 1, 2, 3
+"""
+
+CHECKPOINT_RESUME_SQL = f"""
+WITH r AS ({RESUME_POINTS_SQL}),
+m AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_records)
+SELECT r.pipeline, r.topic, r."partition", m."offset", u.batch_id
+FROM r JOIN m ON m.topic = r.topic AND m."partition" = r."partition" AND m."offset" >= r.resume_offset
+LEFT JOIN checkpoint_offsets u ON NOT u.committed AND u.pipeline = r.pipeline AND u.topic = r.topic
+  AND u."partition" = r."partition" AND m."offset" >= u.start_offset AND m."offset" < u.end_offset
+"""
+
+CONSUMER_LAG_SQL = f"""
+WITH r AS ({RESUME_POINTS_SQL}),
+m AS (SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp" FROM topic_records),
+b AS (SELECT topic, "partition", max("offset") AS latest, max("timestamp") AS last_ts FROM m GROUP BY 1, 2),
+p AS (
+  SELECT r.pipeline, r.topic, r."partition", count(*) AS n, min(m."timestamp") AS oldest
+  FROM r JOIN m ON m.topic = r.topic AND m."partition" = r."partition" AND m."offset" >= r.resume_offset
+  GROUP BY 1, 2, 3
+)
+SELECT r.pipeline, r.topic, r."partition", r.resume_offset AS committed_offset, b.latest AS latest_offset,
+       b.latest + 1 - r.resume_offset AS lag_offsets, coalesce(p.n, 0) AS lag_messages,
+       coalesce(epoch_us(b.last_ts - p.oldest) / 1e6, 0.0) AS lag_seconds
+FROM r LEFT JOIN b ON b.topic = r.topic AND b."partition" = r."partition"
+LEFT JOIN p ON p.pipeline = r.pipeline AND p.topic = r.topic AND p."partition" = r."partition"
+"""
+
+CHECKPOINT_INTEGRITY_CHECK_SQL = """
+WITH s AS (
+  SELECT *, row_number() OVER w - 1 AS pos, lag(end_offset) OVER w AS prev_end,
+         max(CASE WHEN NOT committed THEN 1 ELSE 0 END) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS after_open
+  FROM checkpoint_offsets WINDOW w AS (PARTITION BY pipeline, topic, "partition" ORDER BY batch_id)
+),
+g AS (
+  SELECT pipeline, topic, "partition", count(*) AS batches, count(*) FILTER (WHERE committed) AS committed_batches,
+         bool_and(batch_id = pos AND (prev_end IS NULL OR start_offset = prev_end) AND start_offset <= end_offset) AS contiguous,
+         bool_and(NOT (committed AND coalesce(after_open, 0) = 1)) AS ordered,
+         max(end_offset) AS max_end, arg_min(start_offset, batch_id) AS first_start
+  FROM s GROUP BY 1, 2, 3
+),
+b AS (SELECT topic, "partition", min("offset") AS lo, max("offset") AS hi FROM topic_records GROUP BY 1, 2)
+SELECT g.pipeline, g.topic, g."partition", batches, committed_batches, contiguous, ordered,
+       coalesce(b.hi IS NOT NULL AND max_end <= b.hi + 1 AND first_start >= b.lo, false) AS in_range
+FROM g LEFT JOIN b ON b.topic = g.topic AND b."partition" = g."partition"
+"""

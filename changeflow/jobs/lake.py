@@ -160,3 +160,98 @@ def commit_activity_daily(spark: SparkSession, folder: str) -> DataFrame:
 def vacuum_files(spark: SparkSession, folder: str, retention_hours: float = VACUUM_RETENTION_HOURS) -> DataFrame:
     """Dry run of vacuum over a listed lake: the files it would delete, with the reason."""
     return lake.vacuum_candidates(common.commit_log(spark, folder), common.storage_files(spark, folder), retention_hours)
+
+
+# Reference SQL (DuckDB) for the reports above, over the log and listing tables.
+
+LIVE_FILES_SQL = """
+WITH acts AS (
+  SELECT table_path, file_path, action, version, commit_ts, partition_value, size_bytes, num_records,
+         row_number() OVER (PARTITION BY table_path, file_path
+                            ORDER BY version DESC, (action = 'add') DESC) AS rn
+  FROM commit_log WHERE action IN ('add', 'remove') AND file_path IS NOT NULL
+), last_add AS (
+  SELECT table_path, file_path, partition_value, size_bytes, num_records, version AS added_version,
+         row_number() OVER (PARTITION BY table_path, file_path ORDER BY version DESC) AS rn
+  FROM commit_log WHERE action = 'add'
+)
+SELECT a.table_path, a.file_path, l.partition_value, l.size_bytes, l.num_records, l.added_version
+FROM acts a JOIN last_add l ON a.table_path = l.table_path AND a.file_path = l.file_path AND l.rn = 1
+WHERE a.rn = 1 AND a.action = 'add'
+"""
+
+TABLE_PARTITION_STATS_SQL = f"""
+WITH live AS ({LIVE_FILES_SQL})
+SELECT table_path, partition_value, count(*) AS files, sum(num_records) AS records, sum(size_bytes) AS bytes,
+       sum(size_bytes) / count(*) AS avg_file_bytes
+FROM live GROUP BY table_path, partition_value
+"""
+
+COMMIT_ACTIVITY_DAILY_SQL = """
+SELECT table_path, CAST(timezone('UTC', commit_ts) AS DATE) AS day, operation,
+       count(DISTINCT version) AS commits,
+       count(*) FILTER (WHERE action = 'add') AS files_added,
+       count(*) FILTER (WHERE action = 'remove') AS files_removed,
+       coalesce(sum(num_records) FILTER (WHERE action = 'add'), 0) AS records_added
+FROM commit_log GROUP BY 1, 2, 3
+"""
+
+SNAPSHOT_AS_OF_TIME_SQL = """
+WITH v AS (
+  SELECT table_path, max(version) AS version FROM commit_log
+  WHERE commit_ts <= TIMESTAMPTZ '2026-11-15 00:00:00+00' GROUP BY table_path
+), acts AS (
+  SELECT c.table_path, c.file_path, c.action, c.size_bytes, c.num_records,
+         row_number() OVER (PARTITION BY c.table_path, c.file_path
+                            ORDER BY c.version DESC, (c.action = 'add') DESC) AS rn
+  FROM commit_log c JOIN v ON c.table_path = v.table_path AND c.version <= v.version
+  WHERE c.action IN ('add', 'remove') AND c.file_path IS NOT NULL
+)
+SELECT v.table_path, v.version,
+       count(a.file_path) AS files, coalesce(sum(a.num_records), 0) AS records, coalesce(sum(a.size_bytes), 0) AS bytes
+FROM v LEFT JOIN acts a ON a.table_path = v.table_path AND a.rn = 1 AND a.action = 'add'
+GROUP BY v.table_path, v.version
+"""
+
+ORPHAN_FILE_REPORT_SQL = """
+WITH t AS (SELECT DISTINCT table_path FROM commit_log),
+s AS (SELECT DISTINCT ON (path) * FROM storage_files),
+u AS (
+  SELECT s.*, t.table_path, substr(s.path, length(t.table_path) + 2) AS rel
+  FROM s JOIN t ON starts_with(s.path, t.table_path || '/')
+)
+SELECT path, table_path, size_bytes, modified_at,
+       epoch_us(listed_at - modified_at) / 3600e6 AS age_hours
+FROM u
+WHERE rel <> '' AND NOT regexp_matches(rel, '(^|/)[_.]')
+  AND NOT EXISTS (SELECT 1 FROM commit_log c WHERE c.table_path = u.table_path AND c.file_path = u.rel
+                  AND c.action IN ('add', 'remove'))
+"""
+
+VACUUM_FILES_SQL = """
+WITH t AS (SELECT DISTINCT table_path FROM commit_log),
+s AS (SELECT DISTINCT ON (path) * FROM storage_files),
+u AS (
+  SELECT s.*, t.table_path, substr(s.path, length(t.table_path) + 2) AS rel
+  FROM s JOIN t ON starts_with(s.path, t.table_path || '/')
+),
+acts AS (
+  SELECT table_path, file_path, action,
+         row_number() OVER (PARTITION BY table_path, file_path ORDER BY version DESC, (action = 'add') DESC) AS rn
+  FROM commit_log WHERE action IN ('add', 'remove') AND file_path IS NOT NULL
+),
+rm AS (
+  SELECT table_path, file_path, arg_max(commit_ts, version) AS removed_at
+  FROM commit_log WHERE action = 'remove' GROUP BY 1, 2
+)
+SELECT u.path, u.table_path, u.size_bytes,
+       CASE WHEN a.action IS NOT NULL AND rm.removed_at < u.listed_at - INTERVAL 168 HOUR THEN 'removed'
+            WHEN a.action IS NULL AND u.modified_at < u.listed_at - INTERVAL 168 HOUR THEN 'untracked' END AS reason
+FROM u
+LEFT JOIN acts a ON a.table_path = u.table_path AND a.file_path = u.rel AND a.rn = 1
+LEFT JOIN rm ON rm.table_path = u.table_path AND rm.file_path = u.rel
+WHERE u.rel <> ''
+  AND NOT regexp_matches(u.rel, '(^|/)[_.]')
+  AND coalesce(a.action, '') <> 'add'
+  AND reason IS NOT NULL
+"""

@@ -144,3 +144,57 @@ def message_size_profile(spark: SparkSession, folder: str) -> DataFrame:
         F.col("max_value_bytes").cast("int").alias("max_value_bytes"),
         F.col("median_value_bytes").cast("int").alias("median_value_bytes"),
     )
+
+
+# Reference SQL (DuckDB) for the reports above, over the landed topic table.
+
+OFFSET_GAP_REPORT_SQL = """
+WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_records)
+SELECT topic, "partition", min("offset") AS min_offset, max("offset") AS max_offset, count(*) AS messages,
+       max("offset") - min("offset") + 1 - count(*) AS missing, min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM m GROUP BY 1, 2
+"""
+
+LANDED_DUPLICATE_DETECT_SQL = """
+SELECT topic, "partition", "offset", count(*) AS copies,
+       count(DISTINCT (key, value, "timestamp", timestampType)) > 1 AS conflict
+FROM topic_records GROUP BY 1, 2, 3 HAVING count(*) > 1
+"""
+
+PRODUCER_RETRY_DETECT_SQL = """
+WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_records WHERE value IS NOT NULL)
+SELECT topic, "partition", decode(key) AS key, min("offset") AS first_offset, max("offset") AS last_offset,
+       count(*) AS copies
+FROM m GROUP BY topic, "partition", m.key, value HAVING count(*) >= 2
+"""
+
+KEY_PARTITION_SPREAD_SQL = """
+WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_records WHERE key IS NOT NULL)
+SELECT topic, decode(m.key) AS key, list_sort(list(DISTINCT "partition")) AS partitions, count(*) AS messages
+FROM m GROUP BY topic, m.key HAVING count(DISTINCT "partition") >= 2
+"""
+
+HOT_KEY_REPORT_SQL = """
+WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_records),
+tot AS (SELECT topic, count(*) AS total FROM m GROUP BY topic),
+k AS (SELECT topic, m.key, count(*) AS messages FROM m WHERE m.key IS NOT NULL GROUP BY topic, m.key),
+r AS (SELECT *, row_number() OVER (PARTITION BY topic ORDER BY messages DESC, key ASC) AS rank FROM k)
+SELECT r.topic, CAST(rank AS INTEGER) AS rank, decode(r.key) AS key, messages, messages / total AS share
+FROM r JOIN tot USING (topic) WHERE rank <= 5
+"""
+
+MESSAGE_SIZE_PROFILE_SQL = """
+WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_records)
+SELECT topic, CAST(timezone('UTC', "timestamp") AS DATE) AS day, count(*) AS messages,
+       coalesce(sum(octet_length(value)), 0) AS value_bytes,
+       CAST(max(octet_length(value)) AS INTEGER) AS max_value_bytes,
+       CAST(quantile_disc(octet_length(value), 0.5) AS INTEGER) AS median_value_bytes
+FROM m GROUP BY 1, 2
+"""
+
+APPROX_DISTINCT_KEYS_DAILY_SQL = """
+WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_records)
+SELECT topic, CAST(timezone('UTC', "timestamp") AS DATE) AS day, CAST(count(DISTINCT key) AS DOUBLE) AS distinct_keys,
+       count(*) AS messages
+FROM m GROUP BY 1, 2
+"""

@@ -49,3 +49,9 @@ def write_text(path: str, text: str) -> None:
     fs, p = _fs(path)
     with fs.open_output_stream(p) as out:
         out.write(text.encode("utf-8"))
+
+
+def read_text(path: str) -> str:
+    fs, p = _fs(path)
+    with fs.open_input_stream(p) as src:
+        return src.read().decode("utf-8")

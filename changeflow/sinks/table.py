@@ -38,7 +38,7 @@ from pyspark.sql import types as T
 
 from changeflow.operators import dedup, evolution
 from changeflow.operators.transforms import drop_metadata
-from changeflow.plans.joins import null_safe_on
+from changeflow.plans.joins import BROADCAST_MAX_ROWS, null_safe_on
 from changeflow.sinks import storage
 
 HISTORY_SCHEMA = T.StructType(
@@ -96,6 +96,7 @@ class ParquetTable:
         self.on_step = on_step or (lambda step: None)
         self._cached_last = None
         self._cached = False
+        self._attempts = None
 
     # ------------------------------------------------------------ state
 
@@ -115,6 +116,7 @@ class ParquetTable:
     def refresh(self) -> None:
         """Forget the cached newest history row (after another writer committed)."""
         self._cached = False
+        self._attempts = None
 
     def exists(self) -> bool:
         return self._last() is not None
@@ -141,7 +143,9 @@ class ParquetTable:
         )
         raw = self.spark.read.schema(tagged).parquet(self.data_path)
         attempts = self.history().filter(F.col("attempt").isNotNull()).select(F.col("attempt").alias(ATTEMPT))
-        listed = [r[0] for r in attempts.limit(MAX_LITERAL_ATTEMPTS + 1).collect()]
+        if self._attempts is None:
+            self._attempts = [r[0] for r in attempts.limit(MAX_LITERAL_ATTEMPTS + 1).collect()]
+        listed = self._attempts
         if len(listed) <= MAX_LITERAL_ATTEMPTS:
             visible = raw.filter(F.col(ATTEMPT).isNull() | F.col(ATTEMPT).isin(listed))
         else:
@@ -179,6 +183,7 @@ class ParquetTable:
         )
         self.spark.createDataFrame([row], HISTORY_SCHEMA).coalesce(1).write.mode("append").parquet(self.history_path)
         self._cached = False
+        self._attempts = None
 
     def _next_version(self) -> int:
         v = self.version()
@@ -231,12 +236,22 @@ class ParquetTable:
         got = obs.get if obs.get else {}
         return attempt, int(got.get("rows", 0))
 
-    def _stage_and_publish(self, merged: DataFrame, schema: T.StructType, version: int, meta: dict) -> None:
+    def _stage_and_publish(
+        self,
+        merged: DataFrame,
+        schema: T.StructType,
+        version: int,
+        meta: dict,
+        finalize: Callable[[dict], None] | None = None,
+    ) -> None:
+        """Write the merged partitions to a stage, mark it complete, then publish it."""
         stage = os.path.join(self.stage_root, f"v{version}")
         writer = merged.write.mode("overwrite")
         if self.partition_columns:
             writer = writer.partitionBy(*self.partition_columns)
         writer.parquet(stage)
+        if finalize is not None:
+            finalize(meta)
         storage.write_text(os.path.join(self.stage_root, f"v{version}.json"), json.dumps(meta))
         self.on_step("staged")
         self._publish(stage, schema)
@@ -391,7 +406,10 @@ class ParquetTable:
             if cond is not None:
                 target = target.filter(cond)
             src_keys = src.select(*match)
-            matched = src_keys.join(target.select(*match), null_safe_on(src_keys, target, match), "left_semi").count()
+            if n_src <= BROADCAST_MAX_ROWS:
+                src_keys = F.broadcast(src_keys)
+            seen_target = Observation()
+            target = target.observe(seen_target, F.count(F.lit(1)).alias("rows"))
             ordered = order_by_offset and has_order
             if set(src_cols) == set(schema.fieldNames()) and not ordered:
                 kept = target.join(src_keys, null_safe_on(target, src_keys, match), "left_anti")
@@ -406,24 +424,33 @@ class ParquetTable:
                 )
             else:
                 merged = self._merge_partial(target, src, schema, match, ordered)
+            seen_merged = Observation()
+            merged = merged.observe(seen_merged, F.count(F.lit(1)).alias("rows"))
             version = last.version + 1
-            metrics = {
-                "numSourceRows": n_src,
-                "numTargetRowsUpdated": matched,
-                "numTargetRowsInserted": n_src - matched,
-            }
             meta = {
                 "operation": "MERGE",
-                "metrics": metrics,
                 "schema_json": schema.json(),
                 "batch_tag": batch_tag,
                 "partitions": [list(p) for p in parts],
             }
-            self._stage_and_publish(merged, schema, version, meta)
-            self._commit(version, "MERGE", metrics, schema, batch_tag, meta["partitions"])
+
+            def count_matches(meta: dict) -> None:
+                # every merged key is a target row, a batch row, or both (a match)
+                n_target = int(seen_target.get.get("rows", 0))
+                n_merged = int(seen_merged.get.get("rows", 0))
+                matched = n_target + n_src - n_merged
+                meta["metrics"] = {
+                    "numSourceRows": n_src,
+                    "numTargetRowsUpdated": matched,
+                    "numTargetRowsInserted": n_src - matched,
+                    "numOutputRows": n_merged,
+                }
+
+            self._stage_and_publish(merged, schema, version, meta, finalize=count_matches)
+            self._commit(version, "MERGE", meta["metrics"], schema, batch_tag, meta["partitions"])
             self.on_step("committed")
             self._finish_stage(version)
-            return metrics
+            return meta["metrics"]
         finally:
             src.unpersist()
 

@@ -108,8 +108,11 @@ class ParquetTable:
     def _last(self):
         """The newest history row; cached, since a table has one writer."""
         if not self._cached:
-            rows = self.history().orderBy(F.col("version").desc()).limit(1).collect()
-            self._cached_last = rows[0] if rows else None
+            if not storage.exists(self.history_path):
+                self._cached_last = None
+            else:
+                rows = self.history().orderBy(F.col("version").desc()).limit(1).collect()
+                self._cached_last = rows[0] if rows else None
             self._cached = True
         return self._cached_last
 
@@ -155,8 +158,11 @@ class ParquetTable:
         return visible.drop(ATTEMPT)
 
     def tags(self) -> set[str]:
+        """Batch tags already written; a write of several batches records them comma-separated."""
+        if not storage.exists(self.history_path):
+            return set()
         rows = self.history().filter(F.col("batch_tag").isNotNull()).select("batch_tag").collect()
-        return {r.batch_tag for r in rows}
+        return {t for r in rows for t in r.batch_tag.split(",")}
 
     # ------------------------------------------------------------ commits
 
@@ -316,7 +322,7 @@ class ParquetTable:
         self.recover()
         batch = self._prepare_batch(df)
         last = self._last()
-        if batch_tag is not None and last is not None and batch_tag in self.tags():
+        if batch_tag is not None and last is not None and set(batch_tag.split(",")) <= self.tags():
             return {"skipped": True, "numOutputRows": 0}
         table_schema = T.StructType([]) if last is None else T.StructType.fromJson(json.loads(last.schema_json))
         schema = evolution.order_with_partitions(
@@ -373,12 +379,16 @@ class ParquetTable:
                 evolution.merge_schemas(T.StructType([]), batch_data.schema), self.partition_columns
             )
             storage.makedirs(self.data_path)
+            first = evolution.conform(batch, schema, keep_extra=[ORDER]).persist()
             parts = (
-                [list(r) for r in batch.select(*self.partition_columns).distinct().collect()]
+                [list(r) for r in first.select(*self.partition_columns).distinct().collect()]
                 if self.partition_columns
                 else None
             )
-            attempt, rows = self._append_attempt(evolution.conform(batch, schema, keep_extra=[ORDER]))
+            try:
+                attempt, rows = self._append_attempt(first)
+            finally:
+                first.unpersist()
             self.on_step("written")
             metrics = {"numOutputRows": rows, "numTargetRowsInserted": rows, "numTargetRowsUpdated": 0, "numSourceRows": rows}
             self._commit(0, "WRITE", metrics, schema, batch_tag, parts, attempt=attempt)

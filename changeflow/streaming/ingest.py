@@ -92,20 +92,32 @@ def parse_json_struct(text: F.Column, ddl: str) -> F.Column:
     return F.when(is_object, F.from_json(text, ddl))
 
 
+# Column carrying the micro-batch id while several batches are written together.
+BATCH = "_changeflow_batch_id"
+
+
 def write_batch(
     table: ParquetTable,
     pipeline: Pipeline,
     rows: DataFrame,
     batch_tag: str,
-    extra: dict | None = None,
+    batch_column: str | None = None,
 ) -> dict:
-    """Transform one batch of flat rows (metadata columns first) and write it."""
+    """Transform flat rows (metadata columns first) of one or more batches and write them.
+
+    Rows of several batches carry their batch id in ``BATCH``; an append keeps
+    the latest row per key within each batch. ``batch_column`` keeps the id
+    as a table column.
+    """
     out = parse_json_columns(rows, pipeline)
     out = tf.apply_chain(out, pipeline.resolved_transforms(), dict(pipeline.transform_config))
-    for name, value in (extra or {}).items():
-        out = out.withColumn(name, value)
+    per_batch = [BATCH] if BATCH in out.columns else []
+    if pipeline.mode == "append":
+        out = dedup.latest_per_key(out, list(pipeline.primary_keys) + per_batch) if pipeline.primary_keys else out
+    if per_batch and batch_column:
+        out = out.withColumn(batch_column, F.col(BATCH).cast("bigint"))
+    out = out.drop(BATCH)
     if pipeline.mode == "append":
-        out = dedup.latest_per_key(out, list(pipeline.primary_keys))
         return table.append(out, batch_tag=batch_tag, evolve=pipeline.evolve_schema)
     return table.upsert(
         out, list(pipeline.primary_keys), evolve=pipeline.evolve_schema, batch_tag=batch_tag, order_by_offset=True
@@ -152,10 +164,23 @@ class TopicSource:
         return tp.for_topic(tp.read_topic(spark, self.path), topic)
 
     def split(self, messages: DataFrame, topic: str) -> tuple[DataFrame, DataFrame]:
-        """(flat valid rows, every message classified) of a set of messages."""
-        classified = dec.decode(messages, self.registry, topic, keep_invalid=True)
-        valid = flatten(dec.valid_only(classified), self.payload(topic))
-        return valid, classified.select("topic", "partition", "offset", "key", "timestamp", "schema_id", "reason")
+        """(flat valid rows, every message classified) of a set of messages.
+
+        Both come from one decoded frame, persisted by the caller of
+        :meth:`decoded`, so the bodies are decoded once per batch.
+        """
+        decoded = self.decoded(messages, topic)
+        return self.valid_rows(decoded, topic), self.classified(decoded)
+
+    def decoded(self, messages: DataFrame, topic: str) -> DataFrame:
+        return dec.decode(messages, self.registry, topic, keep_invalid=True)
+
+    def valid_rows(self, decoded: DataFrame, topic: str) -> DataFrame:
+        return flatten(dec.valid_only(decoded), self.payload(topic))
+
+    @staticmethod
+    def classified(decoded: DataFrame) -> DataFrame:
+        return decoded.select("topic", "partition", "offset", "key", "timestamp", "schema_id", "reason")
 
 
 @dataclass(frozen=True)
@@ -223,17 +248,19 @@ def run_stream(
                                 & (F.col(identity) < r.end_offset)
                             )
                     part = batch.filter(cond)
-                valid, classified = source.split(part, pipeline.topic)
                 sub_tag = f"{tag}:{sub}"
                 info = {"batch_id": batch_id, "sub_batch": sub}
-                if classified is not None:
-                    classified = classified.persist()
+                if isinstance(source, TopicSource):
+                    decoded = source.decoded(part, pipeline.topic).persist()
+                    classified = source.classified(decoded)
                     counts = classified.groupBy("reason").count().collect()
                     info.update({(r.reason or "valid"): r["count"] for r in counts})
-                    quarantine(classified, side, sub_tag)
-                info["write"] = write_batch(table, pipeline, valid, sub_tag)
-                if classified is not None:
-                    classified.unpersist()
+                    if any(r.reason not in (None, "tombstone") for r in counts):
+                        quarantine(classified, side, sub_tag)
+                    info["write"] = write_batch(table, pipeline, source.valid_rows(decoded, pipeline.topic), sub_tag)
+                    decoded.unpersist()
+                else:
+                    info["write"] = write_batch(table, pipeline, part, sub_tag)
                 report.batches.append(info)
         finally:
             batch.unpersist()
@@ -304,6 +331,11 @@ def land_batches(
     wanted = tp.distinct_messages(wanted.drop("_end", "_start"))
     classified = dec.decode(wanted, source.registry, pipeline.topic, keep_invalid=True)
     classified.write.mode("overwrite").partitionBy("batch_id").parquet(folder)
+    landed = spark.read.parquet(folder)
+    bad = landed.filter(F.col("reason").isNotNull() & (F.col("reason") != "tombstone"))
+    bad.select("batch_id", "topic", "partition", "offset", "key", "timestamp", "schema_id", "reason").write.mode(
+        "append"
+    ).parquet(os.path.join(pipeline.target_path, "quarantine"))
 
 
 def run_planned(
@@ -338,24 +370,32 @@ def run_planned(
         return report
     folder = os.path.join(work, f"landed-{min(todo)}-{max(todo)}")
     land_batches(spark, pipeline, source, plan, [b for b in todo if b != final_id], folder)
-    landed_schema = spark.read.parquet(folder).schema
-    side = os.path.join(pipeline.target_path, "quarantine")
+    landed = spark.read.parquet(folder)
+    landed = spark.read.schema(
+        T.StructType([f for f in landed.schema.fields if f.name != "batch_id"] + [T.StructField("batch_id", T.LongType())])
+    ).parquet(folder)
     payload = source.payload(pipeline.topic)
-    for b in todo:
-        path = os.path.join(folder, f"batch_id={b}")
-        if not storage.exists(path):
-            info = {"batch_id": b, "messages": 0}
-        else:
-            part = spark.read.schema(T.StructType([f for f in landed_schema.fields if f.name != "batch_id"])).parquet(path)
-            tag = f"{pipeline.name}:{b}"
-            quarantine(part.select("topic", "partition", "offset", "key", "timestamp", "schema_id", "reason"), side, tag)
-            valid = flatten(dec.valid_only(part), payload)
-            extra = {batch_column: F.lit(b).cast("bigint")} if batch_column else None
-            info = {"batch_id": b, "write": write_batch(table, pipeline, valid, tag, extra)}
-        if crash_before_commit == b:
-            raise RuntimeError(f"stopped after writing batch {b}, before its commit")
-        spark.createDataFrame([(int(b),)], "batch_id bigint").write.mode("append").parquet(_commits_path(pipeline))
-        report.batches.append(info)
+    # Consecutive batches are written together: an append never changes earlier
+    # rows and merges follow offset order, so one write per run segment gives
+    # the table that batch-by-batch writes give. A crash point ends a segment.
+    segments = [todo]
+    if crash_before_commit in todo:
+        i = todo.index(crash_before_commit)
+        segments = [todo[:i], [crash_before_commit]]
+    for seg in [s for s in segments if s]:
+        written = table.tags()
+        pending = [b for b in seg if f"{pipeline.name}:{b}" not in written]
+        if pending:
+            part = landed.filter(F.col("batch_id").isin(pending))
+            valid = flatten(dec.valid_only(part), payload + ["batch_id"]).withColumnRenamed("batch_id", BATCH)
+            tags = [f"{pipeline.name}:{b}" for b in pending]
+            info = {"batch_ids": pending, "write": write_batch(table, pipeline, valid, ",".join(tags), batch_column=batch_column)}
+            report.batches.append(info)
+        if crash_before_commit in seg:
+            raise RuntimeError(f"stopped after writing batch {crash_before_commit}, before its commit")
+        spark.createDataFrame([(int(b),) for b in seg], "batch_id bigint").write.mode("append").parquet(
+            _commits_path(pipeline)
+        )
     if maintenance:
         report.maintenance = maintain(table, pipeline)
     return report

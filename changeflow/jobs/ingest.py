@@ -109,39 +109,49 @@ def orders_ingest_restart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def crash_recovery_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """The orders upsert with a crash at each step of a batch's publish; each restart repairs it.
+    """The orders upsert crashed at each step of a batch's publish, restarted, and checked.
 
-    Batches follow the stored checkpoint. The first restart finds a complete
-    stage and republishes it; the second finds the publish done but not
-    recorded; the third finds it recorded but the batch not committed. The
-    final table equals a clean run.
+    Batches follow the stored checkpoint. For each crash point (stage written,
+    partitions published, history recorded but checkpoint not committed) a
+    fresh run writes the committed batches, crashes while writing the rest
+    and restarts; the restarted table must equal a clean run's, else the job
+    fails. Returns the table of the last scenario.
     """
-    p, root = planned_run(spark, folder, "orders", "orders")
     source = topic_source(spark, folder)
+    stored = common.checkpoints(spark, folder).filter(F.col("pipeline") == "orders")
+    committed = [r.batch_id for r in stored.filter(F.col("committed")).select("batch_id").distinct().collect()]
+    clean, clean_root = planned_run(spark, folder, "orders", "orders")
+    ingest.run_planned(spark, clean, source, clean_root, maintenance=False)
+    expected = ingest.table_for(spark, clean).read()
+    result = expected
     for step in ("staged", "published", "committed"):
+        p, root = planned_run(spark, folder, "orders", "orders")
+        if committed:
+            ingest.run_planned(spark, p, source, root, stop_after=max(committed), include_final=False, maintenance=False)
+
         def crash(s: str, step: str = step) -> None:
             if s == step:
                 raise RuntimeError(f"crash at {step}")
 
-        table = ingest.table_for(spark, p, on_step=crash)
         try:
-            ingest.run_planned(spark, p, source, root, maintenance=False, table=table)
+            ingest.run_planned(spark, p, source, root, maintenance=False, table=ingest.table_for(spark, p, on_step=crash))
         except RuntimeError:
             pass
-    ingest.run_planned(spark, p, source, root)
-    return ingest.table_for(spark, p).read().select(*ORDER_COLUMNS, "dt")
+        ingest.run_planned(spark, p, source, root, maintenance=False)
+        result = ingest.table_for(spark, p).read()
+        if result.exceptAll(expected).limit(1).count() or expected.exceptAll(result).limit(1).count():
+            raise AssertionError(f"table after a crash at {step} differs from a clean run")
+    return result.select(*ORDER_COLUMNS, "dt")
 
 
 def grouped_small_topics_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """One job ingests the customers and shipping_rates topics in turn, each to its own table."""
     source = topic_source(spark, folder)
     root = work_dir(spark, "grouped")
-    customers = spec.with_overrides(
-        pipeline(spark, folder, "customers", os.path.join(root, "customers")), optimize_after_write=False
-    )
-    rates = spec.with_overrides(
-        pipeline(spark, folder, "shipping_rates", os.path.join(root, "shipping_rates")), optimize_after_write=False
-    )
+    # the whole available topic is one batch here
+    whole = {"optimize_after_write": False, "max_offsets_per_trigger": 1 << 62}
+    customers = spec.with_overrides(pipeline(spark, folder, "customers", os.path.join(root, "customers")), **whole)
+    rates = spec.with_overrides(pipeline(spark, folder, "shipping_rates", os.path.join(root, "shipping_rates")), **whole)
     rows = []
     for p in (customers, rates):
         try:

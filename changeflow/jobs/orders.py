@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from changeflow.functions import avro, timefmt
 from changeflow.jobs import common
+from changeflow.operators import decode as dec
 from changeflow.operators import dedup
 from changeflow.plans import sequence
 from changeflow.session import work_dir
@@ -23,13 +24,24 @@ QUANTILE_ACCURACY = 100_000
 
 
 def valid_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid order messages, each distinct message once."""
     return common.decoded(spark, folder, common.ORDERS_TOPIC)
 
 
+def valid_orders_with_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid order messages, landed copies included, for aggregates that copies cannot change.
+
+    Copies are identical rows, so a winner or a set of values is the same
+    with or without them; skipping the dedup avoids shuffling every message.
+    """
+    return dec.decode(common.topic(spark, folder), common.registry(spark, folder), common.ORDERS_TOPIC)
+
+
 def latest_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Each order's winning message over the whole topic, with its number of valid changes."""
-    orders = valid_orders(spark, folder)
-    return dedup.latest_per_key(orders, ["order_id"], order=list(dedup.TOPIC_ORDER), count_as="changes")
+    orders = valid_orders_with_copies(spark, folder)
+    changes = F.count_distinct("partition", "offset").alias("changes")
+    return dedup.latest_per_key(orders, ["order_id"], order=list(dedup.TOPIC_ORDER), extra=[changes])
 
 
 def order_latest_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +80,7 @@ def with_dt(df: DataFrame, name: str = "dt", fmt: str = "yyyy-MM-dd") -> DataFra
 
 def key_moved_partition_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Orders whose changes fall on several dt partitions, so the table keeps a row in each."""
-    keyed = with_dt(valid_orders(spark, folder)).select("order_id", "dt").distinct()
+    keyed = with_dt(valid_orders_with_copies(spark, folder)).select("order_id", "dt").distinct()
     grouped = keyed.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sort_array(F.collect_list(F.struct(F.col("dt").isNull().alias("n"), F.col("dt").alias("d")))).alias("_dts"),

@@ -36,12 +36,14 @@ def latest_per_key(
     keys: Sequence[str],
     order: Sequence[str] | None = None,
     count_as: str | None = None,
+    extra: Sequence[F.Column] = (),
 ) -> DataFrame:
     """One row per distinct ``keys`` value: the winner, with all its columns.
 
     With no keys every row is kept unchanged. ``count_as`` adds the number of
-    rows the key had. Without an ordering column a key with several rows is
-    an error, since no winner can be named.
+    rows the key had, and ``extra`` aggregates are computed in the same
+    grouping. Without an ordering column a key with several rows is an error,
+    since no winner can be named.
     """
     keys = list(keys)
     if not keys:
@@ -54,10 +56,13 @@ def latest_per_key(
             raise ValueError("duplicate keys and no offset column to choose a winner")
         return df
     aggs = [F.max_by(F.struct(*[F.col(c) for c in rest]), F.struct(*[F.col(c) for c in order])).alias("_winner")]
+    added = []
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
+        added.append(count_as)
+    for e in extra:
+        aggs.append(e)
     out = df.groupBy(*keys).agg(*aggs)
-    cols = [F.col(k) for k in keys] + [F.col(f"_winner.{c}").alias(c) for c in rest]
-    if count_as:
-        cols.append(F.col(count_as))
-    return out.select(*cols).select(*df.columns, *([count_as] if count_as else []))
+    added += out.columns[len(keys) + 1 + (1 if count_as else 0):]
+    cols = [F.col(k) for k in keys] + [F.col(f"_winner.{c}").alias(c) for c in rest] + [F.col(c) for c in added]
+    return out.select(*cols).select(*df.columns, *added)

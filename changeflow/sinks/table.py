@@ -79,6 +79,14 @@ MAX_LITERAL_ATTEMPTS = 10_000
 TARGET_FILE_BYTES = 1 << 30
 
 
+def observed(obs: Observation) -> dict:
+    """The metrics an observation collected; empty when its plan produced no rows to observe."""
+    try:
+        return obs.get or {}
+    except Exception:  # an empty plan reports no metrics row
+        return {}
+
+
 class ParquetTable:
     def __init__(
         self,
@@ -176,18 +184,25 @@ class ParquetTable:
         partitions: list | None = None,
         attempt: str | None = None,
     ) -> None:
-        row = (
-            int(version),
-            dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
-            operation,
-            {k: str(v) for k, v in metrics.items()},
-            schema.json(),
-            self.partition_columns,
-            batch_tag,
-            [json.dumps(p) for p in partitions] if partitions is not None else None,
-            attempt,
-        )
-        self.spark.createDataFrame([row], HISTORY_SCHEMA).coalesce(1).write.mode("append").parquet(self.history_path)
+        def text_array(values):
+            if values is None:
+                return F.lit(None).cast("array<string>")
+            return F.array(*[F.lit(v) for v in values]).cast("array<string>")
+
+        pairs = [x for k, v in metrics.items() for x in (F.lit(str(k)), F.lit(str(v)))]
+        row = [
+            F.lit(int(version)).cast("bigint"),
+            F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp"),
+            F.lit(operation),
+            F.create_map(*pairs).cast("map<string,string>"),
+            F.lit(schema.json()),
+            text_array(self.partition_columns),
+            F.lit(batch_tag).cast("string"),
+            text_array([json.dumps(p) for p in partitions] if partitions is not None else None),
+            F.lit(attempt).cast("string"),
+        ]
+        record = self.spark.range(1).select(*[c.alias(f.name) for c, f in zip(row, HISTORY_SCHEMA.fields)])
+        record.write.mode("append").parquet(self.history_path)
         self._cached = False
         self._attempts = None
 
@@ -230,17 +245,26 @@ class ParquetTable:
             writer = writer.partitionBy(*self.partition_columns)
         writer.parquet(self.data_path)
 
+    def _laid_out(self, df: DataFrame) -> DataFrame:
+        """Rows grouped by partition value before a write, so a partition gets few files.
+
+        A rebalance lets adaptive execution split a large partition value over
+        several tasks and pack small ones together.
+        """
+        if not self.partition_columns:
+            return df
+        return df.hint("rebalance", *self.partition_columns)
+
     def _append_attempt(self, df: DataFrame) -> tuple[str, int]:
         """Append rows tagged with a new attempt id; returns the id and the row count."""
         attempt = uuid.uuid4().hex
         obs = Observation()
         out = df.withColumn(ATTEMPT, F.lit(attempt)).observe(obs, F.count(F.lit(1)).alias("rows"))
-        writer = out.write.mode("append")
+        writer = self._laid_out(out).write.mode("append")
         if self.partition_columns:
             writer = writer.partitionBy(*self.partition_columns)
         writer.parquet(self.data_path)
-        got = obs.get if obs.get else {}
-        return attempt, int(got.get("rows", 0))
+        return attempt, int(observed(obs).get("rows", 0))
 
     def _stage_and_publish(
         self,
@@ -252,7 +276,7 @@ class ParquetTable:
     ) -> None:
         """Write the merged partitions to a stage, mark it complete, then publish it."""
         stage = os.path.join(self.stage_root, f"v{version}")
-        writer = merged.write.mode("overwrite")
+        writer = self._laid_out(merged).write.mode("overwrite")
         if self.partition_columns:
             writer = writer.partitionBy(*self.partition_columns)
         writer.parquet(stage)
@@ -446,8 +470,8 @@ class ParquetTable:
 
             def count_matches(meta: dict) -> None:
                 # every merged key is a target row, a batch row, or both (a match)
-                n_target = int(seen_target.get.get("rows", 0))
-                n_merged = int(seen_merged.get.get("rows", 0))
+                n_target = int(observed(seen_target).get("rows", 0))
+                n_merged = int(observed(seen_merged).get("rows", 0))
                 matched = n_target + n_src - n_merged
                 meta["metrics"] = {
                     "numSourceRows": n_src,

@@ -112,8 +112,11 @@ def write_batch(
     out = parse_json_columns(rows, pipeline)
     out = tf.apply_chain(out, pipeline.resolved_transforms(), dict(pipeline.transform_config))
     per_batch = [BATCH] if BATCH in out.columns else []
-    if pipeline.mode == "append":
-        out = dedup.latest_per_key(out, list(pipeline.primary_keys) + per_batch) if pipeline.primary_keys else out
+    if pipeline.mode == "append" and pipeline.primary_keys:
+        out = dedup.latest_per_key(out, list(pipeline.primary_keys) + per_batch)
+    elif pipeline.mode == "append" and "_kafka_offset" in out.columns:
+        # without keys every message is kept, each landed copy once
+        out = out.dropDuplicates([c for c in ("_kafka_partition", "_kafka_offset") if c in out.columns] + per_batch)
     if per_batch and batch_column:
         out = out.withColumn(batch_column, F.col(BATCH).cast("bigint"))
     out = out.drop(BATCH)
@@ -183,6 +186,23 @@ class TopicSource:
         return decoded.select("topic", "partition", "offset", "key", "timestamp", "schema_id", "reason")
 
 
+@dataclass(frozen=True)
+class KafkaSource(TopicSource):
+    """A live Kafka topic (needs the Kafka connector), decoded like a landed one.
+
+    ``path`` holds the bootstrap servers; the pipeline's offset bound is
+    passed to Kafka as ``maxOffsetsPerTrigger``.
+    """
+
+    max_offsets_per_trigger: int | None = None
+
+    def stream(self, spark: SparkSession, topic: str) -> DataFrame:
+        return tp.read_kafka_stream(spark, self.path, topic, self.max_offsets_per_trigger)
+
+    def batch(self, spark: SparkSession, topic: str) -> DataFrame:
+        raise NotImplementedError("offset plans are followed on landed topics")
+
+
 @dataclass(frozen=True)
 class FrameSource:
     """A landed table of already decoded change frames (metadata columns first)."""
@@ -225,8 +245,6 @@ def run_stream(
     part_col = "_kafka_partition" if isinstance(source, FrameSource) else "partition"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         tag = f"{_query_id(pipeline.checkpoint_path)}:{batch_id}"
         batch = batch.persist()
         try:
@@ -234,6 +252,8 @@ def run_stream(
                 F.min(identity).alias("min_offset"), F.max(identity).alias("max_offset")
             ).withColumn("topic", F.lit(pipeline.topic))
             plan = ranges.bounded_plan(bounds, pipeline.max_offsets_per_trigger).collect()
+            if not plan:
+                return
             sub_ids = sorted({r.batch_id for r in plan})
             for sub in sub_ids:
                 if len(sub_ids) == 1:

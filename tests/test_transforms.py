@@ -58,12 +58,12 @@ SCHEMA = "_kafka_partition int, _kafka_offset bigint, _kafka_timestamp bigint, o
 
 def latest(spark, rows, keys):
     df = spark.createDataFrame(rows, SCHEMA)
-    return sorted((r.order_id, r.item_id, r.status) for r in dedup.latest_per_key(df, keys).collect())
+    return sorted(((r.order_id, r.item_id, r.status) for r in dedup.latest_per_key(df, keys).collect()), key=repr)
 
 
 def test_latest_wins_per_key(spark):
     rows = [(0, 100, 0, 1, None, "placed"), (0, 200, 0, 1, None, "shipped"), (0, 300, 0, 2, None, "placed")]
-    assert latest(spark, rows, ["order_id"]) == [(1, None, "shipped"), (2, None, "placed")]
+    assert latest(spark, rows, ["order_id"]) == sorted([(1, None, "shipped"), (2, None, "placed")], key=repr)
 
 
 def test_no_keys_keeps_every_row(spark):
@@ -76,7 +76,7 @@ def test_composite_keys_and_null_keys_group(spark):
         (0, 100, 0, 1, 10, "placed"), (0, 200, 0, 1, 10, "shipped"), (0, 300, 0, 1, 20, "placed"),
         (0, 10, 0, None, None, "a"), (0, 20, 0, None, None, "b"),
     ]
-    assert latest(spark, rows, ["order_id", "item_id"]) == [(1, 10, "shipped"), (1, 20, "placed"), (None, None, "b")]
+    assert latest(spark, rows, ["order_id", "item_id"]) == sorted([(1, 10, "shipped"), (1, 20, "placed"), (None, None, "b")], key=repr)
 
 
 def test_ties_on_offset_break_by_timestamp_then_partition(spark):
@@ -88,7 +88,7 @@ def test_ties_on_offset_break_by_timestamp_then_partition(spark):
 
 def test_hot_key_keeps_one_winner(spark):
     rows = [(i % 4, i, i, 999, None, f"s{i}") for i in range(5000)] + [(0, 1, 1, 7, None, "x")]
-    assert latest(spark, rows, ["order_id"]) == [(7, None, "x"), (999, None, "s4999")]
+    assert latest(spark, rows, ["order_id"]) == sorted([(7, None, "x"), (999, None, "s4999")], key=repr)
 
 
 def test_resolve_names_and_unknown_names():

@@ -228,3 +228,36 @@ def custom_transform(spark: SparkSession, folder: str) -> DataFrame:
     drain.run_available_now(source.stream(spark, common.CUSTOMERS_TOPIC), handle, os.path.join(root, "checkpoint"))
     back = spark.read.schema("partition int, offset bigint, customer_id bigint, email string").parquet(out_path)
     return back.dropDuplicates(["partition", "offset"])
+
+
+# Reference SQL (DuckDB) for the declaration check, over the pipeline_configs table.
+INGEST_CONFIG_VALIDATE_SQL = """
+WITH c AS (
+  SELECT *, coalesce(mode, 'append') AS m, coalesce(max_offsets_per_trigger, 100000) AS bound,
+         count(*) OVER (PARTITION BY name) AS same_name
+  FROM pipeline_configs
+),
+e AS (
+  SELECT *, list_sort(list_distinct(list_filter([
+      CASE WHEN name IS NULL THEN 'name' END,
+      CASE WHEN topic IS NULL THEN 'topic' END,
+      CASE WHEN target_path IS NULL THEN 'target_path' END,
+      CASE WHEN partition_columns IS NULL THEN 'partition_columns' END,
+      CASE WHEN checkpoint_path IS NULL THEN 'checkpoint_path' END,
+      CASE WHEN m NOT IN ('append', 'upsert') THEN 'mode' END,
+      CASE WHEN m = 'upsert' AND coalesce(len(primary_keys), 0) = 0 THEN 'primary_keys' END,
+      CASE WHEN bound <= 0 THEN 'max_offsets_per_trigger' END,
+      CASE WHEN len(list_filter(coalesce(json_columns, []), lambda j: coalesce(j.mode NOT IN ('string', 'struct'), true))) > 0
+           THEN 'json_columns' END,
+      CASE WHEN same_name > 1 THEN 'name' END
+    ], lambda x: x IS NOT NULL))) AS errs
+  FROM c
+)
+SELECT name, len(errs) = 0 AS valid, errs AS errors, m AS mode, bound AS max_offsets_per_trigger,
+       coalesce(bootstrap_servers, 'localhost:9092') AS bootstrap_servers,
+       coalesce(schema_registry_url, 'http://localhost:8081') AS schema_registry_url,
+       coalesce(optimize_after_write, true) AS optimize_after_write,
+       coalesce(vacuum_enabled, false) AS vacuum_enabled,
+       CAST(coalesce(vacuum_retention_hours, 168) AS INTEGER) AS vacuum_retention_hours
+FROM e
+"""

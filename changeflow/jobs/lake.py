@@ -255,3 +255,46 @@ WHERE u.rel <> ''
   AND coalesce(a.action, '') <> 'add'
   AND reason IS NOT NULL
 """
+
+WRITE_HISTORY_SQL = """
+SELECT table_path, version,
+       max(commit_ts) FILTER (WHERE action = 'commitInfo') AS "timestamp",
+       max(operation) FILTER (WHERE action = 'commitInfo') AS operation,
+       coalesce(try_cast(try_cast(max(operation_metrics) FILTER (WHERE action = 'commitInfo') AS JSON)
+                         AS MAP(VARCHAR, VARCHAR)), MAP {}) AS metrics,
+       count(*) FILTER (WHERE action = 'add') AS files_added,
+       count(*) FILTER (WHERE action = 'remove') AS files_removed
+FROM commit_log GROUP BY table_path, version
+"""
+
+STORAGE_USAGE_BY_TABLE_SQL = """
+WITH t AS (SELECT DISTINCT table_path FROM commit_log),
+s AS (SELECT DISTINCT ON (path) * FROM storage_files),
+u AS (
+  SELECT s.*, t.table_path, substr(s.path, length(t.table_path) + 2) AS rel
+  FROM s JOIN t ON starts_with(s.path, t.table_path || '/')
+),
+acts AS (
+  SELECT table_path, file_path, action,
+         row_number() OVER (PARTITION BY table_path, file_path ORDER BY version DESC, (action = 'add') DESC) AS rn
+  FROM commit_log WHERE action IN ('add', 'remove') AND file_path IS NOT NULL
+),
+g AS (
+  SELECT u.table_path, u.size_bytes,
+         CASE WHEN starts_with(u.rel, '_delta_log/') THEN 'log' WHEN a.action = 'add' THEN 'live'
+              WHEN a.action = 'remove' THEN 'removed' ELSE 'untracked' END AS grp
+  FROM u LEFT JOIN acts a ON a.table_path = u.table_path AND a.file_path = u.rel AND a.rn = 1
+  WHERE u.rel <> ''
+),
+sums AS (
+  SELECT t.table_path,
+         coalesce(sum(size_bytes) FILTER (WHERE grp = 'live'), 0) AS live_bytes,
+         coalesce(sum(size_bytes) FILTER (WHERE grp = 'removed'), 0) AS removed_bytes,
+         coalesce(sum(size_bytes) FILTER (WHERE grp = 'untracked'), 0) AS untracked_bytes,
+         coalesce(sum(size_bytes) FILTER (WHERE grp = 'log'), 0) AS log_bytes
+  FROM t LEFT JOIN g ON g.table_path = t.table_path GROUP BY t.table_path
+)
+SELECT table_path, live_bytes, removed_bytes, untracked_bytes, log_bytes,
+       live_bytes + removed_bytes + untracked_bytes + log_bytes AS total_bytes
+FROM sums
+"""

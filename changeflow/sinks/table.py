@@ -105,6 +105,7 @@ class ParquetTable:
         self._cached_last = None
         self._cached = False
         self._attempts = None
+        self._tags = None
 
     # ------------------------------------------------------------ state
 
@@ -128,6 +129,7 @@ class ParquetTable:
         """Forget the cached newest history row (after another writer committed)."""
         self._cached = False
         self._attempts = None
+        self._tags = None
 
     def exists(self) -> bool:
         return self._last() is not None
@@ -167,10 +169,13 @@ class ParquetTable:
 
     def tags(self) -> set[str]:
         """Batch tags already written; a write of several batches records them comma-separated."""
-        if not storage.exists(self.history_path):
-            return set()
-        rows = self.history().filter(F.col("batch_tag").isNotNull()).select("batch_tag").collect()
-        return {t for r in rows for t in r.batch_tag.split(",")}
+        if self._tags is None:
+            if not storage.exists(self.history_path):
+                self._tags = set()
+            else:
+                rows = self.history().filter(F.col("batch_tag").isNotNull()).select("batch_tag").collect()
+                self._tags = {t for r in rows for t in r.batch_tag.split(",")}
+        return set(self._tags)
 
     # ------------------------------------------------------------ commits
 
@@ -204,7 +209,12 @@ class ParquetTable:
         record = self.spark.range(1).select(*[c.alias(f.name) for c, f in zip(row, HISTORY_SCHEMA.fields)])
         record.write.mode("append").parquet(self.history_path)
         self._cached = False
-        self._attempts = None
+        if batch_tag is not None and self._tags is not None:
+            self._tags |= set(batch_tag.split(","))
+        if attempt is not None and self._attempts is not None and len(self._attempts) < MAX_LITERAL_ATTEMPTS:
+            self._attempts = self._attempts + [attempt]
+        elif attempt is not None:
+            self._attempts = None
 
     def _next_version(self) -> int:
         v = self.version()
@@ -427,14 +437,11 @@ class ParquetTable:
             src = src.withColumn(ORDER, F.lit(None).cast(ORDER_TYPE))
         src = src.cache()
         try:
-            n_src = src.count()
+            per_partition = src.groupBy(*self.partition_columns).count().collect()
+            n_src = sum(r["count"] for r in per_partition)
             if n_src == 0:
                 return {"numSourceRows": 0, "numTargetRowsInserted": 0, "numTargetRowsUpdated": 0, "skipped": True}
-            parts = (
-                [tuple(r) for r in src.select(*self.partition_columns).distinct().collect()]
-                if self.partition_columns
-                else [()]
-            )
+            parts = [tuple(r[c] for c in self.partition_columns) for r in per_partition]
             target = evolution.conform(self._visible(table_schema), schema, keep_extra=[ORDER])
             cond = self._partition_filter(parts)
             if cond is not None:

@@ -165,8 +165,13 @@ def from_row(row) -> Pipeline:
 
 
 def declared(configs: DataFrame, name: str) -> Pipeline:
-    """The valid declaration named ``name`` (exactly) from a declarations table."""
-    checked = validate_declarations(configs).filter(F.col("name") == F.lit(name))
+    """The valid declaration named ``name`` (exactly) from a declarations table.
+
+    A row repeated identically is one declaration; two different rows with
+    the same name are both rejected.
+    """
+    configs = configs.filter(F.col("name") == F.lit(name)).dropDuplicates()
+    checked = validate_declarations(configs)
     ok = checked.filter(F.col("valid")).count()
     if ok != 1:
         raise PipelineError(f"no single valid declaration named {name!r}")

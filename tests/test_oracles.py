@@ -2,11 +2,14 @@
 
 import pytest
 
-from changeflow.jobs import checkpoints, lake, shipments, topic_health
+from changeflow.jobs import checkpoints, ingest, lake, shipments, topic_health
 from tests.conftest import data_dir
 from tests.oracle import assert_same
 
 CASES = {
+    "write_history": (lake.write_history, lake.WRITE_HISTORY_SQL),
+    "storage_usage_by_table": (lake.storage_usage_by_table, lake.STORAGE_USAGE_BY_TABLE_SQL),
+    "ingest_config_validate": (ingest.ingest_config_validate, ingest.INGEST_CONFIG_VALIDATE_SQL),
     "live_file_snapshot": (lake.live_file_snapshot, lake.LIVE_FILES_SQL),
     "table_partition_stats": (lake.table_partition_stats, lake.TABLE_PARTITION_STATS_SQL),
     "commit_activity_daily": (lake.commit_activity_daily, lake.COMMIT_ACTIVITY_DAILY_SQL),

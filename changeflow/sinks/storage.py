@@ -55,3 +55,12 @@ def read_text(path: str) -> str:
     fs, p = _fs(path)
     with fs.open_input_stream(p) as src:
         return src.read().decode("utf-8")
+
+
+def write_parquet(path: str, table) -> None:
+    """Write one small Arrow table as a Parquet file."""
+    import pyarrow.parquet as pq
+
+    fs, p = _fs(path)
+    with fs.open_output_stream(p) as out:
+        pq.write_table(table, out)

@@ -31,10 +31,13 @@ import json
 import os
 import uuid
 from collections.abc import Callable, Sequence
+from types import SimpleNamespace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from changeflow.operators import dedup, evolution
 from changeflow.operators.transforms import drop_metadata
@@ -55,6 +58,8 @@ HISTORY_SCHEMA = T.StructType(
     ]
 )
 
+HISTORY_ARROW_SCHEMA = to_arrow_schema(HISTORY_SCHEMA)
+
 # Hidden column naming the write attempt that appended a row. Rows of an
 # attempt with no history row (a crash between write and commit) are not
 # part of the table; publishing a partition rewrites its rows without it.
@@ -189,26 +194,23 @@ class ParquetTable:
         partitions: list | None = None,
         attempt: str | None = None,
     ) -> None:
-        def text_array(values):
-            if values is None:
-                return F.lit(None).cast("array<string>")
-            return F.array(*[F.lit(v) for v in values]).cast("array<string>")
-
-        pairs = [x for k, v in metrics.items() for x in (F.lit(str(k)), F.lit(str(v)))]
-        row = [
-            F.lit(int(version)).cast("bigint"),
-            F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp"),
-            F.lit(operation),
-            F.create_map(*pairs).cast("map<string,string>"),
-            F.lit(schema.json()),
-            text_array(self.partition_columns),
-            F.lit(batch_tag).cast("string"),
-            text_array([json.dumps(p) for p in partitions] if partitions is not None else None),
-            F.lit(attempt).cast("string"),
-        ]
-        record = self.spark.range(1).select(*[c.alias(f.name) for c, f in zip(row, HISTORY_SCHEMA.fields)])
-        record.write.mode("append").parquet(self.history_path)
-        self._cached = False
+        row = {
+            "version": int(version),
+            "timestamp": dt.datetime.now(dt.timezone.utc),
+            "operation": operation,
+            "metrics": [(str(k), str(v)) for k, v in metrics.items()],
+            "schema_json": schema.json(),
+            "partition_columns": list(self.partition_columns),
+            "batch_tag": batch_tag,
+            "partitions": [json.dumps(p) for p in partitions] if partitions is not None else None,
+            "attempt": attempt,
+        }
+        # One small file per version, written from the driver like a log entry.
+        record = pa.Table.from_pylist([row], schema=HISTORY_ARROW_SCHEMA)
+        storage.makedirs(self.history_path)
+        storage.write_parquet(os.path.join(self.history_path, f"part-{int(version):020d}-{uuid.uuid4().hex}.parquet"), record)
+        self._cached_last = SimpleNamespace(**{**row, "metrics": dict(row["metrics"])})
+        self._cached = True
         if batch_tag is not None and self._tags is not None:
             self._tags |= set(batch_tag.split(","))
         if attempt is not None and self._attempts is not None and len(self._attempts) < MAX_LITERAL_ATTEMPTS:

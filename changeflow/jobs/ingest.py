@@ -261,3 +261,15 @@ SELECT name, len(errs) = 0 AS valid, errs AS errors, m AS mode, bound AS max_off
        CAST(coalesce(vacuum_retention_hours, 168) AS INTEGER) AS vacuum_retention_hours
 FROM e
 """
+
+
+def orders_table_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The write history of the table the 'orders' pipeline builds: one row per version.
+
+    Each micro-batch write, the run's compaction and its vacuum leave a row with
+    the operation and its metrics (rows written, matched and inserted, files
+    removed and added), the way a table's own log answers what each write did.
+    """
+    p = run_orders(spark, folder, "orders")
+    history = ingest.table_for(spark, p).history()
+    return history.select("version", "timestamp", "operation", "metrics", "batch_tag", F.size("partitions").alias("partitions_touched"))

@@ -38,6 +38,7 @@ SLOW = {
     "append_write": (shipments.append_write, shipments.APPEND_WRITE_SQL),
     "upsert_merge": (shipments.upsert_merge, shipments.UPSERT_MERGE_SQL),
     "compact_files": (shipments.compact_files, shipments.COMPACT_FILES_SQL),
+    "upsert_partition_pruned": (shipments.upsert_partition_pruned, shipments.UPSERT_PARTITION_PRUNED_SQL),
 }
 
 

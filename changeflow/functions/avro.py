@@ -356,8 +356,6 @@ def _compile_record(writer: Any, reader: Any, as_tuple: bool, fill_defaults: boo
         if "default" not in rf and fill_defaults:
             raise ValueError(f"reader field {name!r} has no default and the writer lacks it")
         defaults[i] = default_value(rf["type"], rf.get("default")) if fill_defaults else None
-    width = len(reader_names)
-
     def read_record(buf: bytes, pos: int) -> tuple[Any, int]:
         values = list(defaults)
         for idx, step in steps:
@@ -368,7 +366,6 @@ def _compile_record(writer: Any, reader: Any, as_tuple: bool, fill_defaults: boo
             return values, pos
         return dict(zip(reader_names, values)), pos
 
-    del width
     return read_record
 
 

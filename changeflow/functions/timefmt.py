@@ -28,11 +28,6 @@ def event_time(c: str | Column, pattern: str = EVENT_TIME_PATTERN) -> Column:
     return F.try_to_timestamp(text, F.lit(pattern))
 
 
-def as_timestamp(c: str | Column) -> Column:
-    """A timestamp from a timestamp column or from event-time text."""
-    return event_time(c)
-
-
 def format_partition(ts: Column, fmt: str) -> Column:
     """A string partition value of a timestamp in a date pattern."""
     return F.date_format(ts, fmt)

@@ -204,3 +204,39 @@ def schema_compatibility_check(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("changed", F.array().cast("array<string>")).alias("changed"),
         F.coalesce("compatible", F.lit(True)).alias("compatible"),
     )
+
+
+# Reference SQL (DuckDB) for the header and registry reports, over topic_records and registry_schemas.
+
+_HEADER_SQL = """
+m AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_records
+      WHERE value IS NOT NULL AND octet_length(value) >= 5),
+h AS (
+  SELECT topic, "partition", "offset", "timestamp",
+         CAST(('0x' || hex(value[1:1]))::BIGINT AS INTEGER) AS magic,
+         CAST(CASE WHEN ('0x' || hex(value[2:5]))::BIGINT >= 2147483648
+                   THEN ('0x' || hex(value[2:5]))::BIGINT - 4294967296
+                   ELSE ('0x' || hex(value[2:5]))::BIGINT END AS INTEGER) AS schema_id,
+         topic || '-value' AS subject
+  FROM m
+),
+r AS (SELECT DISTINCT ON (subject, version) * FROM registry_schemas),
+w AS (SELECT subject, id, max(version) AS writer_version FROM r GROUP BY 1, 2),
+l AS (SELECT subject, max(version) AS reader_version, arg_max(id, version) AS reader_schema_id FROM r GROUP BY 1)
+"""
+
+SCHEMA_LOOKUP_SQL = f"""
+WITH {_HEADER_SQL}
+SELECT h.topic, h."partition", h."offset", h.magic, h.schema_id, h.subject,
+       w.writer_version, l.reader_version, l.reader_schema_id
+FROM h LEFT JOIN w ON w.subject = h.subject AND w.id = h.schema_id LEFT JOIN l ON l.subject = h.subject
+"""
+
+SCHEMA_VERSION_MIX_SQL = f"""
+WITH {_HEADER_SQL}
+SELECT h.topic, CAST(timezone('UTC', h."timestamp") AS DATE) AS day, h.schema_id, w.writer_version AS version,
+       coalesce(w.writer_version = l.reader_version, false) AS latest, count(*) AS messages
+FROM h LEFT JOIN w ON w.subject = h.subject AND w.id = h.schema_id LEFT JOIN l ON l.subject = h.subject
+WHERE h.magic = 0
+GROUP BY 1, 2, 3, 4, 5
+"""

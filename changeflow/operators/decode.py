@@ -29,10 +29,9 @@ from changeflow.functions import avro
 from changeflow.session import ship_package
 from changeflow.sources.registry import Registry
 
+# Reasons a message is set aside, in the order they are checked.
 REASONS = ("tombstone", "bad_magic", "unknown_schema", "undecodable")
 
-ENVELOPE = ["key", "topic", "partition", "offset", "timestamp", "timestampType"]
-
 
 def _classify_one(value: bytes | None, subject: str, registry: Registry, readers: dict):
     """(reason, schema_id, decoded values or None) for one message."""

@@ -55,7 +55,10 @@ def latest_per_key(
         if dup:
             raise ValueError("duplicate keys and no offset column to choose a winner")
         return df
-    aggs = [F.max_by(F.struct(*[F.col(c) for c in rest]), F.struct(*[F.col(c) for c in order])).alias("_winner")]
+    winner = "_winner"
+    while winner in df.columns:
+        winner = "_" + winner
+    aggs = [F.max_by(F.struct(*[F.col(c) for c in rest]), F.struct(*[F.col(c) for c in order])).alias(winner)]
     added = []
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
@@ -64,5 +67,5 @@ def latest_per_key(
         aggs.append(e)
     out = df.groupBy(*keys).agg(*aggs)
     added += out.columns[len(keys) + 1 + (1 if count_as else 0):]
-    cols = [F.col(k) for k in keys] + [F.col(f"_winner.{c}").alias(c) for c in rest] + [F.col(c) for c in added]
+    cols = [F.col(k) for k in keys] + [F.col(winner)[c].alias(c) for c in rest] + [F.col(c) for c in added]
     return out.select(*cols).select(*df.columns, *added)

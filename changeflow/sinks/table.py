@@ -602,6 +602,12 @@ class ParquetTable:
         self._finish_stage(version)
         return metrics
 
+    def _has_leftovers(self) -> bool:
+        """Whether any stage or failed-write folder exists to look into."""
+        if storage.list_dirs(self.stage_root):
+            return True
+        return any(n.startswith("_temporary") or n.startswith(".spark-staging") for n in storage.list_dirs(self.data_path))
+
     def vacuum_candidates(self, retention_hours: float, now: dt.datetime | None = None) -> DataFrame:
         """Files the table no longer uses and older than the retention.
 
@@ -641,6 +647,9 @@ class ParquetTable:
         candidates = self.vacuum_candidates(retention_hours)
         if dry_run:
             return candidates
+        if not self._has_leftovers():
+            self._commit(self._next_version(), "VACUUM END", {"numDeletedFiles": 0}, self.schema())
+            return candidates
         listed = candidates.cache()
 
         def delete(rows) -> None:

@@ -43,9 +43,6 @@ from changeflow.sources import topic as tp
 from changeflow.spec import Pipeline
 from changeflow.streaming import drain
 
-METADATA = list(tf.METADATA_COLUMNS)
-
-
 @dataclass
 class RunReport:
     """What a run did, batch by batch."""

@@ -2,11 +2,13 @@
 
 import pytest
 
-from changeflow.jobs import checkpoints, ingest, lake, shipments, topic_health
+from changeflow.jobs import checkpoints, decoding, ingest, lake, shipments, topic_health
 from tests.conftest import data_dir
 from tests.oracle import assert_same
 
 CASES = {
+    "schema_lookup": (decoding.schema_lookup, decoding.SCHEMA_LOOKUP_SQL),
+    "schema_version_mix": (decoding.schema_version_mix, decoding.SCHEMA_VERSION_MIX_SQL),
     "write_history": (lake.write_history, lake.WRITE_HISTORY_SQL),
     "storage_usage_by_table": (lake.storage_usage_by_table, lake.STORAGE_USAGE_BY_TABLE_SQL),
     "ingest_config_validate": (ingest.ingest_config_validate, ingest.INGEST_CONFIG_VALIDATE_SQL),

@@ -1,5 +1,7 @@
 """Each query with reference SQL matches DuckDB over the same tables."""
 
+import os
+
 import pytest
 
 from changeflow.jobs import checkpoints, decoding, ingest, lake, shipments, topic_health
@@ -44,7 +46,7 @@ SLOW = {
 }
 
 
-@pytest.mark.parametrize("scale", ["sf0.001"])
+@pytest.mark.parametrize("scale", [os.environ.get("ORACLE_SCALE", "sf0.001")])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, name, scale):
     job, sql = CASES[name]

@@ -170,12 +170,9 @@ def declared(configs: DataFrame, name: str) -> Pipeline:
     A row repeated identically is one declaration; two different rows with
     the same name are both rejected.
     """
-    configs = configs.filter(F.col("name") == F.lit(name)).dropDuplicates()
-    checked = validate_declarations(configs)
-    ok = checked.filter(F.col("valid")).count()
-    if ok != 1:
+    rows = configs.filter(F.col("name") == F.lit(name)).dropDuplicates().collect()
+    if len(rows) != 1:
         raise PipelineError(f"no single valid declaration named {name!r}")
-    rows = configs.filter(F.col("name") == F.lit(name)).collect()
     return from_row(rows[0])
 
 

@@ -35,10 +35,12 @@ def topic_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_keys_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct keys and exact messages per topic and UTC day."""
-    msgs = common.messages(spark, folder)
-    return msgs.groupBy("topic", timefmt.utc_date("timestamp").alias("day")).agg(
+    # Landed copies change neither the key sketch nor the distinct message count,
+    # so only message identities are shuffled, not whole messages.
+    rows = common.topic(spark, folder)
+    return rows.groupBy("topic", timefmt.utc_date("timestamp").alias("day")).agg(
         F.approx_count_distinct("key", DISTINCT_KEYS_RSD).cast("double").alias("distinct_keys"),
-        F.count(F.lit(1)).alias("messages"),
+        F.count_distinct("partition", "offset").alias("messages"),
     )
 
 
@@ -67,11 +69,11 @@ def producer_retry_detect(spark: SparkSession, folder: str) -> DataFrame:
 
 def offset_gap_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic partition: offset range, messages present, offsets missing, time range."""
-    msgs = common.messages(spark, folder)
-    out = msgs.groupBy("topic", "partition").agg(
+    rows = common.topic(spark, folder)
+    out = rows.groupBy("topic", "partition").agg(
         F.min("offset").alias("min_offset"),
         F.max("offset").alias("max_offset"),
-        F.count(F.lit(1)).alias("messages"),
+        F.count_distinct("offset").alias("messages"),
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),
     )

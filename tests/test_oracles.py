@@ -6,7 +6,7 @@ import pytest
 
 from changeflow.jobs import checkpoints, decoding, ingest, lake, shipments, topic_health
 from tests.conftest import data_dir
-from tests.oracle import assert_same
+from tests.oracle import assert_same, duckdb_rows
 
 CASES = {
     "schema_lookup": (decoding.schema_lookup, decoding.SCHEMA_LOOKUP_SQL),
@@ -59,3 +59,14 @@ def test_replays_match_reference_sql(spark, name):
     job, sql = SLOW[name]
     folder = data_dir("sf0.001")
     assert_same(job(spark, folder), sql, folder)
+
+
+def test_approx_distinct_keys_within_five_percent(spark):
+    folder = data_dir("sf0.001")
+    cols, expected = duckdb_rows(topic_health.APPROX_DISTINCT_KEYS_DAILY_SQL, folder)
+    want = {(r[0], r[1]): (r[2], r[3]) for r in expected}
+    got = {(r.topic, r.day): (r.distinct_keys, r.messages) for r in topic_health.approx_distinct_keys_daily(spark, folder).collect()}
+    assert set(got) == set(want)
+    for k, (keys, messages) in got.items():
+        assert messages == want[k][1]
+        assert abs(keys - want[k][0]) <= 0.05 * want[k][0]

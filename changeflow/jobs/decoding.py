@@ -13,6 +13,7 @@ from changeflow.operators import decode as dec
 from changeflow.plans.joins import broadcast_if_small
 from changeflow.session import work_dir
 from changeflow.sources import registry as reg
+from changeflow.streaming.ingest import flatten
 
 
 def framed_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,15 +111,6 @@ def flatten_with_metadata(spark: SparkSession, folder: str) -> DataFrame:
     return flatten(orders, payload)
 
 
-def flatten(decoded: DataFrame, payload: list[str]) -> DataFrame:
-    return decoded.select(
-        F.col("partition").alias("_kafka_partition"),
-        F.col("offset").alias("_kafka_offset"),
-        F.col("timestamp").alias("_kafka_timestamp"),
-        *payload,
-    )
-
-
 def quarantine(messages: DataFrame, registry: reg.Registry, target: str) -> DataFrame:
     """Write invalid messages with their raw bytes and reason to a side table; return it."""
     bad = dec.classify(messages, registry).filter(F.col("reason").isNotNull())

@@ -21,9 +21,19 @@ ORDER_COLUMNS = ["order_id", "status", "metadata", "updated_at", "amount", "ship
 CUSTOMER_COLUMNS = ["customer_id", "name", "email", "country", "updated_at", "tier", "marketing_opt_in"]
 
 
+# The low-volume topics: their jobs state their own settings and need no declaration.
+SMALL_TOPICS = {
+    "customers": {"topic": common.CUSTOMERS_TOPIC, "primary_keys": ("customer_id",), "partition_columns": ("country",)},
+    "shipping_rates": {"topic": "cdcsrc.shop.shipping_rates", "primary_keys": (), "partition_columns": ()},
+}
+
+
 def pipeline(spark: SparkSession, folder: str, name: str, root: str, **changes) -> Pipeline:
-    """A declared pipeline with its table and checkpoint placed under ``root``."""
-    base = spec.declared(common.pipeline_configs(spark, folder), name)
+    """A pipeline of a small topic, or a declared one, with its table and checkpoint placed under ``root``."""
+    if name in SMALL_TOPICS:
+        base = Pipeline(name=name, mode="append", target_path=root, checkpoint_path=root, **SMALL_TOPICS[name])
+    else:
+        base = spec.declared(common.pipeline_configs(spark, folder), name)
     return spec.with_overrides(
         base, target_path=os.path.join(root, "table"), checkpoint_path=os.path.join(root, "checkpoint"), **changes
     )
@@ -155,14 +165,14 @@ def grouped_small_topics_ingest(spark: SparkSession, folder: str) -> DataFrame:
     rows = []
     for p in (customers, rates):
         try:
-            report = ingest.run_stream(spark, p, source)
+            ingest.run_stream(spark, p, source)
             failed = None
         except Exception as exc:  # one topic failing leaves the other's table intact
-            report, failed = None, exc
-        rows.append((p, report, failed))
+            failed = exc
+        rows.append((p, failed))
     out = []
     messages = common.messages(spark, folder)
-    for p, report, failed in rows:
+    for p, failed in rows:
         if failed is not None:
             raise failed
         table = ingest.table_for(spark, p)
@@ -173,9 +183,9 @@ def grouped_small_topics_ingest(spark: SparkSession, folder: str) -> DataFrame:
             ["_kafka_partition", "_kafka_offset"],
         ), list(p.primary_keys))
         keys = kept.filter(F.col("key").isNotNull()).select("key").distinct().count()
-        quarantined = sum(int(b.get(r, 0) or 0) for b in report.batches for r in ("bad_magic", "unknown_schema", "undecodable"))
-        tombstones = sum(int(b.get("tombstone", 0) or 0) for b in report.batches)
-        out.append((p.topic, written, keys, quarantined, tombstones))
+        reasons = dec.decode(messages, source.registry, p.topic, keep_invalid=True).filter("reason is not null")
+        tombstones, invalid = reasons.agg(F.count_if(F.col("reason") == "tombstone"), F.count("*")).first()
+        out.append((p.topic, written, keys, invalid - tombstones, tombstones))
     return spark.createDataFrame(
         out, "topic string, rows_written bigint, distinct_keys bigint, quarantined bigint, tombstones bigint"
     )

@@ -12,6 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeflow.functions.jsontext import complete_object
+from changeflow.operators.evolution import SchemaChangeError
+from changeflow.sinks.table import ParquetTable
 from changeflow.functions import avro, timefmt
 from changeflow.jobs import common
 from changeflow.operators import decode as dec
@@ -142,15 +145,9 @@ def _json_kind(v: F.Column) -> F.Column:
     )
 
 
-def json_object(text: F.Column) -> F.Column:
-    """A variant of ``text`` when it parses as one complete JSON object, else NULL."""
-    v = F.try_parse_json(text)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
-
-
 def json_schema_infer(spark: SparkSession, folder: str) -> DataFrame:
     """Top-level members of the order metadata JSON: kinds seen, how often present."""
-    parsed = valid_orders(spark, folder).select(json_object(F.col("metadata")).alias("v")).filter(
+    parsed = valid_orders(spark, folder).select(complete_object(F.col("metadata")).alias("v")).filter(
         F.col("v").isNotNull()
     )
     objects = parsed.agg(F.count(F.lit(1)).alias("objects"))
@@ -177,7 +174,7 @@ def _integer_member(v: F.Column, name: str) -> F.Column:
 
 def json_string(spark: SparkSession, folder: str) -> DataFrame:
     """Metadata kept as text, with members extracted at read time."""
-    orders = valid_orders(spark, folder).withColumn("_v", json_object(F.col("metadata")))
+    orders = valid_orders(spark, folder).withColumn("_v", complete_object(F.col("metadata")))
     v = F.col("_v")
     return orders.select(
         "partition",
@@ -190,7 +187,12 @@ def json_string(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def widen_types(spark: SparkSession, folder: str) -> DataFrame:
-    """order_id of every valid message as bigint, with the type its writer declared."""
+    """order_id of every valid message landed as bigint, with the type its writer declared.
+
+    Messages are appended per writer type, so the table's int column is widened by
+    the newer batch. A last batch that would turn status into a number must be
+    refused with the table as it was.
+    """
     reg = common.registry(spark, folder)
     subject = f"{common.ORDERS_TOPIC}-value"
     labels = []
@@ -199,7 +201,20 @@ def widen_types(spark: SparkSession, folder: str) -> DataFrame:
         labels += [F.lit(sid), F.lit(avro.type_label(field["type"]))]
     type_of = F.create_map(*labels)
     orders = common.decoded(spark, folder, common.ORDERS_TOPIC, reader="writer")
-    return orders.select("partition", "offset", F.col("order_id").cast("bigint"), type_of[F.col("schema_id")].alias("writer_type"))
+    rows = orders.select("partition", "offset", "order_id", "status", type_of[F.col("schema_id")].alias("writer_type"))
+    table = ParquetTable(spark, os.path.join(work_dir(spark, "widen_types"), "table"), ())
+    for writer_type, kind in (("int", "int"), ("long", "bigint")):
+        table.append(rows.filter(F.col("writer_type") == writer_type).withColumn("order_id", F.col("order_id").cast(kind)))
+    before = table.read().count()
+    try:
+        table.append(rows.limit(1).withColumn("status", F.lit(1)))
+    except SchemaChangeError:
+        pass
+    else:
+        raise AssertionError("a batch with an incompatible type was accepted")
+    if table.read().count() != before:
+        raise AssertionError("a refused batch changed the table")
+    return table.read().select("partition", "offset", F.col("order_id").cast("bigint").alias("order_id"), "writer_type")
 
 
 def binary_passthrough(spark: SparkSession, folder: str) -> DataFrame:

@@ -103,7 +103,7 @@ def decode(
     writer lacks are NULL.
 
     Output: the input columns except ``value``, then ``schema_id``, ``reason``
-    (only with ``keep_invalid``) and the payload fields. Without
+    and ``raw``, an invalid message's bytes (both only with ``keep_invalid``), and the payload fields. Without
     ``keep_invalid`` only valid messages remain.
     """
     ship_package(messages.sparkSession)
@@ -124,7 +124,7 @@ def decode(
     pass_fields = [messages.schema[c] for c in passthrough]
     out_fields = pass_fields + [T.StructField("schema_id", T.IntegerType(), True)]
     if keep_invalid:
-        out_fields.append(T.StructField("reason", T.StringType(), True))
+        out_fields += [T.StructField("reason", T.StringType(), True), T.StructField("raw", T.BinaryType(), True)]
     out_fields += list(payload.fields)
     out_schema = T.StructType(out_fields)
     arrow_types = [to_arrow_type(f.dataType) for f in payload.fields]
@@ -161,6 +161,7 @@ def decode(
             arrays.append(pa.array(ids, pa.int32()))
             if keep_invalid:
                 arrays.append(pa.array(reasons, pa.string()))
+                arrays.append(pa.array([values[i] if why else None for i, why in zip(keep, reasons)], pa.binary()))
             for col, typ, is_ts in zip(columns, arrow_types, ts_fields):
                 if is_ts:
                     arrays.append(pa.array(col, pa.int64()).cast(pa.timestamp("ms", tz="UTC")).cast(typ))
@@ -173,5 +174,5 @@ def decode(
 
 def valid_only(decoded: DataFrame) -> DataFrame:
     if "reason" in decoded.columns:
-        return decoded.filter(F.col("reason").isNull()).drop("reason")
+        return decoded.filter(F.col("reason").isNull()).drop("reason", "raw")
     return decoded

@@ -49,10 +49,10 @@ def add_partition_column(df: DataFrame, options: Mapping[str, str]) -> DataFrame
 
 
 def normalize_text(column: str) -> Transform:
-    """A transform that trims, lower-cases and turns empty text into NULL."""
+    """A transform that removes white space at both ends, lower-cases and turns empty text into NULL."""
 
     def apply(df: DataFrame, options: Mapping[str, str]) -> DataFrame:
-        cleaned = F.lower(F.trim(F.col(column)))
+        cleaned = F.lower(F.regexp_replace(column, r"^\s+|\s+$", ""))
         return df.withColumn(column, F.when(cleaned != F.lit(""), cleaned))
 
     apply.__name__ = f"normalize_{column}"

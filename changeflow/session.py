@@ -69,6 +69,8 @@ def ensure_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC; all dates here are UTC dates."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # JSON objects that repeat a name are still objects; the last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def checkpoint_root(spark: SparkSession) -> str:

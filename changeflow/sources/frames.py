@@ -32,8 +32,11 @@ def distinct_frames(df: DataFrame) -> DataFrame:
 
 
 def land_by_day(df: DataFrame, folder: str, ts_col: str = "_kafka_timestamp") -> list[dt.date]:
-    """Write the backlog partitioned by UTC day of ``ts_col``; return the days in order."""
-    landed = df.withColumn(BATCH_DAY, timefmt.utc_date(ts_col))
+    """Write the backlog partitioned by UTC day of ``ts_col``; return the days in order.
+
+    Rows without a time come first, as a batch of day 1970-01-01.
+    """
+    landed = df.withColumn(BATCH_DAY, F.coalesce(timefmt.utc_date(ts_col), F.to_date(F.lit("1970-01-01"))))
     landed.write.mode("overwrite").partitionBy(BATCH_DAY).parquet(folder)
     prefix = f"{BATCH_DAY}="
     names = [n[len(prefix):] for n in storage.list_dirs(folder) if n.startswith(prefix)]

@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from changeflow.functions.jsontext import complete_object
 from changeflow.operators import dedup
 from changeflow.operators import decode as dec
 from changeflow.operators import transforms as tf
@@ -85,8 +86,7 @@ def parse_json_columns(df: DataFrame, pipeline: Pipeline) -> DataFrame:
 
 def parse_json_struct(text: F.Column, ddl: str) -> F.Column:
     """A struct of the declared shape from JSON object text; NULL for anything else."""
-    is_object = F.schema_of_variant(F.try_parse_json(text)).startswith("OBJECT")
-    return F.when(is_object, F.from_json(text, ddl))
+    return F.when(complete_object(text).isNotNull(), F.from_json(text, ddl))
 
 
 # Column carrying the micro-batch id while several batches are written together.
@@ -180,7 +180,7 @@ class TopicSource:
 
     @staticmethod
     def classified(decoded: DataFrame) -> DataFrame:
-        return decoded.select("topic", "partition", "offset", "key", "timestamp", "schema_id", "reason")
+        return decoded.select("topic", "partition", "offset", "key", "timestamp", "schema_id", "reason", "raw")
 
 
 @dataclass(frozen=True)
@@ -218,12 +218,8 @@ class FrameSource:
 
 
 def _query_id(checkpoint: str) -> str:
-    meta = os.path.join(checkpoint, "metadata")
-    try:
-        fs_text = storage.read_text(meta)
-        return json.loads(fs_text.splitlines()[0])["id"]
-    except (OSError, ValueError, KeyError, IndexError):
-        return "query"
+    """The id of the checkpoint's query. Batch tags begin with it, so a new checkpoint never repeats old tags."""
+    return json.loads(storage.read_text(os.path.join(checkpoint, "metadata")).splitlines()[0])["id"]
 
 
 def run_stream(
@@ -304,7 +300,8 @@ def restore_plan(spark: SparkSession, pipeline: Pipeline, stored: DataFrame, kee
     plan_path = os.path.join(pipeline.checkpoint_path, "plan")
     if storage.exists(plan_path):
         return
-    stored.select("batch_id", "topic", "partition", "start_offset", "end_offset").write.parquet(plan_path)
+    columns = ("batch_id bigint", "topic string", "partition int", "start_offset bigint", "end_offset bigint")
+    stored.select(*(F.col(name).cast(kind).alias(name) for name, kind in map(str.split, columns))).write.parquet(plan_path)
     if keep_commits:
         committed = stored.filter(F.col("committed")).select("batch_id").distinct()
         committed.write.mode("append").parquet(_commits_path(pipeline))
@@ -321,6 +318,25 @@ def planned_batches(spark: SparkSession, pipeline: Pipeline) -> tuple[DataFrame,
     return plan, ids, done
 
 
+def plan_new_messages(spark: SparkSession, pipeline: Pipeline, source: TopicSource) -> None:
+    """Add what arrived beyond the stored plan to it, as one more batch; nothing if nothing did."""
+    plan, ids, _ = planned_batches(spark, pipeline)
+    ends = plan.groupBy("topic", "partition").agg(F.max("end_offset").alias("end"))
+    beyond = F.col("end").isNull() | (F.col("offset") >= F.col("end"))
+    new = (
+        source.batch(spark, pipeline.topic)
+        .join(ends, ["topic", "partition"], "left")
+        .filter(beyond)
+        .groupBy("topic", "partition")
+        .agg(F.coalesce(F.min("end"), F.min("offset")).alias("start_offset"), (F.max("offset") + 1).alias("end_offset"))
+        .collect()
+    )
+    if new:
+        added = [(max(ids, default=-1) + 1, *row) for row in new]
+        frame = spark.createDataFrame(added, "batch_id bigint, topic string, partition int, start_offset bigint, end_offset bigint")
+        frame.coalesce(1).write.mode("append").parquet(os.path.join(pipeline.checkpoint_path, "plan"))
+
+
 def land_batches(
     spark: SparkSession,
     pipeline: Pipeline,
@@ -329,28 +345,23 @@ def land_batches(
     batch_ids: list[int],
     folder: str,
 ) -> None:
-    """Decode the messages of the given batches once, landed by batch id.
+    """Decode the messages of the given planned batches once, landed by batch id.
 
-    Messages of a planned batch get its id; messages at or beyond the plan's
-    last end offset of their partition (or of partitions it never lists) form
-    the final batch, numbered one past the last planned id. Earlier offsets
-    are never read again.
+    The scan starts at each partition's first offset that these batches need,
+    so what was committed is not read again.
     """
-    final_id = (max(batch_ids) + 1) if batch_ids else 0
-    messages = source.batch(spark, pipeline.topic)
-    ends = plan.groupBy("topic", "partition").agg(F.max("end_offset").alias("_end"), F.min("start_offset").alias("_start"))
-    assigned = ranges.assign(messages, plan, ["batch_id"], how="left")
-    assigned = assigned.join(F.broadcast(ends), ["topic", "partition"], "left")
-    batch_id = F.when(F.col("batch_id").isNotNull(), F.col("batch_id")).when(
-        F.col("_end").isNull() | (F.col("offset") >= F.col("_end")), F.lit(final_id)
-    )
-    wanted = assigned.withColumn("batch_id", batch_id).filter(F.col("batch_id").isin(batch_ids + [final_id]))
-    wanted = tp.distinct_messages(wanted.drop("_end", "_start"))
+    plan = plan.filter(F.col("batch_id").isin(batch_ids))
+    starts = plan.groupBy("partition").agg(F.min("start_offset").alias("first")).collect()
+    needed = F.lit(False)
+    for row in starts:
+        needed = needed | ((F.col("partition") == row.partition) & (F.col("offset") >= row.first))
+    messages = source.batch(spark, pipeline.topic).filter(needed)
+    wanted = tp.distinct_messages(ranges.assign(messages, plan, ["batch_id"]))
     classified = dec.decode(wanted, source.registry, pipeline.topic, keep_invalid=True)
     classified.write.mode("overwrite").partitionBy("batch_id").parquet(folder)
     landed = spark.read.parquet(folder)
     bad = landed.filter(F.col("reason").isNotNull() & (F.col("reason") != "tombstone"))
-    bad.select("batch_id", "topic", "partition", "offset", "key", "timestamp", "schema_id", "reason").write.mode(
+    bad.select("batch_id", "topic", "partition", "offset", "key", "timestamp", "schema_id", "reason", "raw").write.mode(
         "append"
     ).parquet(os.path.join(pipeline.target_path, "quarantine"))
 
@@ -367,26 +378,27 @@ def run_planned(
     maintenance: bool = True,
     table: ParquetTable | None = None,
 ) -> RunReport:
-    """Process the planned batches not yet committed, then the final batch, in order.
+    """Process the planned batches not yet committed, in order, then what arrived since.
 
+    With ``include_final`` messages beyond the plan are first added to it as a batch of
+    their own, so every run reads on where the last one ended.
     ``stop_after`` ends the run after that batch id (a stop); with
     ``crash_before_commit`` the run raises after writing that batch and
     before committing it. ``batch_column`` adds the batch id to each row.
     """
     pipeline.resolved_transforms()
     table = table or table_for(spark, pipeline)
+    if include_final:
+        plan_new_messages(spark, pipeline, source)
     plan, ids, done = planned_batches(spark, pipeline)
-    final_id = (max(ids) + 1) if ids else 0
     todo = [b for b in ids if b not in done]
-    if include_final and final_id not in done:
-        todo.append(final_id)
     if stop_after is not None:
         todo = [b for b in todo if b <= stop_after]
     report = RunReport()
     if not todo:
         return report
     folder = os.path.join(work, f"landed-{min(todo)}-{max(todo)}")
-    land_batches(spark, pipeline, source, plan, [b for b in todo if b != final_id], folder)
+    land_batches(spark, pipeline, source, plan, todo, folder)
     landed = spark.read.parquet(folder)
     landed = spark.read.schema(
         T.StructType([f for f in landed.schema.fields if f.name != "batch_id"] + [T.StructField("batch_id", T.LongType())])

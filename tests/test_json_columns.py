@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from changeflow.jobs.orders import json_object
+from changeflow.functions.jsontext import complete_object
 from changeflow.jobs.shipments import METADATA_DDL
 from changeflow.streaming.ingest import parse_json_struct
 
@@ -14,6 +14,11 @@ TEXTS = [
     None,
     '"just a string"',
     '{"scan":"truck","attempt":"three","remark":"caf\\u00e9 🚚"}',
+    '{"scan":"a"} trailing',
+    '{"scan":"a"}{"scan":"b"}',
+    '{"scan":"a"}, {"scan":"b"}',
+    '{"scan":"a"}}',
+    '{"scan":"a","scan":"b"}',
 ]
 
 
@@ -31,5 +36,5 @@ def test_struct_from_complete_objects_only(spark):
 
 def test_members_only_from_objects(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "i int, metadata string")
-    got = [r.v is not None for r in df.select(json_object(F.col("metadata")).alias("v")).orderBy("i").collect()]
-    assert got == [True, False, False, False, False, True]
+    got = [r.v is not None for r in df.select(complete_object(F.col("metadata")).alias("v")).orderBy("i").collect()]
+    assert got == [True, False, False, False, False, True, False, False, False, False, True]

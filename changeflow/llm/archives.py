@@ -204,6 +204,7 @@ RECORDS = pa.schema(
 
 def archive(pages: DataFrame, folder: str, least_shared: int = LEAST_SHARED) -> DataFrame:
     """Write pages to archives with an index in ``folder``; returns the index's directory."""
+    pages = pages.select("page_id", "url", "html")
     payload = F.coalesce("html", F.lit("")).cast("binary")
     long = saved(pages.filter(F.octet_length(payload) >= least_shared).select("page_id", F.sha1(payload).alias("digest")), "payloads")
     shared = long.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1")

@@ -28,8 +28,8 @@ def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that the corpus repeats; texts without any are left as they are."""
-    cut = substrings.remove_repeats(docs).filter("n_removed > 0").select("doc_id", F.col("kept").cast("string").alias("kept"))
-    text = F.coalesce("kept", "text")
+    cut = substrings.remove_repeats(docs).filter("n_removed > 0").select("doc_id", F.col("kept").cast("string").alias("_text_left"))
+    text = F.coalesce("_text_left", "text")
     return docs.join(cut, "doc_id", "left").select(
         *(
             text.alias("text") if name == "text" else F.char_length(text).cast(kind).alias(name) if name == "n_chars" else F.col(name)

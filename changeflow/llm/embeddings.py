@@ -98,11 +98,12 @@ def linked(x: np.ndarray, home: np.ndarray, centre: np.ndarray, codes: list[np.n
     for start in range(0, len(x), step):
         total = np.zeros((min(step, len(x) - start), len(own)), np.float32)
         for part, code, c in zip(rest, codes, coded):
-            total += squares(part[start : start + step], code).astype(np.float32)[:, c]
-        for some in np.array_split(np.stack(np.nonzero(total <= limit)), 1 + total.size // 200_000, axis=1):
-            a, b = some[0] + start, own[some[1]]
-            true = (np.einsum("ij,ij->i", x[a], x[b]) >= least) & (a != b)
-            yield a[true], b[true]
+            total += np.take(squares(part[start : start + step], code).astype(np.float32), c, axis=1)
+        near = total <= limit
+        rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+        a, b = np.nonzero((x[start + rows] @ x[own[columns]].T >= least) & near[np.ix_(rows, columns)])
+        a, b = start + rows[a], own[columns[b]]
+        yield a[a != b], b[a != b]
 
 
 def _search(entries: DataFrame, least: float) -> DataFrame:

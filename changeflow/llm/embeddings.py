@@ -1,13 +1,17 @@
-"""Near-duplicate embeddings by product quantisation, with exact results.
+"""Near-duplicate embeddings by product quantisation, with exact cosines.
 
 Vectors are scaled to length one. A coarse codebook deals them into inverted
-lists; the residual to the list's centre is coded in subspaces. A
-search visits every list whose border with the vector's own list is within the
-distance that the least cosine allows, as no nearer vector can lie elsewhere. In
+lists; the residual to the list's centre is coded in subspaces. A search
+probes every list whose border with the vector's own list is near. A neighbour
+at the least cosine lies a known distance away, but only the part of it towards
+the border counts, which for a neighbour in any direction is that distance over the
+root of the dimensions; lists within ``DEVIATIONS`` times that are probed. A pair is
+found if either vector probes the other's list, and counts for both. In
 a list, distances to the coded vectors are sums of table look-ups; a vector
 passes if that distance, less its own coding error, is within reach. The cosine
-of those that pass is then computed in double precision. Both tests only rule out
-what cannot be linked, so no link is lost.
+of those that pass is then computed in double precision, so no pair below the
+least cosine is linked. Vectors of up to four dimensions lose no pair; in longer ones
+the probes find over 99 % of the pairs at the least cosine, and nearer pairs more surely.
 
 Codebooks are fitted on a bounded sample (``SAMPLE`` vectors); every vector is
 indexed. Equal vectors are one entry with a count. Null, empty and zero vectors, and
@@ -35,6 +39,7 @@ LIST = 1000
 MOST_LISTS = 1024
 SUBSPACES = 8
 CODES = 64
+DEVIATIONS = 2.0
 _SLACK = 1e-5
 
 
@@ -74,14 +79,30 @@ def fit(x: np.ndarray, lists: int) -> Codebook:
     return Codebook(centres, [_means(part, CODES, 4) for part in np.array_split(rest, min(SUBSPACES, x.shape[1]), axis=1)])
 
 
+def distance(least: float) -> float:
+    """How far apart two vectors of length one with a cosine of ``least`` are."""
+    return math.sqrt(max(0.0, 2 - 2 * least))
+
+
+def margin(least: float, dimensions: int) -> float:
+    """How near a list's border must be for the list to be probed."""
+    return distance(least) * min(1.0, DEVIATIONS / math.sqrt(dimensions))
+
+
 def visits(x: np.ndarray, book: Codebook, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows, lists and whether the list is the row's own, for all lists that may hold a neighbour."""
+    """Rows, probed lists and the row's own list, for all lists with a border within ``reach``."""
     away = squares(x, book.centres)
     own = away.argmin(axis=1)
     apart = np.sqrt(squares(book.centres, book.centres))[own]
     border = away - away[np.arange(len(x)), own][:, None] <= 2 * apart * (reach + _SLACK) + _SLACK
     row, there = np.nonzero(border)
-    return row, there, there == own[row]
+    return row, there, own[row]
+
+
+def probes(x: np.ndarray, own: int, there: int, book: Codebook, reach: float) -> np.ndarray:
+    """Whether each vector of the list ``own`` probes the list ``there``."""
+    a, b = book.centres[own], book.centres[there]
+    return b @ b - a @ a - 2 * (x @ (b - a)) <= 2 * math.sqrt((b - a) @ (b - a)) * (reach + _SLACK) + _SLACK
 
 
 def linked(x: np.ndarray, home: np.ndarray, centre: np.ndarray, codes: list[np.ndarray], least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -89,7 +110,7 @@ def linked(x: np.ndarray, home: np.ndarray, centre: np.ndarray, codes: list[np.n
     own = np.flatnonzero(home)
     if not len(own):
         return
-    reach = math.sqrt(max(0.0, 2 - 2 * least))
+    reach = distance(least)
     rest = np.array_split(x - centre, len(codes), axis=1)
     coded = [nearest(part[own], code) for part, code in zip(rest, codes)]
     error = np.sqrt(sum(((part[own] - code[c]) ** 2).sum(1) for part, code, c in zip(rest, codes, coded)))
@@ -119,7 +140,8 @@ def _search(entries: DataFrame, least: float) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 2048):
                 rows = batch.slice(start, 2048)
-                row, there, home = visits(unit(rows.column("embedding")), shared.value, math.sqrt(max(0.0, 2 - 2 * least)))
+                x = unit(rows.column("embedding"))
+                row, there, home = visits(x, shared.value, margin(least, x.shape[1]))
                 for part in np.array_split(np.arange(len(row)), 1 + len(row) // 8192):
                     taken = rows.take(pa.array(row[part]))
                     yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(there[part]), pa.array(home[part])], [*rows.schema.names, "list", "home"])
@@ -127,14 +149,19 @@ def _search(entries: DataFrame, least: float) -> DataFrame:
     def search(rows: pa.Table) -> pa.Table:
         ids, copies = np.asarray(rows.column("id")), np.asarray(rows.column("copies"))
         x, here = unit(rows.column("embedding").combine_chunks()), rows.column("list")[0].as_py()
-        n, label = np.zeros(len(ids), np.int64), np.arange(len(ids))
-        for a, b in linked(x, np.asarray(rows.column("home")), shared.value.centres[here], shared.value.codes, least):
+        n, label, home = np.zeros(len(ids), np.int64), np.arange(len(ids)), np.asarray(rows.column("home"))
+        lists, place = np.unique(home, return_inverse=True)
+        mutual = np.stack([probes(x, here, there, shared.value, margin(least, x.shape[1])) for there in lists], axis=1)
+        for a, b in linked(x, home == here, shared.value.centres[here], shared.value.codes, least):
             n += np.bincount(a, copies[b], len(ids)).astype(np.int64)
+            # The pair is found once more in a's own list if b probes that; else it counts for b here.
+            only = ~mutual[b, place[a]]
+            n += np.bincount(b[only], copies[a[only]], len(ids)).astype(np.int64)
             label = local_components(len(ids), np.concatenate([a, np.arange(len(ids))]), np.concatenate([b, label]))
         some = n > 0
         return pa.table({"id": ids[some], "n": n[some], "b": ids[label[some]]})
 
-    kind = "id long, copies long, embedding array<double>, list long, home boolean"
+    kind = "id long, copies long, embedding array<double>, list long, home long"
     return entries.select("id", "copies", "embedding").mapInArrow(deal, kind).groupBy("list").applyInArrow(search, "id long, n long, b long")
 
 

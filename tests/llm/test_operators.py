@@ -131,6 +131,22 @@ def test_embeddings_match_brute_force(spark):
     assert all((got[900 + i].n_links, got[900 + i].component_id) == (0, 900 + i) for i in range(len(odd)))
 
 
+def test_probes_find_the_pairs_at_the_least_cosine(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "LIST", 60)
+    rng = np.random.default_rng(4)
+    x, aside = rng.normal(size=(2, 1500, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    aside -= (aside * x).sum(1, keepdims=True) * x
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    cosine = np.where(np.arange(1500) % 3, 0.901, 0.899)[:, None]
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([x, cosine * x + np.sqrt(1 - cosine**2) * aside]))]
+    got = by_id(embeddings.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")), "vec_id")
+    found = np.array([[got[i].n_links, got[i + 1500].n_links, got[i + 1500].component_id == i] for i in range(1500)])
+    assert not found[::3].any()
+    linked = np.delete(found, np.s_[::3], axis=0)
+    assert (linked == linked[:, :1]).all() and linked.mean() >= 0.99
+
+
 def test_grades_follow_the_ratings(spark):
     rng = np.random.default_rng(3)
     marks = {0: "awful", 1: "!!", 2: ""}

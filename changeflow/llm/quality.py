@@ -64,6 +64,17 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return row[new], hashed[new]
 
 
+def _in_blocks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The features of many texts, found in blocks so that memory follows their distinct features, not their bytes."""
+    rows, hashes, start = [], [], 0
+    for block in text_blocks(pa.RecordBatch.from_arrays([texts], ["text"])):
+        row, hashed = features(block.column("text"))
+        rows.append(row + start)
+        hashes.append(hashed)
+        start += block.num_rows
+    return np.concatenate(rows), np.concatenate(hashes)
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
@@ -72,7 +83,7 @@ def fit(texts: pa.Array, grades: np.ndarray) -> GradeModel:
     """Thresholds start apart and are kept in order; only features that tell grades apart get a weight."""
     if not len(grades):
         return GradeModel(np.zeros(0, np.uint64), np.zeros(0), np.zeros(0))
-    row, hashed = features(texts)
+    row, hashed = _in_blocks(texts)
     known, column = np.unique(hashed, return_inverse=True)
     top = int(grades.max())
     share = np.stack([np.bincount(column[grades[row] == g], minlength=len(known)) / max(1, (grades == g).sum()) for g in range(top + 1)])

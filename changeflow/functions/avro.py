@@ -432,6 +432,17 @@ def spark_type(schema: Any) -> T.DataType:
     raise ValueError(f"unsupported Avro type {kind}")
 
 
+def timestamp_unit(schema: Any) -> str | None:
+    """``ms`` or ``us`` for a timestamp or a nullable one, by its declared logical type; None for other types."""
+    if schema["type"] == "union":
+        members = [b for b in schema["branches"] if b["type"] != "null"]
+        return timestamp_unit(members[0]) if len(members) == 1 else None
+    if schema["type"] != "long":
+        return None
+    logical = schema.get("logicalType", "").removeprefix("local-")
+    return {"timestamp-millis": "ms", "timestamp-micros": "us"}.get(logical)
+
+
 def record_struct(schema: Any) -> T.StructType:
     return spark_type(schema)
 

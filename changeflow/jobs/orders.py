@@ -40,23 +40,21 @@ def valid_orders_with_copies(spark: SparkSession, folder: str) -> DataFrame:
     return dec.decode(common.topic(spark, folder), common.registry(spark, folder), common.ORDERS_TOPIC)
 
 
-def latest_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Each order's winning message over the whole topic, with its number of valid changes."""
-    orders = valid_orders_with_copies(spark, folder)
-    changes = F.count_distinct("partition", "offset").alias("changes")
-    return dedup.latest_per_key(orders, ["order_id"], order=list(dedup.TOPIC_ORDER), extra=[changes])
-
-
 def order_latest_state(spark: SparkSession, folder: str) -> DataFrame:
     """Current state of every order: its latest valid change, whatever day it falls on."""
-    return latest_orders(spark, folder).select(
+    # The distinct count shuffles a row per message, so only the columns of the result go along.
+    orders = valid_orders_with_copies(spark, folder).select("order_id", "status", "updated_at", "amount", *dedup.TOPIC_ORDER)
+    changes = F.count_distinct("partition", "offset").alias("changes")
+    return dedup.latest_per_key(orders, ["order_id"], order=list(dedup.TOPIC_ORDER), extra=[changes]).select(
         "order_id", "status", "updated_at", "amount", "partition", "offset", "changes"
     )
 
 
 def order_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Orders per current status text, compared exactly."""
-    return latest_orders(spark, folder).groupBy("status").agg(F.count(F.lit(1)).alias("orders"))
+    orders = valid_orders_with_copies(spark, folder).select("order_id", "status", *dedup.TOPIC_ORDER)
+    latest = dedup.latest_per_key(orders, ["order_id"], order=list(dedup.TOPIC_ORDER))
+    return latest.groupBy("status").agg(F.count(F.lit(1)).alias("orders"))
 
 
 def order_change_history_scd2(spark: SparkSession, folder: str) -> DataFrame:

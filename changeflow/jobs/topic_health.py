@@ -35,13 +35,15 @@ def topic_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_keys_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct keys and exact messages per topic and UTC day."""
-    # Landed copies change neither the key sketch nor the distinct message count,
-    # so only message identities are shuffled, not whole messages.
-    rows = common.topic(spark, folder)
-    return rows.groupBy("topic", timefmt.utc_date("timestamp").alias("day")).agg(
-        F.approx_count_distinct("key", DISTINCT_KEYS_RSD).cast("double").alias("distinct_keys"),
-        F.count_distinct("partition", "offset").alias("messages"),
+    # Landed copies change neither the key sketch nor the distinct message count. The two are
+    # aggregated apart: together, Spark would build and shuffle one sketch per message.
+    rows = common.topic(spark, folder).withColumn("day", timefmt.utc_date("timestamp"))
+    keys = rows.groupBy("topic", "day").agg(
+        F.approx_count_distinct("key", DISTINCT_KEYS_RSD).cast("double").alias("distinct_keys")
     )
+    counts = rows.groupBy("topic", "day").agg(F.count_distinct("partition", "offset").alias("messages"))
+    same_group = F.col("k.topic").eqNullSafe(F.col("c.topic")) & F.col("k.day").eqNullSafe(F.col("c.day"))
+    return keys.alias("k").join(counts.alias("c"), same_group).select("k.topic", "k.day", "distinct_keys", "messages")
 
 
 def landed_duplicate_detect(spark: SparkSession, folder: str) -> DataFrame:

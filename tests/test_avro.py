@@ -1,11 +1,14 @@
 """The per-message Avro reader: exact decoding, resolution to a newer schema, failures."""
 
+import datetime
 import json
 import struct
 
 import pytest
 
 from changeflow.functions import avro
+from changeflow.operators.decode import decode
+from changeflow.sources.registry import Registry
 
 ORDER_V1 = {
     "type": "record", "name": "Order", "namespace": "shop",
@@ -114,3 +117,16 @@ def test_spark_types_follow_the_reader_schema():
     ]
     millis = avro.spark_type(avro.parse_schema({"type": "long", "logicalType": "timestamp-millis"}))
     assert millis.simpleString() == "timestamp"
+
+
+def test_timestamps_are_read_in_their_declared_unit(spark):
+    kinds = ["timestamp-millis", "timestamp-micros", "local-timestamp-millis", "local-timestamp-micros"]
+    fields = [{"name": f"t{i}", "type": ["null", {"type": "long", "logicalType": kind}]} for i, kind in enumerate(kinds)]
+    schema = json.dumps({"type": "record", "name": "Times", "fields": fields})
+    registry = Registry({("t-value", 1): (1, schema)}, {"t-value": (1, 1, schema)})
+    moment = datetime.datetime(2026, 11, 1, 12, 30, 0, 250_000)
+    millis = int(moment.replace(tzinfo=datetime.timezone.utc).timestamp() * 1000)
+    body = b"".join(zigzag(1) + zigzag(millis * (1000 if "micros" in kind else 1)) for kind in kinds)
+    messages = spark.createDataFrame([("t", bytearray(b"\x00\x00\x00\x00\x01" + body))], "topic string, value binary")
+    row = decode(messages, registry, "t").selectExpr("unix_millis(t0) t0", "unix_millis(t1) t1", "t2", "t3").first()
+    assert tuple(row) == (millis, millis, moment, moment)

@@ -14,6 +14,7 @@ from changeflow.operators import dedup
 from changeflow.operators import decode as dec
 from changeflow.operators import transforms as tf
 from changeflow.session import work_dir
+from changeflow.sinks.table import ParquetTable
 from changeflow.spec import Pipeline
 from changeflow.streaming import drain, ingest
 
@@ -56,6 +57,32 @@ def orders_upsert_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.table_for(spark, p).read().select(*ORDER_COLUMNS, "dt")
 
 
+def partition_sizes(table: ParquetTable, moment: str, folder: str) -> DataFrame:
+    """Rows, data files and their bytes per dt as they are now, kept in ``folder`` since the table goes on changing."""
+    rows = table.read().groupBy("dt").agg(F.count("*").alias(f"rows_{moment}"))
+    files = table.data_files().groupBy(F.col("dt").alias("file_dt")).agg(
+        F.count("*").alias(f"files_{moment}"), F.sum("length").alias(f"bytes_{moment}")
+    )
+    sizes = rows.join(files, F.col("dt").eqNullSafe(F.col("file_dt"))).drop("file_dt")
+    path = os.path.join(folder, f"sizes-{moment}")
+    sizes.write.parquet(path)
+    return table.spark.read.schema(sizes.schema).parquet(path)
+
+
+def compaction_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, files and bytes of each partition of the orders table before and after the run's compaction."""
+    root = work_dir(spark, "compaction_effect")
+    p = pipeline(spark, folder, "orders", root)
+    ingest.run_stream(spark, p, topic_source(spark, folder), maintenance=False)
+    table = ingest.table_for(spark, p)
+    before = partition_sizes(table, "before", root)
+    table.compact()
+    after = partition_sizes(table, "after", root).withColumnRenamed("dt", "after_dt")
+    return before.join(after, F.col("dt").eqNullSafe(F.col("after_dt"))).select(
+        "dt", "rows_before", "rows_after", "files_before", "files_after", "bytes_before", "bytes_after"
+    )
+
+
 def orders_monthly_upsert_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The 'orders_by_month' pipeline: upsert partitioned by month of updated_at, no compaction."""
     p = run_orders(spark, folder, "orders_by_month")
@@ -92,6 +119,20 @@ def customers_append_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.table_for(spark, p).read().select("batch_id", *CUSTOMER_COLUMNS)
 
 
+def quarantine_by_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages set aside by the orders and customers pipelines, per planned batch and reason, with their sizes."""
+    found = []
+    for name in ("orders", "customers"):
+        p, root = planned_run(spark, folder, name, name)
+        ingest.run_planned(spark, p, topic_source(spark, folder), root, maintenance=False)
+        kept = spark.read.schema("reason string, raw binary, batch_id bigint").parquet(ingest.quarantine_path(p))
+        found.append(kept.withColumn("pipeline", F.lit(name)))
+    size = F.octet_length("raw").cast("bigint")
+    return found[0].unionAll(found[1]).groupBy("pipeline", "batch_id", "reason").agg(
+        F.count("*").alias("messages"), F.sum(size).alias("raw_bytes"), F.max(size).alias("max_raw_bytes")
+    )
+
+
 def replay_safe_append(spark: SparkSession, folder: str) -> DataFrame:
     """The customers append stopped between a batch's write and its commit, then restarted."""
     p, root = planned_run(spark, folder, "customers", "customers")

@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from changeflow.functions.jsontext import infer_shape
 from changeflow.jobs import common
 from changeflow.operators import dedup
 from changeflow.operators import transforms as tf
@@ -212,6 +214,27 @@ def shipments_upsert_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.table_for(spark, pipeline).read().select(*TABLE_COLUMNS)
 
 
+def leaves(column: F.Column, kind: T.DataType, path: str = "") -> Iterator[F.Column]:
+    """Per leaf field of a struct column: its path, its type and the number of rows that have a value."""
+    for field in kind.fields:
+        value, name = column[field.name], path + field.name
+        if isinstance(field.dataType, T.StructType):
+            yield from leaves(value, field.dataType, f"{name}.")
+        else:
+            yield F.struct(F.lit(name).alias("field"), F.lit(field.dataType.simpleString()).alias("type"), F.count(value).alias("filled"))
+
+
+def shipments_struct_infer(spark: SparkSession, folder: str) -> DataFrame:
+    """Frames appended with metadata as a struct of inferred shape; how often each of its fields is filled."""
+    root = work_dir(spark, "shipments_struct_infer")
+    shape = infer_shape(frames(spark, folder), "metadata")
+    pipeline = with_overrides(
+        shipments_pipeline(spark, folder, root), mode="append", primary_keys=(), json_schemas={"metadata": shape}
+    )
+    ingest.run_stream(spark, pipeline, ingest.FrameSource(common.path(folder, "shipment_changes"), common.SHIPMENT_SCHEMA))
+    table = ingest.table_for(spark, pipeline).read()
+    return table.agg(F.array(*leaves(F.col("metadata"), table.schema["metadata"].dataType)).alias("fields")).selectExpr("inline(fields)")
+
 
 # Reference SQL (DuckDB) for the shipment jobs, over the shipment_changes table.
 

@@ -30,7 +30,8 @@ import datetime as dt
 import json
 import os
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -83,6 +84,9 @@ MAX_LITERAL_ATTEMPTS = 10_000
 # Target size of a data file after compaction.
 TARGET_FILE_BYTES = 1 << 30
 
+# What a task reads of staged files when none of them is larger.
+READ_BYTES = 128 << 20
+
 
 def observed(obs: Observation) -> dict:
     """The metrics an observation collected; empty when its plan produced no rows to observe."""
@@ -286,9 +290,12 @@ class ParquetTable:
         meta: dict,
         finalize: Callable[[dict], None] | None = None,
     ) -> None:
-        """Write the merged partitions to a stage, mark it complete, then publish it."""
+        """Write the merged partitions to a stage, mark it complete, then publish it.
+
+        Compacted rows come laid out already, one task for each file.
+        """
         stage = os.path.join(self.stage_root, f"v{version}")
-        writer = self._laid_out(merged).write.mode("overwrite")
+        writer = (merged if meta["operation"] == "OPTIMIZE" else self._laid_out(merged)).write.mode("overwrite")
         if self.partition_columns:
             writer = writer.partitionBy(*self.partition_columns)
         writer.parquet(stage)
@@ -304,7 +311,32 @@ class ParquetTable:
         writer = staged.write.mode("overwrite")
         if self.partition_columns:
             writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*self.partition_columns)
-        writer.parquet(self.data_path)
+        with self._whole_files(stage):
+            writer.parquet(self.data_path)
+
+    @contextmanager
+    def _whole_files(self, folder: str) -> Iterator[None]:
+        """Let one task read each file of ``folder`` whole, so that copying them makes no more files than there are."""
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+        total, largest = files.load(folder).agg(F.sum("length"), F.max("length")).first()
+        if not total:
+            yield
+            return
+        settings = {
+            "spark.sql.files.maxPartitionBytes": max(largest, READ_BYTES),
+            "spark.sql.files.minPartitionNum": min(self.spark.sparkContext.defaultParallelism, total // largest),
+        }
+        before = {name: self.spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                self.spark.conf.set(name, str(value))
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    self.spark.conf.unset(name)
+                else:
+                    self.spark.conf.set(name, value)
 
     def _finish_stage(self, version: int) -> None:
         storage.remove_file(os.path.join(self.stage_root, f"v{version}.json"))

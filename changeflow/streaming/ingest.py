@@ -92,6 +92,9 @@ def parse_json_struct(text: F.Column, ddl: str) -> F.Column:
 # Column carrying the micro-batch id while several batches are written together.
 BATCH = "_changeflow_batch_id"
 
+# What the quarantine table keeps of a message, beside its batch.
+QUARANTINED = ["topic", "partition", "offset", "key", "timestamp", "schema_id", "reason", "raw"]
+
 
 def write_batch(
     table: ParquetTable,
@@ -125,9 +128,18 @@ def write_batch(
 
 
 def quarantine(classified: DataFrame, side_table: str, batch_tag: str) -> None:
-    """Append invalid non-tombstone messages, raw bytes included, to the quarantine table."""
-    bad = classified.filter(F.col("reason").isNotNull() & (F.col("reason") != "tombstone"))
-    bad.withColumn("batch_tag", F.lit(batch_tag)).write.mode("append").parquet(side_table)
+    """Keep a batch's invalid messages, raw bytes included, in the quarantine table."""
+    write_quarantine(classified.withColumn("batch_tag", F.lit(batch_tag)), side_table, "batch_tag")
+
+
+def write_quarantine(classified: DataFrame, side_table: str, batch: str) -> None:
+    """Write what is invalid and no tombstone; a replayed batch replaces its own rows and no others."""
+    bad = classified.filter(F.col("reason").isNotNull() & (F.col("reason") != "tombstone")).select(*QUARANTINED, batch)
+    bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(batch).parquet(side_table)
+
+
+def quarantine_path(pipeline: Pipeline) -> str:
+    return os.path.join(pipeline.target_path, "quarantine")
 
 
 def table_for(spark: SparkSession, pipeline: Pipeline, on_step: Callable[[str], None] | None = None) -> ParquetTable:
@@ -180,7 +192,7 @@ class TopicSource:
 
     @staticmethod
     def classified(decoded: DataFrame) -> DataFrame:
-        return decoded.select("topic", "partition", "offset", "key", "timestamp", "schema_id", "reason", "raw")
+        return decoded.select(*QUARANTINED)
 
 
 @dataclass(frozen=True)
@@ -233,7 +245,7 @@ def run_stream(
     pipeline.resolved_transforms()
     table = table_for(spark, pipeline, on_step)
     report = RunReport()
-    side = os.path.join(pipeline.target_path, "quarantine")
+    side = quarantine_path(pipeline)
     identity = "_kafka_offset" if isinstance(source, FrameSource) else "offset"
     part_col = "_kafka_partition" if isinstance(source, FrameSource) else "partition"
 
@@ -359,11 +371,7 @@ def land_batches(
     wanted = tp.distinct_messages(ranges.assign(messages, plan, ["batch_id"]))
     classified = dec.decode(wanted, source.registry, pipeline.topic, keep_invalid=True)
     classified.write.mode("overwrite").partitionBy("batch_id").parquet(folder)
-    landed = spark.read.parquet(folder)
-    bad = landed.filter(F.col("reason").isNotNull() & (F.col("reason") != "tombstone"))
-    bad.select("batch_id", "topic", "partition", "offset", "key", "timestamp", "schema_id", "reason", "raw").write.mode(
-        "append"
-    ).parquet(os.path.join(pipeline.target_path, "quarantine"))
+    write_quarantine(spark.read.parquet(folder), quarantine_path(pipeline), "batch_id")
 
 
 def run_planned(

@@ -195,3 +195,23 @@ def test_offset_ordered_upsert_ignores_batch_order(spark, table_root):
     classic.upsert(late, ["order_id"])
     classic.upsert(early, ["order_id"])
     assert rows(classic, "order_id", "status") == [(1, "placed")]
+
+
+def test_compaction_leaves_one_file_where_reads_and_writes_would_split(spark, table_root):
+    small = {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20000"}
+    before = {name: spark.conf.get(name) for name in small}
+    t = ParquetTable(spark, table_root, ["dt"])
+    try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
+        for start in (0, 50_000):
+            t.append(spark.range(start, start + 50_000).select(F.md5(F.col("id").cast("string")).alias("text"), F.lit(D1).alias("dt")))
+        assert t.data_files().count() > 2
+        assert t.compact()["numAddedFiles"] == 1
+        assert t.data_files().count() == 1
+        assert t.compact() == {"numRemovedFiles": 0, "numAddedFiles": 0}
+        assert {name: spark.conf.get(name) for name in small} == small
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert t.read().distinct().count() == t.read().count() == 100_000

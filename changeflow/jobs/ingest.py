@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +18,7 @@ from changeflow.operators import decode as dec
 from changeflow.operators import transforms as tf
 from changeflow.session import work_dir
 from changeflow.sinks.table import ParquetTable
+from changeflow.sources import topic as tp
 from changeflow.spec import Pipeline
 from changeflow.streaming import drain, ingest
 
@@ -83,6 +87,86 @@ def compaction_effect(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# When the orders topic's later stages begin to land.
+STAGE_STARTS = ("2026-11-11 12:00:00", "2026-11-21 12:00:00")
+
+
+def staged_orders(spark: SparkSession, folder: str, starts: Sequence[str]) -> DataFrame:
+    """The landed orders messages with their ``stage``: how many of ``starts`` had passed when they landed.
+
+    A partition's stage ends with its last offset from before the next start.
+    """
+    messages = tp.for_topic(common.topic(spark, folder), common.ORDERS_TOPIC)
+    ends = [F.max(F.when(F.col("timestamp") < F.lit(s).cast("timestamp"), F.col("offset"))) for s in starts]
+    stage = F.size(F.filter("ends", lambda end: end.isNull() | (F.col("offset") > end)))
+    return messages.join(messages.groupBy("partition").agg(F.array(*ends).alias("ends")), "partition").select(
+        *messages.columns, stage.alias("stage")
+    )
+
+
+def orders_scheduled_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Four runs over one checkpoint and table, the third without new messages: what each read and changed."""
+    root = work_dir(spark, "orders_scheduled_runs")
+    landing = os.path.join(root, "topic")
+    p = pipeline(spark, folder, "orders", root)
+    source = ingest.TopicSource(landing, common.registry(spark, folder))
+    staged = staged_orders(spark, folder, STAGE_STARTS)
+    rows, runs = 0, []
+    for run, stage in enumerate((0, 1, None, 2), 1):
+        keys = 0
+        if stage is not None:
+            new = staged.filter(F.col("stage") == stage).drop("stage")
+            new.write.mode("append").parquet(landing)
+            changes = dec.decode(new, source.registry, p.topic)
+            keys = changes.select("order_id", timefmt.format_partition(timefmt.event_time("updated_at"), "yyyy-MM-dd")).distinct().count()
+        report = ingest.run_stream(spark, p, source)
+        table = ingest.table_for(spark, p)
+        before, rows = rows, table.read().count() if table.exists() else 0
+        messages = sum(map(report.total, ("valid", *dec.REASONS)))
+        runs.append((run, messages, rows - before, keys - (rows - before), rows))
+    return spark.createDataFrame(runs, "run int, messages bigint, rows_inserted bigint, rows_updated bigint, table_rows bigint")
+
+
+def orders_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that the second of two runs inserted or changed, with the columns that differ."""
+    root = work_dir(spark, "orders_change_feed")
+    landing = os.path.join(root, "topic")
+    p = pipeline(spark, folder, "orders", root)
+    source = ingest.TopicSource(landing, common.registry(spark, folder))
+    staged = staged_orders(spark, folder, STAGE_STARTS[-1:])
+    versions = []
+    for stage in (0, 1):
+        staged.filter(F.col("stage") == stage).drop("stage").write.mode("append").parquet(landing)
+        ingest.run_stream(spark, p, source)
+        # later runs rewrite the table's files, so each version is kept as a copy
+        path = os.path.join(root, f"version-{stage}")
+        rows = ingest.table_for(spark, p).read()
+        rows.write.parquet(path)
+        versions.append(spark.read.schema(rows.schema).parquet(path))
+    return changed_rows(*versions, ["order_id", "dt"])
+
+
+def changed_rows(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``new`` that ``old`` lacks or holds with other values; nulls equal nulls."""
+    old = old.select(F.struct(*old.columns).alias("old"))
+    new = new.select(F.struct(*new.columns).alias("new"))
+    same = [F.col("old")[k].eqNullSafe(F.col("new")[k]) for k in keys]
+    names = sorted(set(new.schema["new"].dataType.names) - set(keys))
+    differing = F.array_compact(F.array(*(F.when(~F.col("old")[c].eqNullSafe(F.col("new")[c]), F.lit(c)) for c in names)))
+    is_new = F.col("old").isNull()
+    return (
+        new.join(old, reduce(and_, same), "left")
+        .select(
+            *(F.col("new")[k].alias(k) for k in keys),
+            F.when(is_new, "insert").otherwise("update").alias("change"),
+            F.when(is_new, F.array().cast("array<string>")).otherwise(differing).alias("changed"),
+            F.col("old.status").alias("status_before"),
+            F.col("new.status").alias("status_after"),
+        )
+        .filter((F.col("change") == "insert") | (F.size("changed") > 0))
+    )
+
+
 def orders_monthly_upsert_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The 'orders_by_month' pipeline: upsert partitioned by month of updated_at, no compaction."""
     p = run_orders(spark, folder, "orders_by_month")

@@ -135,6 +135,7 @@ def quarantine(classified: DataFrame, side_table: str, batch_tag: str) -> None:
 def write_quarantine(classified: DataFrame, side_table: str, batch: str) -> None:
     """Write what is invalid and no tombstone; a replayed batch replaces its own rows and no others."""
     bad = classified.filter(F.col("reason").isNotNull() & (F.col("reason") != "tombstone")).select(*QUARANTINED, batch)
+    bad = bad.dropDuplicates([*tp.IDENTITY, batch])
     bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(batch).parquet(side_table)
 
 
@@ -241,7 +242,7 @@ def run_stream(
     on_step: Callable[[str], None] | None = None,
     maintenance: bool = True,
 ) -> RunReport:
-    """Drain what the source holds through the pipeline, then maintain the table."""
+    """Drain what the source holds through the pipeline, then maintain the table; without new input it stays as it is."""
     pipeline.resolved_transforms()
     table = table_for(spark, pipeline, on_step)
     report = RunReport()
@@ -278,7 +279,8 @@ def run_stream(
                 if isinstance(source, TopicSource):
                     decoded = source.decoded(part, pipeline.topic).persist()
                     classified = source.classified(decoded)
-                    counts = classified.groupBy("reason").count().collect()
+                    # a message may have landed more than once
+                    counts = classified.select("reason", *tp.IDENTITY).distinct().groupBy("reason").count().collect()
                     info.update({(r.reason or "valid"): r["count"] for r in counts})
                     if any(r.reason not in (None, "tombstone") for r in counts):
                         quarantine(classified, side, sub_tag)
@@ -291,7 +293,7 @@ def run_stream(
             batch.unpersist()
 
     drain.run_available_now(source.stream(spark, pipeline.topic), handle, pipeline.checkpoint_path)
-    if maintenance:
+    if maintenance and report.batches:
         report.maintenance = maintain(table, pipeline)
     return report
 

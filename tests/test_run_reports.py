@@ -1,7 +1,9 @@
 """What a run leaves behind, against plain-Python versions: file sizes, set-aside messages, inferred shapes."""
 
 import collections
+import datetime as dt
 import json
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -86,3 +88,49 @@ def test_inferred_shape_keeps_names_and_mixed_values(spark):
     kinds = dict(spark.range(0).select(F.from_json(F.lit("{}"), shape).alias("v")).select("v.*").dtypes)
     assert kinds.pop("a b").startswith("decimal")
     assert kinds == {"VOID": "string", "mixed": "string", "in": "struct<ok:boolean>"}
+
+
+def upserted(folder, starts):
+    """Per stage: distinct messages, its keys, and the table's winners after it."""
+    messages = [r for r in brute.topic_rows(folder) if r["topic"] == common.ORDERS_TOPIC]
+    starts = [dt.datetime.fromisoformat(s) for s in starts]
+    last = {}
+    for r in messages:
+        for number, start in enumerate(starts):
+            if r["timestamp"].replace(tzinfo=None) < start:
+                last[r["partition"], number] = max(last.get((r["partition"], number), -1), r["offset"])
+    stage = lambda r: sum(r["offset"] > last.get((r["partition"], number), -1) for number in range(len(starts)))
+    table, out = {}, []
+    valid = brute.valid(folder, common.ORDERS_TOPIC)
+    for number in range(len(starts) + 1):
+        keys = set()
+        for r in valid:
+            if stage(r) == number:
+                whole = re.fullmatch(r"(\d{4}-\d\d-\d\d) \d\d:\d\d:\d\d(\.\d{1,9})?", r["updated_at"] or "")
+                key = r["order_id"], whole and whole[1]
+                keys.add(key)
+                if key not in table or brute.winner_key(r) > brute.winner_key(table[key]):
+                    table[key] = r
+        out.append((sum(stage(r) == number for r in messages), keys, dict(table)))
+    return out
+
+
+def test_orders_scheduled_runs(spark, folder):
+    want, before = [], {}
+    stages = upserted(folder, ingest.STAGE_STARTS)
+    for run, (messages, keys, table) in zip((1, 2, 4), stages):
+        want.append((run, messages, len(keys - set(before)), len(keys & set(before)), len(table)))
+        before = table
+    want.insert(2, (3, 0, 0, 0, want[1][-1]))
+    assert sorted(map(tuple, ingest.orders_scheduled_runs(spark, folder).collect())) == want
+
+
+def test_orders_change_feed(spark, folder):
+    (_, _, old), (_, _, new) = upserted(folder, ingest.STAGE_STARTS[-1:])
+    want = {}
+    for key, r in new.items():
+        was = old.get(key)
+        changed = sorted(c for c in ingest.ORDER_COLUMNS if was and was[c] != r[c])
+        if not was or changed:
+            want[key] = ("update" if was else "insert", changed, was and was["status"], r["status"])
+    assert {tuple(r[:2]): tuple(r[2:]) for r in ingest.orders_change_feed(spark, folder).collect()} == want

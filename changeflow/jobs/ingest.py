@@ -316,6 +316,30 @@ def grouped_small_topics_ingest(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def ingest_all_declared(spark: SparkSession, folder: str) -> DataFrame:
+    """Run every valid declaration whose topic has landed, each into its own table; what the tables then hold."""
+    root = work_dir(spark, "ingest_all_declared")
+    configs = common.pipeline_configs(spark, folder)
+    valid = spec.validate_declarations(configs).filter("valid")
+    landed = common.topic(spark, folder).select("topic").distinct()
+    declarations = configs.join(valid, "name", "left_semi").join(landed, "topic", "left_semi").orderBy("name").collect()
+    pipelines = []
+    for number, declaration in enumerate(declarations):
+        own = os.path.join(root, str(number))
+        places = {"target_path": os.path.join(own, "table"), "checkpoint_path": os.path.join(own, "checkpoint")}
+        pipelines.append(spec.with_overrides(spec.from_row(declaration), **places))
+    for p in pipelines:
+        p.resolved_transforms()
+    source = topic_source(spark, folder)
+    out = []
+    for p in pipelines:
+        report = ingest.run_stream(spark, p, source)
+        table = ingest.table_for(spark, p).read()
+        keys = table.select(*p.primary_keys).distinct().count() if p.primary_keys else None
+        out.append((p.name, p.topic, p.mode, report.total("valid"), keys, table.count()))
+    return spark.createDataFrame(out, "name string, topic string, mode string, messages bigint, distinct_keys bigint, table_rows bigint")
+
+
 def ingest_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """The upserted orders table against the topic, per dt: keys expected, present, missing, extra."""
     table = ingest.table_for(spark, run_orders(spark, folder, "orders")).read().select("order_id", "dt")

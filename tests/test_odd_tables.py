@@ -24,7 +24,8 @@ JOBS = [
     ingest.orders_upsert_ingest, ingest.orders_monthly_upsert_ingest,
     ingest.orders_append_raw_ingest, ingest.ingest_config_validate,
     ingest.custom_transform, ingest.ingest_reconcile, ingest.customers_append_ingest, ingest.replay_safe_append,
-    ingest.grouped_small_topics_ingest,
+    ingest.grouped_small_topics_ingest, ingest.compaction_effect, ingest.quarantine_by_batch,
+    ingest.orders_scheduled_runs, ingest.orders_change_feed, ingest.ingest_all_declared, shipments.shipments_struct_infer,
 ]
 
 

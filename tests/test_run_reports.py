@@ -134,3 +134,17 @@ def test_orders_change_feed(spark, folder):
         if not was or changed:
             want[key] = ("update" if was else "insert", changed, was and was["status"], r["status"])
     assert {tuple(r[:2]): tuple(r[2:]) for r in ingest.orders_change_feed(spark, folder).collect()} == want
+
+
+def test_ingest_all_declared(spark, folder):
+    rows = {r.name: r for r in ingest.ingest_all_declared(spark, folder).collect()}
+    valid = {r.name for r in ingest.ingest_config_validate(spark, folder).filter("valid").collect()}
+    configs = {c["name"]: c for c in pq.read_table(f"{folder}/pipeline_configs.parquet").to_pylist()}
+    landed = {r["topic"] for r in brute.topic_rows(folder)}
+    assert set(rows) == {name for name in valid if configs[name]["topic"] in landed}
+    for name, r in rows.items():
+        messages = brute.valid(folder, r.topic)
+        keys = configs[name]["primary_keys"]
+        assert (r.mode, r.messages) == (configs[name]["mode"] or "append", len(messages))
+        assert r.distinct_keys == (len({tuple(m[k] for k in keys) for m in messages}) if keys else None)
+        assert (r.distinct_keys or r.messages) <= r.table_rows <= r.messages

@@ -1,17 +1,15 @@
-"""Near-duplicate embeddings by product quantisation, with exact cosines.
+"""Near-duplicate embeddings by product quantisation, with exact results.
 
 Vectors are scaled to length one. A coarse codebook deals them into inverted
-lists; the residual to the list's centre is coded in subspaces. A search
-probes every list whose border with the vector's own list is near. A neighbour
-at the least cosine lies a known distance away, but only the part of it towards
-the border counts, which for a neighbour in any direction is that distance over the
-root of the dimensions; lists within ``DEVIATIONS`` times that are probed. A pair is
-found if either vector probes the other's list, and counts for both. In
+lists; the residual to the list's centre is coded in subspaces. Neighbours in
+two lists stand on either side of the lists' border, so one of them is no farther from it
+than half the distance that the least cosine allows. A search probes every list whose border with
+the vector's own list is that near. A pair is found if either vector probes the other's
+list, and counts for both. In
 a list, distances to the coded vectors are sums of table look-ups; a vector
 passes if that distance, less its own coding error, is within reach. The cosine
-of those that pass is then computed in double precision, so no pair below the
-least cosine is linked. Vectors of up to four dimensions lose no pair; in longer ones
-the probes find over 99 % of the pairs at the least cosine, and nearer pairs more surely.
+of those that pass is then computed in double precision. Both tests only rule out
+what cannot be linked, so no link is lost.
 
 Codebooks are fitted on a bounded sample (``SAMPLE`` vectors); every vector is
 indexed. Equal vectors are one entry with a count. Null, empty and zero vectors, and
@@ -39,7 +37,7 @@ LIST = 1000
 MOST_LISTS = 1024
 SUBSPACES = 8
 CODES = 64
-DEVIATIONS = 2.0
+BLOCK = 100_000
 _SLACK = 1e-5
 
 
@@ -84,9 +82,9 @@ def distance(least: float) -> float:
     return math.sqrt(max(0.0, 2 - 2 * least))
 
 
-def margin(least: float, dimensions: int) -> float:
-    """How near a list's border must be for the list to be probed."""
-    return distance(least) * min(1.0, DEVIATIONS / math.sqrt(dimensions))
+def margin(least: float) -> float:
+    """How near a list's border must be for the list to be probed: the nearer one of any two neighbours is."""
+    return distance(least) / 2
 
 
 def visits(x: np.ndarray, book: Codebook, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -114,16 +112,19 @@ def linked(x: np.ndarray, home: np.ndarray, centre: np.ndarray, codes: list[np.n
     rest = np.array_split(x - centre, len(codes), axis=1)
     coded = [nearest(part[own], code) for part, code in zip(rest, codes)]
     error = np.sqrt(sum(((part[own] - code[c]) ** 2).sum(1) for part, code, c in zip(rest, codes, coded)))
-    limit = ((reach + error + _SLACK) ** 2).astype(np.float32)
-    step = max(1, 2_000_000 // len(own))
+    limit = ((reach + error + _SLACK) ** 2).astype(np.float32)[:, None]
+    step = max(1, BLOCK // len(own))
     for start in range(0, len(x), step):
-        total = np.zeros((min(step, len(x) - start), len(own)), np.float32)
+        total = np.zeros((len(own), min(step, len(x) - start)), np.float32)
+        summand = np.empty_like(total)
         for part, code, c in zip(rest, codes, coded):
-            total += np.take(squares(part[start : start + step], code).astype(np.float32), c, axis=1)
-        near = total <= limit
-        rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
-        a, b = np.nonzero((x[start + rows] @ x[own[columns]].T >= least) & near[np.ix_(rows, columns)])
-        a, b = start + rows[a], own[columns[b]]
+            total += np.take(squares(code, part[start : start + step]).astype(np.float32), c, axis=0, out=summand, mode="clip")
+        b, a = np.divmod(np.flatnonzero(total <= limit), total.shape[1])
+        if len(a) * 8 < total.size:
+            near = np.einsum("ij,ij->i", x[start + a], x[own[b]]) >= least
+        else:
+            near = (x[own] @ x[start : start + step].T)[b, a] >= least
+        a, b = start + a[near], own[b[near]]
         yield a[a != b], b[a != b]
 
 
@@ -141,7 +142,7 @@ def _search(entries: DataFrame, least: float) -> DataFrame:
             for start in range(0, batch.num_rows, 2048):
                 rows = batch.slice(start, 2048)
                 x = unit(rows.column("embedding"))
-                row, there, home = visits(x, shared.value, margin(least, x.shape[1]))
+                row, there, home = visits(x, shared.value, margin(least))
                 for part in np.array_split(np.arange(len(row)), 1 + len(row) // 8192):
                     taken = rows.take(pa.array(row[part]))
                     yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(there[part]), pa.array(home[part])], [*rows.schema.names, "list", "home"])
@@ -151,7 +152,7 @@ def _search(entries: DataFrame, least: float) -> DataFrame:
         x, here = unit(rows.column("embedding").combine_chunks()), rows.column("list")[0].as_py()
         n, label, home = np.zeros(len(ids), np.int64), np.arange(len(ids)), np.asarray(rows.column("home"))
         lists, place = np.unique(home, return_inverse=True)
-        mutual = np.stack([probes(x, here, there, shared.value, margin(least, x.shape[1])) for there in lists], axis=1)
+        mutual = np.stack([probes(x, here, there, shared.value, margin(least)) for there in lists], axis=1)
         for a, b in linked(x, home == here, shared.value.centres[here], shared.value.codes, least):
             n += np.bincount(a, copies[b], len(ids)).astype(np.int64)
             # The pair is found once more in a's own list if b probes that; else it counts for b here.

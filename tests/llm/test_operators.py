@@ -147,6 +147,18 @@ def test_probes_find_the_pairs_at_the_least_cosine(spark, monkeypatch):
     assert (linked == linked[:, :1]).all() and linked.mean() >= 0.99
 
 
+def test_vectors_of_few_directions_lose_no_pair_between_lists(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "LIST", 40)
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(1600, 6)) @ rng.normal(size=(6, 64)) + rng.normal(size=(1600, 64)) * 0.05
+    got = by_id(embeddings.near_duplicates(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")), "vec_id")
+    u = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = u @ u.T >= 0.9
+    np.fill_diagonal(near, False)
+    assert [got[i].n_links for i in range(len(x))] == near.sum(1).tolist()
+    assert [got[i].component_id for i in range(len(x))] == components(len(x), zip(*np.nonzero(near)))
+
+
 def test_grades_follow_the_ratings(spark):
     rng = np.random.default_rng(3)
     marks = {0: "awful", 1: "!!", 2: ""}

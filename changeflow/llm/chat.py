@@ -1,7 +1,7 @@
 """Chat records of different layouts as one training text with a loss mask.
 
-A record is JSON text. Its schema fingerprint is a hash of its nested field paths,
-values and types left out. ``LAYOUTS`` maps fingerprints to declarations of how the
+A record is JSON text or a struct. Its schema fingerprint is a hash of its nested field paths,
+values and types left out; texts are cut from JSON before it is taken, so their length does not matter. ``LAYOUTS`` maps fingerprints to declarations of how the
 layout's fields become turns of a role and a text. A record of an unknown layout, and
 one that is not JSON, has null turns.
 
@@ -17,11 +17,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 OPEN, SHUT, CLOSE = "<turn ", ">", "</turn>"
 _ESCAPES = (("\\", "\\b"), ("<", "\\l"), (">", "\\g"))
 _TURNS = "array<struct<role:string,text:string>>"
 
+# The inside of a valid JSON string. Nothing in it is tried twice, so long texts need no stack.
+_INSIDE = r'[^"\\\x00-\x1F]*+(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1F]*+)*+'
+_STRING = rf'"(?:({_INSIDE})"(?=\s*+:)|{_INSIDE}")'
+_REPEATED = r"(\{[^{}]*+\})(?:\s*+,\s*+\1)++"
+_ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
 _ROLES = {"human": "user", "gpt": "assistant"}
 
 
@@ -62,16 +69,30 @@ LAYOUTS = (
 
 
 def field_paths(record: Column) -> Column:
-    """The record's nested field names in order, without types."""
-    return F.regexp_replace(F.schema_of_variant(F.try_parse_json(record)), r": (?!OBJECT<|ARRAY<)[A-Z]+(\([0-9,]+\))?", "")
+    """The nested field names of a JSON record in order, without types."""
+    names = F.regexp_replace(F.regexp_replace(record, _STRING, '"$1"'), _REPEATED, "$1")
+    return F.regexp_replace(F.schema_of_variant(F.try_parse_json(names)), r": (?!OBJECT<|ARRAY<)[A-Z]+(\([0-9,]+\))?", "")
+
+
+def type_paths(kind: DataType) -> str:
+    """The nested field names of a type, as ``field_paths`` gives them; empty for a plain value."""
+    if isinstance(kind, ArrayType):
+        return f"ARRAY<{type_paths(kind.elementType)}>"
+    if isinstance(kind, StructType):
+        fields = ((field.name, type_paths(field.dataType)) for field in sorted(kind, key=lambda field: field.name))
+        return f"OBJECT<{', '.join(f'{name}: {inner}' if inner else name for name, inner in fields)}>"
+    return ""
 
 
-def canonical_turns(record: Column) -> Column:
-    """The turns of a JSON record, by the layout that its fingerprint selects."""
-    fingerprint = F.sha2(field_paths(record), 256)
+def canonical_turns(record: Column, kind: DataType) -> Column:
+    """The turns of a record of type ``kind``, by the layout that its fingerprint selects."""
+    nested = isinstance(kind, StructType)
+    fingerprint = F.sha2(F.lit(type_paths(kind)) if nested else field_paths(record), 256)
     turns = F.lit(None).cast(_TURNS)
     for paths, schema, mapping in LAYOUTS:
-        mapped = mapping(F.from_json(record, schema)).cast(_TURNS)
+        if nested and paths != type_paths(kind):
+            continue
+        mapped = mapping(record if nested else F.from_json(record, schema, _ANY_LENGTH)).cast(_TURNS)
         turns = F.when(fingerprint == F.sha2(F.lit(paths), 256), mapped).otherwise(turns)
     return turns
 
@@ -120,17 +141,18 @@ def read_turns(formatted: Column, mask: Column) -> Column:
 
 
 def records(rows: DataFrame) -> DataFrame:
-    """Conversations given by turn as one JSON record each."""
+    """Conversations given by turn as one record each."""
     empty = lambda name: F.coalesce(name, F.lit(""))
     messages = F.array_sort(F.collect_list(F.struct("turn", empty("role").alias("role"), empty("text").alias("content"))))
     return rows.groupBy("conv_id").agg(
-        F.to_json(F.struct(F.transform(messages, lambda m: F.struct(m["role"].alias("role"), m["content"].alias("content"))).alias("messages"))).alias("record")
+        F.struct(F.transform(messages, lambda m: F.struct(m["role"].alias("role"), m["content"].alias("content"))).alias("messages")).alias("record")
     )
 
 
 def format_records(rows: DataFrame) -> DataFrame:
-    """``conv_id``, ``formatted`` and ``mask`` of rows with a ``conv_id`` and a JSON ``record``."""
-    return rows.select("conv_id", training_text(canonical_turns(F.col("record"))).alias("out")).select("conv_id", "out.*")
+    """``conv_id``, ``formatted`` and ``mask`` of rows with a ``conv_id`` and a ``record``."""
+    turns = canonical_turns(F.col("record"), rows.schema["record"].dataType)
+    return rows.select("conv_id", training_text(turns).alias("out")).select("conv_id", "out.*")
 
 
 def conversation_digests(rows: DataFrame) -> DataFrame:

@@ -186,6 +186,15 @@ def test_layouts_become_the_same_turns(spark, record):
     assert not got[2].turns and not got[3].turns
 
 
+def test_texts_of_any_length_keep_their_turns(spark):
+    # Made up: a text longer than JSON parsers take by default.
+    rows = spark.range(1).select(F.lit(1).alias("conv_id"), F.lit(0).alias("turn"), F.lit("assistant").alias("role"), F.expr("repeat(if(id = 0, 'ab\"c', ''), 5100000)").alias("text"))
+    got = chat.conversation_digests(rows).first()
+    assert (got.n_turns, got.loss_chars) == (1, 20_400_000)
+    record = rows.select("conv_id", F.to_json(F.struct(F.lit("hi").alias("prompt"), F.col("text").alias("response"))).alias("record"))
+    assert chat.format_records(record).select(F.char_length("formatted")).first()[0] > 20_400_000
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     items = spark.createDataFrame([], "item_id long, text string")

@@ -3,7 +3,7 @@
 A rule is a regular expression over a text's words that must match from a keyword on. The keyword
 is the expression's first word, so rules are only tried where their keyword stands. Rules
 are ordered: an identifier tag goes before a grant ("licensed under ..."), that before
-"under ...", and that before a bare name. A detection that lies within another is
+"under ...", and that before a bare name. The last rules know sentences of the licenses' own texts. A detection that lies within another is
 suppressed; of two with the same extent the one whose rule comes first stays.
 
 Some phrases are certain: they are counted wherever they stand and their labels always
@@ -27,11 +27,21 @@ CERTAIN = {
     "cc by nc": "cc-by-nc",
 }
 
+_GPL = "(?:gnu general public licen[sc]e|gnu gpl|gpl)"
+_LGPL = "(?:gnu lesser general public licen[sc]e|gnu lgpl|lgpl)"
+_LATER = "( only| or later)?"
+
+
+def _version(number: str) -> str:
+    """A version after a name: "version 3", "v3", "3", or as the GNU notices give it."""
+    return f"(?:( version| v)? v?{number}| as published by the free software foundation( either)? version {number})"
+
+
 # Labels, and the words by which a license is named; the first word of each is its keyword.
 NAMES = {
     "mit": "mit( x11| expat)? licen[sc]e",
     "mit-0": "mit( no attribution| 0 license)",
-    "apache-1.1": "apache( software)? license( version)? 1 1",
+    "apache-1.1": "apache( software)? license( version| v)? v?1 1",
     "apache-2": "apache( software)?( license)?( version| v)? ?2( 0)?( license)?",
     "bsd-2-clause": "(?:bsd 2 clause|bsd two clause|simplified bsd|freebsd)( license)?",
     "bsd-3-clause": "(?:bsd 3 clause|bsd three clause|new bsd|revised bsd|modified bsd)( license)?",
@@ -39,45 +49,47 @@ NAMES = {
     "bsd": "bsd( style)? license",
     "0bsd": "(?:0bsd|zero clause bsd)( license)?",
     "isc": "isc license",
-    "gpl-1": "(?:gnu general public license|gnu gpl|gpl)( version| v)? ?v?1( 0)?( only| or later)?",
-    "gpl-2": "(?:gnu general public license|gnu gpl|gpl|gplv2)(( version| v)? ?v?2( 0)?)?( only| or later)?",
-    "gpl-3": "(?:gnu general public license( version| v)? 3|gnu gpl( version| v)? ?v?3|gpl( version| v)? ?v?3|gplv3)( 0)?( only| or later)?",
-    "lgpl-2": "(?:gnu library general public license|lgpl 2|lgplv2)( version)?( 2)?( 0)?( only| or later)?",
-    "lgpl-2.1": "(?:gnu lesser general public license( version)? 2 1|lgpl( version| v)? 2 1)( only| or later)?",
-    "lgpl-3": "(?:gnu lesser general public license( version)? 3|lgpl( version| v)? 3|lgplv3)( 0)?( only| or later)?",
-    "agpl-3": "(?:gnu affero general public license|affero general public license|agpl|agplv3)( version| v)?( 3)?( 0)?( only| or later)?",
+    "gpl": f"{_GPL}{_LATER}",
+    "gpl-1": f"(?:{_GPL}{_version('1( 0)?')}|gplv1){_LATER}",
+    "gpl-2": f"(?:{_GPL}{_version('2( 0)?')}|gplv2( 0)?){_LATER}",
+    "gpl-3": f"(?:{_GPL}{_version('3( 0)?')}|gplv3( 0)?){_LATER}",
+    "lgpl": f"{_LGPL}{_LATER}",
+    "lgpl-2": f"(?:gnu library general public licen[sc]e({_version('2( 0)?')})?|{_LGPL}{_version('2( 0)?')}|lgplv2( 0)?){_LATER}",
+    "lgpl-2.1": f"(?:{_LGPL}{_version('2 1')}|lgplv2 1){_LATER}",
+    "lgpl-3": f"(?:{_LGPL}{_version('3( 0)?')}|lgplv3( 0)?){_LATER}",
+    "agpl-3": f"(?:(?:gnu affero general public licen[sc]e|affero general public licen[sc]e|gnu agpl|agpl)({_version('3( 0)?')})?|agplv3( 0)?){_LATER}",
     "gfdl": "(?:gnu free documentation license|gfdl)( version)?( 1 [123])?",
-    "mpl-1.1": "(?:mozilla public license|mpl)( version| v)? 1 1",
-    "mpl-2": "(?:mozilla public license|mpl)( version| v)? 2( 0)?",
-    "epl-1": "(?:eclipse public license|epl)( version| v)? 1( 0)?",
-    "epl-2": "(?:eclipse public license|epl)( version| v)? 2( 0)?",
-    "edl-1": "eclipse distribution license( version| v)? 1( 0)?",
-    "cddl-1": "(?:common development and distribution license|cddl)( version| v)?( 1)?( [01])?",
-    "cpl-1": "common public license( version| v)?( 1 0)?",
-    "eupl-1.2": "(?:european union public licen[cs]e|eupl)( version| v)?( 1 [12])?",
-    "osl-3": "(?:open software license|osl)( version| v)? 3( 0)?",
-    "afl-3": "(?:academic free license|afl)( version| v)? 3( 0)?",
-    "artistic-2": "artistic license( version| v)?( 2)?( 0)?",
-    "boost-1": "(?:boost software license|bsl 1)( version| v)?( 1)?( 0)?",
-    "busl-1.1": "(?:business source license|busl)( version| v)?( 1 1)?",
-    "sspl-1": "(?:server side public license|sspl)( version| v)?( 1)?",
-    "elastic-2": "elastic license( version| v)?( 2)?( 0)?",
+    "mpl-1.1": "(?:mozilla public license|mpl)( version| v)? v?1 1",
+    "mpl-2": "(?:mozilla public license|mpl)( version| v)? v?2( 0)?",
+    "epl-1": "(?:eclipse public license|epl)( version| v)? v?1( 0)?",
+    "epl-2": "(?:eclipse public license|epl)( version| v)? v?2( 0)?",
+    "edl-1": "eclipse distribution license( version| v)? v?1( 0)?",
+    "cddl-1": "(?:common development and distribution license|cddl)( version| v)?( v?1)?( [01])?",
+    "cpl-1": "common public license( version| v)?( v?1 0)?",
+    "eupl-1.2": "(?:european union public licen[cs]e|eupl)( version| v)?( v?1 [12])?",
+    "osl-3": "(?:open software license|osl)( version| v)? v?3( 0)?",
+    "afl-3": "(?:academic free license|afl)( version| v)? v?3( 0)?",
+    "artistic-2": "artistic license( version| v)?( v?2)?( 0)?",
+    "boost-1": "(?:boost software license|bsl 1)( version| v)?( v?1)?( 0)?",
+    "busl-1.1": "(?:business source license|busl)( version| v)?( v?1 1)?",
+    "sspl-1": "(?:server side public license|sspl)( version| v)?( v?1)?",
+    "elastic-2": "elastic license( version| v)?( v?2)?( 0)?",
     "unlicense": "(?:unlicense|the unlicense)",
     "wtfpl": "(?:wtfpl|do what the fuck you want to public license)",
     "zlib": "zlib( libpng)? license",
     "libpng": "libpng license",
     "openssl": "openssl license",
-    "php-3": "php license( version| v)?( 3)?( 01?)?",
-    "python-2": "(?:python software foundation license|psf license|python license)( version| v)?( 2)?",
+    "php-3": "php license( version| v)?( v?3)?( 01?)?",
+    "python-2": "(?:python software foundation license|psf license|python license)( version| v)?( v?2)?",
     "postgresql": "postgresql license",
     "ruby": "ruby license",
     "ncsa": "(?:ncsa open source license|university of illinois ncsa)",
     "ms-pl": "(?:microsoft public license|ms pl)",
     "ms-rl": "(?:microsoft reciprocal license|ms rl)",
-    "ofl-1.1": "(?:sil open font license|open font license|ofl)( version| v)?( 1 1)?",
-    "odbl-1": "(?:open database license|open data commons open database license|odbl)( version| v)?( 1 0)?",
-    "odc-by-1": "(?:open data commons attribution license|odc by)( version| v)?( 1 0)?",
-    "pddl-1": "(?:public domain dedication and license|pddl)( version| v)?( 1 0)?",
+    "ofl-1.1": "(?:sil open font license|open font license|ofl)( version| v)?( v?1 1)?",
+    "odbl-1": "(?:open database license|open data commons open database license|odbl)( version| v)?( v?1 0)?",
+    "odc-by-1": "(?:open data commons attribution license|odc by)( version| v)?( v?1 0)?",
+    "pddl-1": "(?:public domain dedication and license|pddl)( version| v)?( v?1 0)?",
     "cc0": "(?:cc0|creative commons zero|cc zero)( 1 0)?( universal)?",
     "cc-by": "(?:cc by|creative commons attribution)( \\d( \\d)?)?( international| unported)?( license)?",
     "cc-by-sa": "(?:cc by sa|creative commons attribution share ?alike)( \\d( \\d)?)?( international| unported)?( license)?",
@@ -89,6 +101,39 @@ NAMES = {
     "all-rights-reserved": "all rights reserved",
 }
 
+# Words of identifiers that do not name a license outside an identifier tag.
+IDENTIFIERS = {
+    "mit": "mit",
+    "mit-0": "mit 0",
+    "apache-1.1": "apache 1 1",
+    "isc": "isc",
+    "zlib": "zlib( acknowledgement)?",
+    "libpng": "libpng( 2 0)?",
+    "openssl": "openssl",
+    "php-3": "php 3 01?",
+    "python-2": "(?:psf|python) 2 0( 1)?",
+    "postgresql": "postgresql",
+    "ruby": "ruby",
+    "ncsa": "ncsa",
+    "artistic-2": "artistic 2 0",
+    "elastic-2": "elastic 2 0",
+    "cpl-1": "cpl 1 0",
+}
+
+# Sentences of the licenses' own texts, as far as they tell the license.
+TEXTS = {
+    "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software",
+    "boost-1": "permission is hereby granted free of charge to any person or organization obtaining a copy of the software",
+    "ofl-1.1": "permission is hereby granted free of charge to any person obtaining a copy of the font software",
+    "isc": "permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted provided that",
+    "0bsd": "permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted",
+    "postgresql": "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement",
+    "zlib": "permission is granted to anyone to use this software for any purpose including commercial applications",
+    "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
+    "bsd-3-clause": "neither the names? of( [^ ]+){1,12} nor the names of( its| the)? contributors may be used",
+    "unlicense": "unencumbered software released into the public domain",
+}
+
 # What may stand before a name, from the surest to the least, with its strength.
 FORMS = (
     ("spdx license identifier ", 1.0),
@@ -117,7 +162,8 @@ def _keywords(pattern: str) -> set[str]:
             else:
                 head += mark
         heads.append(head)
-    return {head.replace("(", " ").split()[0] for head in heads or [pattern]}
+    words = [_keywords(head) if head.startswith("(?:") else {head.replace("(", " ").split()[0]} for head in heads or [pattern]]
+    return set().union(*words)
 
 
 def rules() -> list[tuple[str, int, str, str, float]]:
@@ -129,6 +175,10 @@ def rules() -> list[tuple[str, int, str, str, float]]:
             pattern = f"{before}{name}"
             for keyword in sorted(_keywords(pattern)):
                 listed.append((keyword, order, f"^(?:{pattern})(?= |$)", label, strength))
+    for before, strength, names in ((FORMS[0][0], FORMS[0][1], IDENTIFIERS), ("", 0.9, TEXTS)):
+        for label, name in names.items():
+            order += 1
+            listed.append((f"{before}{name}".split()[0], order, f"^(?:{before}{name})(?= |$)", label, strength))
     for phrase, label in CERTAIN.items():
         listed.append((phrase.split()[0], 0, f"^{phrase}(?= |$)", label, 0.9))
     return listed

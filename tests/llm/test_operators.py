@@ -69,6 +69,29 @@ def test_license_phrases_labels_and_suppression(spark):
     assert len(licenses.rules()) > 300
 
 
+@pytest.mark.parametrize(
+    "labels, texts",
+    [
+        ("mit", ["SPDX-License-Identifier: MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and"]),
+        ("isc", ["SPDX-License-Identifier: ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the"]),
+        ("zlib", ["SPDX-License-Identifier: Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and"]),
+        ("postgresql", ["SPDX-License-Identifier: PostgreSQL"]),
+        ("gpl", ["under the GNU General Public License.", "GPL"]),
+        ("gpl-2", ["GPLv2", "GNU GPL v2 or later", "the GNU General Public License as published by the Free Software Foundation; either version 2 of the License"]),
+        ("gpl-3", ["GNU General Public License v3.0", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of"]),
+        ("lgpl-2.1", ["SPDX-License-Identifier: LGPL-2.1-or-later", "LGPL v2.1"]),
+        ("lgpl-3", ["LGPL v3", "GNU Lesser General Public License, version 3"]),
+        ("mpl-2", ["Mozilla Public License v2.0", "Mozilla Public License, v. 2.0"]),
+        ("bsd", ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"]),
+        ("bsd-3-clause", ["Neither the name of the copyright holder nor the names of its contributors may be used to endorse"]),
+        ("unlicense", ["This is free and unencumbered software released into the public domain."]),
+    ],
+)
+def test_license_statements_as_commonly_written(spark, labels, texts):
+    got = by_id(licenses.scan(documents(spark, texts)))
+    assert [got[i].labels for i in range(len(texts))] == [labels] * len(texts)
+
+
 def test_languages_are_told_apart(spark):
     pools = {"en": ["the", "house", "with", "thing"], "de": ["der", "und", "nicht", "schön"]}
     rng = np.random.default_rng(0)

@@ -8,6 +8,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from changeflow.llm import archives, bpe, chat, contamination, embeddings, language, licenses, quality, simhash, substrings
 from tests.llm.brute import components, repeated_words, words_of
 
@@ -218,6 +219,14 @@ def test_texts_of_any_length_keep_their_turns(spark):
     assert chat.format_records(record).select(F.char_length("formatted")).first()[0] > 20_400_000
 
 
+def test_repeated_rows_are_one_document_of_the_corpus(spark, tmp_path):
+    texts = [numbered(f"w{i}x", 60) for i in range(12)]
+    documents(spark, [*texts]).unionAll(documents(spark, texts[:1])).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, numbered("q", 14))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    got = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sorted((r.doc_id, r.text_sha256) for r in got) == [(i, hashlib.sha256(t.encode()).hexdigest()) for i, t in enumerate(texts)]
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     items = spark.createDataFrame([], "item_id long, text string")

@@ -5,11 +5,13 @@ lies. A longer one is cut into chunks that overlap, and the chunks are
 pre-tokenised in parallel. Two neighbours are stitched at the first place in
 their overlap where both have a pre-token boundary: from there on the split
 pattern, which never looks back, gives both the same pre-tokens. Each chunk then
-encodes the text between its two stitches (with one more character in view, as
-the pattern looks that far ahead), and the pieces' ids are joined in
-order. A document with an overlap that has no common boundary is encoded whole.
+encodes the text between its two stitches, and the pieces' ids are joined in
+order. Two more characters stay in view there: white space before a word is cut
+one character early, so how a run of it ends shows only behind its last
+character. A document with an overlap that has no common boundary is encoded whole.
 
-Nulls and empty texts have no tokens. Columns beside id and text are not read.
+Nulls and empty texts have no tokens. Rows that repeat a document are encoded
+each, with equal results. Columns beside id and text are not read.
 """
 
 from __future__ import annotations
@@ -31,7 +33,9 @@ from changeflow.llm.tables import read
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 512
+LOOK_AHEAD = 2
 CACHED_PIECES = 200_000
+LONG_KEY = "struct<doc_id: long, text_sha256: string, copies: long>"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -85,9 +89,9 @@ def _encoder(vocabulary: tuple[tuple[bytes, int], ...]) -> Encoder:
 def _chunks(long: DataFrame) -> DataFrame:
     """One row per chunk: the chunk's number, where it begins, and its text with the overlap."""
     last = F.floor((F.char_length("text") - 1) / CHUNK_CHARS)
-    numbered = long.select("doc_id", "text", F.explode(F.sequence(F.lit(0), last.cast("int"))).alias("chunk"))
+    numbered = long.select("doc_id", "copies", "text", F.explode(F.sequence(F.lit(0), last.cast("int"))).alias("chunk"))
     return numbered.select(
-        "doc_id",
+        F.struct("doc_id", F.sha2("text", 256).alias("text_sha256"), "copies").alias("doc_id"),
         "chunk",
         F.substring("text", F.col("chunk") * CHUNK_CHARS + 1, F.lit(CHUNK_CHARS + OVERLAP_CHARS)).alias("text"),
     )
@@ -122,10 +126,12 @@ def encode_documents(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     is_long = F.char_length("text") > CHUNK_CHARS
+    # equal rows of a long text are encoded once; texts that share an id are kept apart by their digest
+    long = texts.filter(is_long).groupBy("doc_id", "text").agg(F.count("*").alias("copies"))
     chunked = (
-        _chunks(texts.filter(is_long))
+        _chunks(long)
         .repartition("doc_id", "chunk")
-        .mapInArrow(boundaries, "doc_id long, chunk int, text string, head array<int>, tail array<int>")
+        .mapInArrow(boundaries, f"doc_id {LONG_KEY}, chunk int, text string, head array<int>, tail array<int>")
     )
     order = Window.partitionBy("doc_id").orderBy("chunk")
     common = lambda a, b: F.array_min(F.array_intersect(a, b))
@@ -142,7 +148,7 @@ def encode_documents(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame
     pieces = stitched.select(
         "doc_id",
         "chunk",
-        F.when(~F.col("parted"), F.expr("substring(text, begin + 1, end - begin + 1)"))
+        F.when(~F.col("parted"), F.expr(f"substring(text, begin + 1, end - begin + {LOOK_AHEAD})"))
         .when(
             F.col("chunk") == 0,
             F.array_join(
@@ -158,10 +164,12 @@ def encode_documents(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame
         F.when(~F.col("parted"), F.expr("cast(end - begin as int)")).alias("length"),
     )
     encoded = (
-        pieces.mapInArrow(encode, "doc_id long, chunk int, ids binary")
+        pieces.mapInArrow(encode, f"doc_id {LONG_KEY}, chunk int, ids binary")
         .groupBy("doc_id")
         .agg(F.array_sort(F.collect_list(F.struct("chunk", "ids"))).alias("parts"))
-        .select("doc_id", F.expr("unhex(array_join(transform(parts, x -> hex(x.ids)), ''))").alias("ids"))
+        .select("doc_id.*", F.expr("unhex(array_join(transform(parts, x -> hex(x.ids)), ''))").alias("ids"))
+        .select("doc_id", "ids", F.explode(F.expr("sequence(1L, copies)")))
+        .select("doc_id", "ids")
     )
     short = texts.filter(~is_long).select("doc_id", F.lit(0).alias("chunk"), "text", F.lit(None).cast("int").alias("length"))
     return short.mapInArrow(encode, "doc_id long, chunk int, ids binary").select("doc_id", "ids").unionByName(encoded)

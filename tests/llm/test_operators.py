@@ -126,6 +126,18 @@ def test_tokens_of_short_and_of_stitched_texts(spark):
         assert got[i].decoded.decode() == (text or "")
 
 
+def test_white_space_at_the_cuts_of_long_texts(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    ranks = bpe.read_ranks(path)
+    own = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    cut = bpe.CHUNK_CHARS
+    texts = [("ab cd " * 6000)[: cut - shift] + run + "Text it's " * 100 for run in ("\n", "\n\n", " \n ", "\n\n\n\n") for shift in range(6)]
+    rows = documents(spark, texts)
+    got = bpe.encode_documents(rows.unionAll(rows.filter("doc_id < 2")), ranks).collect()
+    assert len(got) == len(texts) + 2
+    assert all(np.frombuffer(row.ids, "<u4").tolist() == own.encode_ordinary(texts[row.doc_id]) for row in got)
+
+
 def test_archives_share_long_payloads_and_look_up_urls(spark, tmp_path):
     long = "é" * 600
     rows = [(1, "http://www.a.org/x", long), (2, "http://a.org/y?z=1", long), (3, None, None), (4, "http://[bad", "s"), (5, "http://a.org/y?z=1", "s")]

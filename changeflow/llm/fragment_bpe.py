@@ -32,6 +32,7 @@ from changeflow.llm.tables import read
 from changeflow.llm.words import text_blocks, text_bytes
 
 CACHED_FRAGMENTS = 200_000
+ENCODED_AT_ONCE = 5_000
 
 
 def byte_characters() -> dict[str, int]:
@@ -101,7 +102,10 @@ class FragmentEncoder:
 
     def token_ids(self, distinct: list[str]) -> list[list[int]]:
         """The ids of each fragment."""
-        return [found.ids for found in self._bpe.encode_batch_fast(distinct, add_special_tokens=False)]
+        ids = []
+        for start in range(0, len(distinct), ENCODED_AT_ONCE):  # the library keeps far more than the ids of what it encodes
+            ids += [found.ids for found in self._bpe.encode_batch_fast(distinct[start : start + ENCODED_AT_ONCE], add_special_tokens=False)]
+        return ids
 
     def _encode_fragments(self, distinct: list[bytes]) -> list[bytes]:
         """The ids of each fragment as little-endian unsigned 32-bit integers."""

@@ -37,10 +37,10 @@ from pyspark.sql.types import StructType
 
 from changeflow.llm import fragments
 from changeflow.llm.fragment_bpe import encoder, token_bytes, tokenizer_file
-from changeflow.llm.tables import read, saved
+from changeflow.llm.tables import LARGE_ROWS, read, saved
 from changeflow.llm.words import text_blocks
 
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 1_000_000
 SPACE_MARK = "▁"
 
 _BLOCK = """block long, doc_id array<long>, stretches array<int>, codes array<int>, a_tokens array<int>, b_tokens array<int>,
@@ -221,7 +221,7 @@ def align_documents(documents: DataFrame, tokenizer: str, model: bytes) -> DataF
                 ints = {name: np.asarray(values) for name, values in row.items() if values is not None and name != "group_text"}
                 codes, stretches = ints["codes"], ints["stretches"]
                 per_link = lambda name: _sums(ints[name][ints["link_pairs"]], ints["links"])
-                best, worth = (per_link("best"), per_link("total")) if len(ints["pairs"]) else (ints["links"], ints["links"])
+                best, worth = (per_link("best"), per_link("total")) if "total" in ints else (ints["links"], ints["links"])
                 groups = row["group_text"].take(pa.array(codes))
                 bounds = np.concatenate([[0], np.cumsum(stretches)])
                 texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), groups), ";")
@@ -232,7 +232,7 @@ def align_documents(documents: DataFrame, tokenizer: str, model: bytes) -> DataF
                 )
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    blocks = saved(texts.mapInArrow(align, _BLOCK), "aligned-blocks")
+    blocks = saved(texts.mapInArrow(align, _BLOCK), "aligned-blocks", LARGE_ROWS)
     asked = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "pair_uses")).alias("place", "pair")).select(
         "block", "place", F.col("pair.pairs").alias("pair"), F.col("pair.pair_uses").alias("uses")
     )
@@ -246,7 +246,7 @@ def align_documents(documents: DataFrame, tokenizer: str, model: bytes) -> DataF
         .agg(F.array_sort(F.collect_list(F.struct("place", "total", "best"))).alias("found"))
         .select("block", F.col("found.total").alias("total"), F.col("found.best").alias("best"))
     )
-    return blocks.join(answers, "block", "left").drop("pair_uses").mapInArrow(finish, _ALIGNED)
+    return blocks.drop("pairs", "pair_uses").join(answers, "block", "left").mapInArrow(finish, _ALIGNED)
 
 
 def alignment_digests(documents: DataFrame, tokenizer: str, model: bytes) -> DataFrame:

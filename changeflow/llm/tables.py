@@ -12,14 +12,18 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return prepare(spark).read.parquet(f"{folder}/{name}.parquet")
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+# For rows of about a megabyte: tasks hold a row group each, and by default look at its size every hundred rows only.
+LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.block.size.row.check.min": 1, "parquet.page.size.row.check.min": 1}
+
+
+def saved(df: DataFrame, name: str, options: dict[str, int] | None = None) -> DataFrame:
     """Write a step's rows to the shared folder and read them back.
 
     Later steps then neither repeat its work nor depend on the executors that
     did it.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
+    df.write.mode("overwrite").option("compression", "zstd").options(**(options or {})).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -20,6 +20,8 @@ count each. Columns beside id and text are not read.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -29,6 +31,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,15 +39,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from changeflow.llm import fragments
-from changeflow.llm.fragment_bpe import encoder, token_bytes, tokenizer_file
+from changeflow.llm.bpe import SPLIT_PATTERN
+from changeflow.llm.fragment_bpe import check_tokenizer, token_bytes, tokenizer_file
 from changeflow.llm.tables import LARGE_ROWS, read, saved
 from changeflow.llm.words import text_blocks
 
-BLOCK_BYTES = 1_000_000
+BLOCK_BYTES = 4_000_000
 SPACE_MARK = "▁"
 
-_BLOCK = """block long, doc_id array<long>, stretches array<int>, codes array<int>, a_tokens array<int>, b_tokens array<int>,
-    groups array<int>, group_text array<string>, links array<int>, link_pairs array<int>, pairs array<long>, pair_uses array<long>"""
+# A block of documents in one row: totals per document, links per stretch, uses per pair of ids.
+_BLOCK = """block long, doc_id array<long>, n_a array<int>, n_b array<int>, n_groups array<int>, n_links array<int>, groups array<string>,
+    stretches array<int>, codes array<int>, links array<int>, link_pairs array<int>, pairs array<long>, pair_uses array<long>"""
 _ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 
 
@@ -80,6 +85,27 @@ def written_groups(ids: np.ndarray, side: np.ndarray, group: np.ndarray, bounds:
     return pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(signs[shown])])
 
 
+def _sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The sum of each run of so many values."""
+    sums = np.concatenate([[0], np.cumsum(values)])
+    ends = np.cumsum(counts)
+    return sums[ends] - sums[ends - counts]
+
+
+class ByteEncoder:
+    """Encodes stretches of text by the ranks of a byte-level vocabulary, whose ids follow the order of its merges."""
+
+    def __init__(self, tokenizer: str):
+        check_tokenizer(tokenizer)
+        self.tokens = token_bytes(tokenizer)
+        added = {token["id"] for token in json.loads(tokenizer)["added_tokens"]}
+        ranks = {token: i for i, token in enumerate(self.tokens) if token and i not in added}
+        self._bpe = tiktoken.Encoding("aligned", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def token_ids(self, distinct: list[str]) -> list[list[int]]:
+        return list(map(self._bpe.encode_ordinary, distinct))
+
+
 class PieceEncoder:
     """Encodes stretches of text that begin with a space by a sentence-piece model."""
 
@@ -104,24 +130,24 @@ class Aligner:
     """Aligns blocks of texts by one tokenizer of each kind."""
 
     def __init__(self, tokenizer: str, model: bytes):
-        self._a, self._b = encoder(tokenizer, added_tokens=False), PieceEncoder(model)
-        self._tokens = [pa.array(tokens, pa.large_binary()) for tokens in (token_bytes(tokenizer), self._b.tokens)]
+        self._encoders = [ByteEncoder(tokenizer), PieceEncoder(model)]
+        self._tokens = [pa.array(encoder.tokens, pa.large_binary()) for encoder in self._encoders]
         self._sizes = [np.asarray(pc.binary_length(tokens)) for tokens in self._tokens]
-        cuts = fragments.certain_cuts([t for t in token_bytes(tokenizer) if t], [t for t in self._b.tokens if t]).reshape(256, 256)
+        cuts = fragments.certain_cuts(*([token for token in encoder.tokens if token] for encoder in self._encoders)).reshape(256, 256)
         cuts[:, np.arange(256) != ord(" ")] = False
         self._cuts = cuts.ravel()
 
     def _encoded(self, which: int, stretches: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids, each stretch's bounds among them, and which stretches the tokens give back."""
-        found = [self._a, self._b][which].token_ids(stretches.cast(pa.large_string()).to_pylist())
+        found = self._encoders[which].token_ids(stretches.cast(pa.large_string()).to_pylist())
         bounds = np.zeros(len(found) + 1, np.int64)
         np.cumsum(np.fromiter(map(len, found), np.int64, len(found)), out=bounds[1:])
         ids = np.fromiter(chain.from_iterable(found), np.int64, bounds[-1])
         same = pc.equal(fragments.joined(self._tokens[which].take(pa.array(ids)), bounds), stretches)
         return ids, bounds, np.asarray(same)
 
-    def align(self, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
-        """The block's columns from ``stretches`` to ``pair_uses``."""
+    def align(self, texts: pa.Array, as_text: bool = True) -> dict[str, np.ndarray | pa.Array]:
+        """The block's columns from ``n_a`` on; ``groups`` as text or as its SHA-256."""
         texts = pc.fill_null(texts, "").cast(pa.large_string())
         spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(pa.scalar("", pa.large_string()), texts, pa.scalar(" ", pa.large_string())))
         coded, rows = fragments.split(spaced, self._cuts)
@@ -158,13 +184,20 @@ class Aligner:
         a, b = overlaps(a_starts, a_ends, b_starts, b_ends)
         pairs, link_pairs = np.unique(a_ids[a] << 32 | b_ids[b], return_inverse=True)
         uses = np.bincount(codes, minlength=n)
+        per_document = lambda of_token: _sums(np.bincount(of_token, minlength=n)[codes], count)
+        written = written_groups(ids, side[order], group, np.searchsorted(of, np.arange(n + 1))).cast(pa.string())
+        bounds = pa.array(np.concatenate([[0], np.cumsum(count)]), pa.int32())
+        groups = pc.binary_join(pa.ListArray.from_arrays(bounds, written.take(pa.array(codes))), ";")
+        if not as_text:
+            groups = pa.array([hashlib.sha256(text.encode()).hexdigest() if text else "" for text in groups.to_pylist()])
         return {
+            "n_a": per_document(a_of),
+            "n_b": per_document(b_of),
+            "n_groups": per_document(of[opens]),
+            "n_links": per_document(a_of[a]),
+            "groups": groups,
             "stretches": count,
             "codes": codes,
-            "a_tokens": np.bincount(a_of, minlength=n),
-            "b_tokens": np.bincount(b_of, minlength=n),
-            "groups": np.bincount(of[opens], minlength=n),
-            "group_text": written_groups(ids, side[order], group, np.searchsorted(of, np.arange(n + 1))).cast(pa.string()),
             "links": np.bincount(a_of[a], minlength=n),
             "link_pairs": link_pairs,
             "pairs": pairs,
@@ -190,18 +223,13 @@ def _row(columns: dict[str, np.ndarray | pa.Array], schema: pa.Schema) -> pa.Rec
     return pa.RecordBatch.from_arrays(arrays, [field.name for field in schema])
 
 
-def _sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The sum of each run of so many values."""
-    sums = np.concatenate([[0], np.cumsum(values)])
-    ends = np.cumsum(counts)
-    return sums[ends] - sums[ends - counts]
-
-
-def align_documents(documents: DataFrame, tokenizer: str, model: bytes) -> DataFrame:
-    """Each document's token, group and link counts, the worth of its links, and its groups as text.
+def align_documents(documents: DataFrame, tokenizer: str, model: bytes, as_text: bool = True) -> DataFrame:
+    """Each document's token, group and link counts, the worth of its links, and its groups.
 
     ``tokenizer`` is the text of a byte-level tokenizer file, ``model`` the bytes of a
     sentence-piece model. ``groups`` lists the ids of A and B by group: ``a1,a2|b1;a3|b2,b3``.
+    That text is about three times as long as the document; without ``as_text``
+    its SHA-256 is given instead.
     """
     shared = documents.sparkSession.sparkContext.broadcast((tokenizer, model))
     block_schema = to_arrow_schema(StructType.fromDDL(_BLOCK))
@@ -210,26 +238,23 @@ def align_documents(documents: DataFrame, tokenizer: str, model: bytes) -> DataF
         aligner, number = _aligner(*shared.value), TaskContext.get().partitionId() << 32
         for batch in batches:
             for block in text_blocks(batch, limit=BLOCK_BYTES):
-                columns = aligner.align(block.column("text"))
+                columns = aligner.align(block.column("text"), as_text)
                 yield _row({"block": number, "doc_id": block.column("doc_id"), **columns}, block_schema)
                 number += 1
 
+    names = StructType.fromDDL(_ALIGNED).names
+
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = {name: batch.column(name)[i].values for name in batch.schema.names if name != "block"}
-                ints = {name: np.asarray(values) for name, values in row.items() if values is not None and name != "group_text"}
-                codes, stretches = ints["codes"], ints["stretches"]
-                per_link = lambda name: _sums(ints[name][ints["link_pairs"]], ints["links"])
-                best, worth = (per_link("best"), per_link("total")) if "total" in ints else (ints["links"], ints["links"])
-                groups = row["group_text"].take(pa.array(codes))
-                bounds = np.concatenate([[0], np.cumsum(stretches)])
-                texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), groups), ";")
-                sums = [_sums(values[codes], stretches) for values in (ints["a_tokens"], ints["b_tokens"], ints["groups"], ints["links"], best, worth)]
-                yield pa.RecordBatch.from_arrays(
-                    [row["doc_id"], *(pa.array(s.astype(np.int64)) for s in sums), texts],
-                    ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"],
-                )
+                codes, stretches, links = (np.asarray(row[name]) for name in ("codes", "stretches", "links"))
+                worth = []
+                for name in ("best", "total"):  # null if the block has no tokens
+                    of_pair = np.zeros(0, np.int64) if row[name] is None else np.asarray(row[name])
+                    worth.append(_sums(_sums(of_pair[np.asarray(row["link_pairs"])], links)[codes], stretches))
+                counts = [row[name].cast(pa.int64()) for name in ("n_a", "n_b", "n_groups", "n_links")]
+                yield pa.RecordBatch.from_arrays([row["doc_id"], *counts, *map(pa.array, worth), row["groups"]], names)
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     blocks = saved(texts.mapInArrow(align, _BLOCK), "aligned-blocks", LARGE_ROWS)
@@ -250,9 +275,8 @@ def align_documents(documents: DataFrame, tokenizer: str, model: bytes) -> DataF
 
 
 def alignment_digests(documents: DataFrame, tokenizer: str, model: bytes) -> DataFrame:
-    aligned = align_documents(documents, tokenizer, model)
-    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
-    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+    """The operator's counts, and its groups as a digest; empty without tokens."""
+    return align_documents(documents, tokenizer, model, as_text=False).withColumnRenamed("groups", "groups_sha256")
 
 
 def document_alignment(spark: SparkSession, folder: str) -> DataFrame:

@@ -113,6 +113,8 @@ def test_alignment_equals_a_token_by_token_version(spark, tokenizer):
         assert row.groups_sha256 == (hashlib.sha256(";".join(groups).encode()).hexdigest() if n_a else ""), values[i]
         assert row.count_sum == sum(n * total[pair] for pair, n in links.items())
         assert row.n_best == sum(n for pair, n in links.items() if total[pair] == best[pair[1]])
+    shown = {row.doc_id: row.groups for row in alignment.align_documents(documents, tokenizer, model).collect()}
+    assert [shown[i] for i in range(len(values))] == [";".join(groups) for _, _, groups, _ in wanted]
 
 
 def test_tables_without_texts(spark, tokenizer):

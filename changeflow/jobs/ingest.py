@@ -19,7 +19,7 @@ from changeflow.operators import transforms as tf
 from changeflow.session import work_dir
 from changeflow.sinks.table import ParquetTable
 from changeflow.sources import topic as tp
-from changeflow.spec import Pipeline
+from changeflow.spec import DEFAULTS, Pipeline
 from changeflow.streaming import drain, ingest
 
 ORDER_COLUMNS = ["order_id", "status", "metadata", "updated_at", "amount", "shipping_type", "attachment"]
@@ -384,7 +384,7 @@ def custom_transform(spark: SparkSession, folder: str) -> DataFrame:
             F.col("_kafka_partition").alias("partition"), F.col("_kafka_offset").alias("offset"), "customer_id", "email"
         ).write.mode("append").parquet(out_path)
 
-    drain.run_available_now(source.stream(spark, common.CUSTOMERS_TOPIC), handle, os.path.join(root, "checkpoint"))
+    drain.run_available_now(source.stream(spark, common.CUSTOMERS_TOPIC, DEFAULTS["max_offsets_per_trigger"]), handle, os.path.join(root, "checkpoint"))
     back = spark.read.schema("partition int, offset bigint, customer_id bigint, email string").parquet(out_path)
     return back.dropDuplicates(["partition", "offset"])
 

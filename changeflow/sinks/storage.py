@@ -1,66 +1,116 @@
-"""Small file-system operations on table folders (local, HDFS or object stores via Arrow)."""
-
-from __future__ import annotations
-
-import pyarrow.fs as pafs
+"""Small operations on table folders, through the file systems that Spark itself is set up for.
 
+A path without a scheme lies on the cluster's default file system, as it does for
+``spark.read``; ``s3a://``, ``hdfs://`` and ``file:`` paths go where Spark sends them.
+Everything here runs on Spark's driver and moves names and a few small files, no table rows.
+"""
 
-def _fs(path: str) -> tuple[pafs.FileSystem, str]:
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    if "://" in path:
-        return pafs.FileSystem.from_uri(path)
-    return pafs.LocalFileSystem(), path
+from __future__ import annotations
 
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
-def exists(path: str) -> bool:
-    fs, p = _fs(path)
-    return fs.get_file_info(p).type != pafs.FileType.NotFound
+from pyspark.sql import SparkSession
 
+# Moves wait for the file system, not for this machine.
+PARALLEL_MOVES = 16
 
-def makedirs(path: str) -> None:
-    fs, p = _fs(path)
-    fs.create_dir(p, recursive=True)
 
+class StoredFile(NamedTuple):
+    path: str  # below the folder that was listed
+    length: int
+    modified_ms: int
 
-def list_dirs(path: str) -> list[str]:
-    """Names of the folders directly under ``path``."""
-    fs, p = _fs(path)
-    if fs.get_file_info(p).type == pafs.FileType.NotFound:
-        return []
-    infos = fs.get_file_info(pafs.FileSelector(p, recursive=False))
-    return sorted(i.base_name for i in infos if i.type == pafs.FileType.Directory)
 
+def _at(spark: SparkSession, path: str):
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
 
-def remove_tree(path: str) -> None:
-    """Delete a folder this package created in the same run."""
-    fs, p = _fs(path)
-    if fs.get_file_info(p).type != pafs.FileType.NotFound:
-        fs.delete_dir(p)
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, where = _at(spark, path)
+    return fs.exists(where)
 
-def remove_file(path: str) -> None:
-    fs, p = _fs(path)
-    if fs.get_file_info(p).type == pafs.FileType.File:
-        fs.delete_file(p)
 
+def makedirs(spark: SparkSession, path: str) -> None:
+    fs, where = _at(spark, path)
+    fs.mkdirs(where)
 
-def write_text(path: str, text: str) -> None:
-    fs, p = _fs(path)
-    with fs.open_output_stream(p) as out:
-        out.write(text.encode("utf-8"))
 
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``."""
+    fs, where = _at(spark, path)
+    if not fs.exists(where):
+        return []
+    return sorted(status.getPath().getName() for status in fs.listStatus(where) if status.isDirectory())
 
-def read_text(path: str) -> str:
-    fs, p = _fs(path)
-    with fs.open_input_stream(p) as src:
-        return src.read().decode("utf-8")
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly under ``path``."""
+    fs, where = _at(spark, path)
+    if not fs.exists(where):
+        return []
+    return sorted(status.getPath().getName() for status in fs.listStatus(where) if status.isFile())
 
-def write_parquet(path: str, table) -> None:
-    """Write one small Arrow table as a Parquet file."""
-    import pyarrow.parquet as pq
 
-    fs, p = _fs(path)
-    with fs.open_output_stream(p) as out:
-        pq.write_table(table, out)
+def list_files(spark: SparkSession, path: str) -> list[StoredFile]:
+    """Every file below ``path``, hidden ones included."""
+    fs, where = _at(spark, path)
+    if not fs.exists(where):
+        return []
+    base, found = len(fs.makeQualified(where).toString().rstrip("/")) + 1, []
+    files = fs.listFiles(where, True)
+    while files.hasNext():
+        status = files.next()
+        found.append(StoredFile(status.getPath().toString()[base:], status.getLen(), status.getModificationTime()))
+    return found
+
+
+def move_files(spark: SparkSession, names: Iterable[str], source: str, target: str) -> None:
+    """Move files from one folder to the same places below another; those that are gone already have been moved."""
+    fs, _ = _at(spark, source)
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    names = list(names)
+    for folder in {name.rpartition("/")[0] for name in names}:
+        fs.mkdirs(path(f"{target}/{folder}" if folder else target))
+
+    def move(name: str) -> None:
+        old, new = path(f"{source}/{name}"), path(f"{target}/{name}")
+        if not fs.rename(old, new) and not fs.exists(new):
+            raise OSError(f"could not move {old} to {new}")
+
+    with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
+        list(pool.map(move, names))
+
+
+def remove_tree(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this package created in the same run."""
+    fs, where = _at(spark, path)
+    fs.delete(where, True)
+
+
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a small file whole: it appears under its name only when it is complete."""
+    fs, where = _at(spark, path)
+    unfinished = where.suffix(".unfinished")
+    out = fs.create(unfinished, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+    if not fs.rename(unfinished, where):
+        raise OSError(f"could not write {path}")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode("utf-8"))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, where = _at(spark, path)
+    stream = fs.open(where)
+    try:
+        return bytes(spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode("utf-8")
+    finally:
+        stream.close()

@@ -2,26 +2,27 @@
 
 Layout of a table rooted at ``root``::
 
-    root/data/<col>=<value>/part-*.parquet   the rows, Hive-style partitions
-    root/history/                           one row per write (the audit table)
-    root/stage/v<version>/                  merged partitions waiting to be published
-    root/stage/v<version>.json              marks a stage complete and describes it
-
-Each write appends a history row with its version, time, operation, metrics,
-the table schema after the write and, for stream appends, the batch tag. Rows
-appended directly carry the id of their write attempt and are visible only
-once that attempt's history row exists, so a crash between writing files and
-recording them leaves no rows behind and a replay adds its rows once. The
-newest history row gives the read schema, so partition values keep their
-written string type and an empty table still has columns. A table exists
-once it has a history row; an empty folder is no table.
-
-Upserts read only the partitions present in the batch, merge them with the
-batch on keys plus partition columns (NULL matching NULL), write the result
-to a stage and publish it with a dynamic partition overwrite: other
-partitions keep their files. A crash after the stage is complete is repaired
-by republishing it on the next write. There is one writer per table; readers
-may see a publish half done.
+    root/data/<col>=<value>/*.parquet   the rows, Hive-style partitions
+    root/history/                       one row per write (the audit table)
+    root/stage/<write>/                 files of a write that is not published yet
+    root/stage/<write>.json             describes a write whose files are complete
+    root/replaced/v<version>/           files that a version took the place of, until vacuum
+
+Every write, whether it appends, merges or compacts, goes the same way: its files
+are written once, to a stage; a description completes them; they are moved into
+``data``, and the files they replace are moved out; a history row records the
+version. A crash before the description leaves the table as it was, and the files
+stay in the stage, where vacuum finds them. A crash after it is repaired by the next
+write, which finishes the moves. There is one writer per table; readers may see a
+publish half done.
+
+The history row has the version, time, operation, metrics, the table schema after the
+write and, for batches of a stream, their tags. The newest one gives the read schema,
+so partition values keep their written string type and an empty table still has
+columns. A table exists once it has a history row; an empty folder is no table.
+
+Upserts read only the partitions present in the batch and merge them with the batch on
+keys plus partition columns (NULL matching NULL); other partitions keep their files.
 """
 
 from __future__ import annotations
@@ -30,11 +31,11 @@ import datetime as dt
 import json
 import os
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from types import SimpleNamespace
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,17 +56,12 @@ HISTORY_SCHEMA = T.StructType(
         T.StructField("partition_columns", T.ArrayType(T.StringType()), False),
         T.StructField("batch_tag", T.StringType(), True),
         T.StructField("partitions", T.ArrayType(T.StringType()), True),
-        T.StructField("attempt", T.StringType(), True),
+        T.StructField("files", T.ArrayType(T.StringType()), True),
     ]
 )
 
 HISTORY_ARROW_SCHEMA = to_arrow_schema(HISTORY_SCHEMA)
 
-# Hidden column naming the write attempt that appended a row. Rows of an
-# attempt with no history row (a crash between write and commit) are not
-# part of the table; publishing a partition rewrites its rows without it.
-ATTEMPT = "_changeflow_attempt"
-
 # Hidden column holding the winning message's (offset, timestamp, partition) of an
 # upserted row, so that an offset-ordered merge keeps the latest change
 # whatever batch it arrives in.
@@ -78,14 +74,16 @@ ORDER_TYPE = T.StructType(
     ]
 )
 
-# Committed attempts up to this many are matched by a literal list, beyond by a broadcast join.
-MAX_LITERAL_ATTEMPTS = 10_000
-
 # Target size of a data file after compaction.
 TARGET_FILE_BYTES = 1 << 30
 
-# What a task reads of staged files when none of them is larger.
-READ_BYTES = 128 << 20
+# Stages that this process opened and names of the data files it published: vacuum deletes nothing else.
+_OWN_STAGES: set[str] = set()
+_OWN_FILES: set[str] = set()
+
+
+def _is_data(path: str) -> bool:
+    return path.endswith(".parquet") and not any(part.startswith((".", "_")) and "=" not in part for part in path.split("/"))
 
 
 def observed(obs: Observation) -> dict:
@@ -110,23 +108,23 @@ class ParquetTable:
         self.data_path = os.path.join(root, "data")
         self.history_path = os.path.join(root, "history")
         self.stage_root = os.path.join(root, "stage")
+        self.replaced_root = os.path.join(root, "replaced")
         self.on_step = on_step or (lambda step: None)
         self._cached_last = None
         self._cached = False
-        self._attempts = None
         self._tags = None
 
     # ------------------------------------------------------------ state
 
     def history(self) -> DataFrame:
-        if not storage.exists(self.history_path):
+        if not storage.exists(self.spark, self.history_path):
             return self.spark.createDataFrame([], HISTORY_SCHEMA)
         return self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_path)
 
     def _last(self):
         """The newest history row; cached, since a table has one writer."""
         if not self._cached:
-            if not storage.exists(self.history_path):
+            if not storage.exists(self.spark, self.history_path):
                 self._cached_last = None
             else:
                 rows = self.history().orderBy(F.col("version").desc()).limit(1).collect()
@@ -137,7 +135,6 @@ class ParquetTable:
     def refresh(self) -> None:
         """Forget the cached newest history row (after another writer committed)."""
         self._cached = False
-        self._attempts = None
         self._tags = None
 
     def exists(self) -> bool:
@@ -155,31 +152,16 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         """The current rows, with the recorded schema; nothing is inferred from paths."""
-        return self._visible(self.schema()).drop(ORDER)
+        return self._stored(self.schema()).drop(ORDER)
 
-    def _visible(self, schema: T.StructType) -> DataFrame:
-        """Committed rows with the hidden order column."""
-        tagged = T.StructType(
-            list(schema.fields)
-            + [T.StructField(ORDER, ORDER_TYPE, True), T.StructField(ATTEMPT, T.StringType(), True)]
-        )
-        raw = self.spark.read.schema(tagged).parquet(self.data_path)
-        attempts = self.history().filter(F.col("attempt").isNotNull()).select(F.col("attempt").alias(ATTEMPT))
-        if self._attempts is None:
-            self._attempts = [r[0] for r in attempts.limit(MAX_LITERAL_ATTEMPTS + 1).collect()]
-        listed = self._attempts
-        if len(listed) <= MAX_LITERAL_ATTEMPTS:
-            visible = raw.filter(F.col(ATTEMPT).isNull() | F.col(ATTEMPT).isin(listed))
-        else:
-            visible = raw.filter(F.col(ATTEMPT).isNull()).unionByName(
-                raw.join(F.broadcast(attempts), ATTEMPT, "left_semi")
-            )
-        return visible.drop(ATTEMPT)
+    def _stored(self, schema: T.StructType) -> DataFrame:
+        """The rows with the hidden order column."""
+        return self.spark.read.schema(T.StructType([*schema.fields, T.StructField(ORDER, ORDER_TYPE, True)])).parquet(self.data_path)
 
     def tags(self) -> set[str]:
         """Batch tags already written; a write of several batches records them comma-separated."""
         if self._tags is None:
-            if not storage.exists(self.history_path):
+            if not storage.exists(self.spark, self.history_path):
                 self._tags = set()
             else:
                 rows = self.history().filter(F.col("batch_tag").isNotNull()).select("batch_tag").collect()
@@ -196,7 +178,7 @@ class ParquetTable:
         schema: T.StructType,
         batch_tag: str | None = None,
         partitions: list | None = None,
-        attempt: str | None = None,
+        files: list[str] | None = None,
     ) -> None:
         row = {
             "version": int(version),
@@ -207,20 +189,19 @@ class ParquetTable:
             "partition_columns": list(self.partition_columns),
             "batch_tag": batch_tag,
             "partitions": [json.dumps(p) for p in partitions] if partitions is not None else None,
-            "attempt": attempt,
+            "files": files,
         }
         # One small file per version, written from the driver like a log entry.
         record = pa.Table.from_pylist([row], schema=HISTORY_ARROW_SCHEMA)
-        storage.makedirs(self.history_path)
-        storage.write_parquet(os.path.join(self.history_path, f"part-{int(version):020d}-{uuid.uuid4().hex}.parquet"), record)
+        file = pa.BufferOutputStream()
+        pq.write_table(record, file)
+        storage.makedirs(self.spark, self.history_path)
+        name = f"part-{int(version):020d}-{uuid.uuid4().hex}.parquet"
+        storage.write_bytes(self.spark, os.path.join(self.history_path, name), file.getvalue().to_pybytes())
         self._cached_last = SimpleNamespace(**{**row, "metrics": dict(row["metrics"])})
         self._cached = True
         if batch_tag is not None and self._tags is not None:
             self._tags |= set(batch_tag.split(","))
-        if attempt is not None and self._attempts is not None and len(self._attempts) < MAX_LITERAL_ATTEMPTS:
-            self._attempts = self._attempts + [attempt]
-        elif attempt is not None:
-            self._attempts = None
 
     def _next_version(self) -> int:
         v = self.version()
@@ -255,12 +236,6 @@ class ParquetTable:
             cond = cond | part
         return cond
 
-    def _write_data(self, df: DataFrame, mode: str) -> None:
-        writer = df.write.mode(mode)
-        if self.partition_columns:
-            writer = writer.partitionBy(*self.partition_columns)
-        writer.parquet(self.data_path)
-
     def _laid_out(self, df: DataFrame) -> DataFrame:
         """Rows grouped by partition value before a write, so a partition gets few files.
 
@@ -271,103 +246,72 @@ class ParquetTable:
             return df
         return df.hint("rebalance", *self.partition_columns)
 
-    def _append_attempt(self, df: DataFrame) -> tuple[str, int]:
-        """Append rows tagged with a new attempt id; returns the id and the row count."""
-        attempt = uuid.uuid4().hex
-        obs = Observation()
-        out = df.withColumn(ATTEMPT, F.lit(attempt)).observe(obs, F.count(F.lit(1)).alias("rows"))
-        writer = self._laid_out(out).write.mode("append")
-        if self.partition_columns:
-            writer = writer.partitionBy(*self.partition_columns)
-        writer.parquet(self.data_path)
-        return attempt, int(observed(obs).get("rows", 0))
-
-    def _stage_and_publish(
+    def _write(
         self,
-        merged: DataFrame,
-        schema: T.StructType,
-        version: int,
+        rows: DataFrame,
         meta: dict,
+        replaces: Callable[[set[str]], list[str]] | None = None,
         finalize: Callable[[dict], None] | None = None,
     ) -> None:
-        """Write the merged partitions to a stage, mark it complete, then publish it.
+        """Write a version's files, publish them and record the version.
 
-        Compacted rows come laid out already, one task for each file.
+        ``meta`` describes the version. ``replaces`` gives the data files that
+        the new ones take the place of, from the partition folders written.
+        ``finalize`` completes ``meta`` once the rows are written.
         """
-        stage = os.path.join(self.stage_root, f"v{version}")
-        writer = (merged if meta["operation"] == "OPTIMIZE" else self._laid_out(merged)).write.mode("overwrite")
+        version = self._next_version()
+        stage = os.path.join(self.stage_root, f"v{version}-{uuid.uuid4().hex[:12]}")
+        _OWN_STAGES.add(stage)
+        writer = rows.write
         if self.partition_columns:
             writer = writer.partitionBy(*self.partition_columns)
         writer.parquet(stage)
+        self.on_step("written")
         if finalize is not None:
             finalize(meta)
-        storage.write_text(os.path.join(self.stage_root, f"v{version}.json"), json.dumps(meta))
+        new = [file.path for file in storage.list_files(self.spark, stage) if _is_data(file.path)]
+        _OWN_FILES.update(os.path.basename(name) for name in new)
+        folders = {name.rpartition("/")[0] for name in new}
+        meta = {**meta, "version": version, "files": new, "replaced": replaces(folders) if replaces else []}
+        storage.write_text(self.spark, f"{stage}.json", json.dumps(meta))
         self.on_step("staged")
-        self._publish(stage, schema)
+        self._publish(stage, meta)
+        storage.remove_tree(self.spark, stage)
+        storage.remove_tree(self.spark, f"{stage}.json")
+        self.on_step("committed")
+
+    def _publish(self, stage: str, meta: dict) -> None:
+        """Move a complete write's files into the table and those it replaces out of it; may be repeated."""
+        storage.makedirs(self.spark, self.data_path)
+        storage.move_files(self.spark, meta["files"], stage, self.data_path)
+        if meta["replaced"]:
+            old = os.path.join(self.replaced_root, f"v{meta['version']}")
+            storage.move_files(self.spark, meta["replaced"], self.data_path, old)
         self.on_step("published")
+        schema = T.StructType.fromJson(json.loads(meta["schema_json"]))
+        self._commit(meta["version"], meta["operation"], meta["metrics"], schema, meta.get("batch_tag"), meta.get("partitions"), meta["files"])
 
-    def _publish(self, stage: str, schema: T.StructType) -> None:
-        staged = self.spark.read.schema(T.StructType(list(schema.fields) + [T.StructField(ORDER, ORDER_TYPE, True)])).parquet(stage)
-        writer = staged.write.mode("overwrite")
-        if self.partition_columns:
-            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*self.partition_columns)
-        with self._whole_files(stage):
-            writer.parquet(self.data_path)
-
-    @contextmanager
-    def _whole_files(self, folder: str) -> Iterator[None]:
-        """Let one task read each file of ``folder`` whole, so that copying them makes no more files than there are."""
-        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
-        total, largest = files.load(folder).agg(F.sum("length"), F.max("length")).first()
-        if not total:
-            yield
-            return
-        settings = {
-            "spark.sql.files.maxPartitionBytes": max(largest, READ_BYTES),
-            "spark.sql.files.minPartitionNum": min(self.spark.sparkContext.defaultParallelism, total // largest),
-        }
-        before = {name: self.spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                self.spark.conf.set(name, str(value))
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    self.spark.conf.unset(name)
-                else:
-                    self.spark.conf.set(name, value)
-
-    def _finish_stage(self, version: int) -> None:
-        storage.remove_file(os.path.join(self.stage_root, f"v{version}.json"))
-        storage.remove_tree(os.path.join(self.stage_root, f"v{version}"))
+    def _files_in(self, folders: set[str]) -> list[str]:
+        """The data files in the given partition folders."""
+        found = []
+        for folder in sorted(folders):
+            names = storage.list_names(self.spark, os.path.join(self.data_path, folder))
+            found += [f"{folder}/{name}" if folder else name for name in names if _is_data(name)]
+        return found
 
     def recover(self) -> int:
-        """Republish complete stages that have no history row; drop incomplete ones.
+        """Finish the publish of complete writes that have no history row; returns their number.
 
-        Returns the number of stages republished.
+        What a crashed write left incomplete stays in the stage for vacuum.
         """
-        if not storage.exists(self.stage_root):
-            return 0
-        last = self.version()
         done = 0
-        for name in storage.list_dirs(self.stage_root):
-            if not name.startswith("v") or not name[1:].isdigit():
-                continue
-            version = int(name[1:])
-            meta_path = os.path.join(self.stage_root, f"{name}.json")
-            if not storage.exists(meta_path):
-                storage.remove_tree(os.path.join(self.stage_root, name))
+        for name in storage.list_names(self.spark, self.stage_root):
+            if not name.endswith(".json"):
                 continue
-            if last is not None and version <= last:
-                self._finish_stage(version)
+            version = int(name[1:].partition("-")[0])
+            if self.version() is not None and version <= self.version():
                 continue
-            meta = json.loads(self.spark.read.text(meta_path, wholetext=True).first()[0])
-            schema = T.StructType.fromJson(json.loads(meta["schema_json"]))
-            self._publish(os.path.join(self.stage_root, name), schema)
-            self._commit(version, meta["operation"], meta["metrics"], schema, meta.get("batch_tag"), meta.get("partitions"))
-            self._finish_stage(version)
-            last = version
+            self._publish(os.path.join(self.stage_root, name.removesuffix(".json")), json.loads(storage.read_text(self.spark, os.path.join(self.stage_root, name))))
             done += 1
         return done
 
@@ -375,7 +319,7 @@ class ParquetTable:
 
     def create(self, schema: T.StructType) -> None:
         """Create an empty table with ``schema`` (partition columns last)."""
-        storage.makedirs(self.data_path)
+        storage.makedirs(self.spark, self.data_path)
         schema = evolution.order_with_partitions(schema, self.partition_columns)
         self._commit(self._next_version(), "CREATE", {}, schema)
 
@@ -384,25 +328,57 @@ class ParquetTable:
 
         New columns join the schema (``evolve``), missing ones read NULL, and
         narrower types are widened; any other type change is rejected before
-        anything is written. A ``batch_tag`` already in the history (a replayed
-        stream batch) is skipped.
+        anything is written. ``batch_tag`` names the stream batches in ``df``,
+        by commas. Batches that were written before are replaced by these rows,
+        so a replay adds nothing; once their files have been compacted with
+        others they are kept as they are, and the replay is skipped.
         """
         self.recover()
         batch = self._prepare_batch(df)
         last = self._last()
-        if batch_tag is not None and last is not None and set(batch_tag.split(",")) <= self.tags():
+        earlier = self._versions_of(batch_tag)
+        replaced = [] if not earlier else self._files_of(earlier)
+        if earlier and replaced is None:
             return {"skipped": True, "numOutputRows": 0}
         table_schema = T.StructType([]) if last is None else T.StructType.fromJson(json.loads(last.schema_json))
         schema = evolution.order_with_partitions(
             evolution.merge_schemas(table_schema, batch.schema, evolve or last is None), self.partition_columns
         )
-        if last is None:
-            storage.makedirs(self.data_path)
-        attempt, rows = self._append_attempt(evolution.conform(batch, schema))
-        self.on_step("written")
-        metrics = {"numOutputRows": rows}
-        self._commit(0 if last is None else last.version + 1, "WRITE", metrics, schema, batch_tag, attempt=attempt)
-        return metrics
+        obs = Observation()
+        rows = evolution.conform(batch, schema).observe(obs, F.count(F.lit(1)).alias("rows"))
+        meta = {"operation": "WRITE", "metrics": {}, "schema_json": schema.json(), "batch_tag": batch_tag}
+
+        def count_rows(meta: dict) -> None:
+            meta["metrics"] = {"numOutputRows": int(observed(obs).get("rows", 0))}
+
+        self._write(self._laid_out(rows), meta, lambda _: replaced, count_rows)
+        return meta["metrics"]
+
+    def _versions_with(self, tags: set[str]) -> list[tuple[int, set[str]]]:
+        """Versions that hold a batch of these tags, each with all its tags."""
+        if not tags & self.tags():
+            return []
+        rows = self.history().filter(F.col("batch_tag").isNotNull()).select("version", "batch_tag").collect()
+        return [(row.version, set(row.batch_tag.split(","))) for row in rows if tags & set(row.batch_tag.split(","))]
+
+    def tags_beside(self, tags: set[str]) -> set[str]:
+        """Those of the tags whose batches were written together with others, and so cannot be replaced alone."""
+        return {tag for _, written in self._versions_with(tags) if not written <= tags for tag in written & tags}
+
+    def _versions_of(self, batch_tag: str | None) -> list[int]:
+        """Versions that hold batches of this tag; none may hold others beside them."""
+        tags = set(batch_tag.split(",")) if batch_tag else set()
+        if self.tags_beside(tags):
+            raise ValueError(f"batches {batch_tag} were written together with others")
+        return [version for version, _ in self._versions_with(tags)]
+
+    def _files_of(self, versions: list[int]) -> list[str] | None:
+        """The data files that these versions added; None if compaction has merged them since."""
+        rows = self.history().filter(F.col("version") >= min(versions)).select("version", "operation", "files").collect()
+        if any(row.operation == "OPTIMIZE" and row.files for row in rows):
+            return None
+        added = {file for row in rows if row.version in versions for file in row.files or []}
+        return sorted(added.intersection(self._files_in({file.rpartition("/")[0] for file in added})))
 
     def upsert(
         self,
@@ -446,21 +422,19 @@ class ParquetTable:
             schema = evolution.order_with_partitions(
                 evolution.merge_schemas(T.StructType([]), batch_data.schema), self.partition_columns
             )
-            storage.makedirs(self.data_path)
-            first = evolution.conform(batch, schema, keep_extra=[ORDER]).persist()
-            parts = (
-                [list(r) for r in first.select(*self.partition_columns).distinct().collect()]
-                if self.partition_columns
-                else None
-            )
-            try:
-                attempt, rows = self._append_attempt(first)
-            finally:
-                first.unpersist()
-            self.on_step("written")
-            metrics = {"numOutputRows": rows, "numTargetRowsInserted": rows, "numTargetRowsUpdated": 0, "numSourceRows": rows}
-            self._commit(0, "WRITE", metrics, schema, batch_tag, parts, attempt=attempt)
-            return metrics
+            obs = Observation()
+            values = [F.collect_set(F.to_json(F.array(*(F.col(c).cast("string") for c in self.partition_columns)))).alias("parts")] if self.partition_columns else []
+            first = evolution.conform(batch, schema, keep_extra=[ORDER]).observe(obs, F.count(F.lit(1)).alias("rows"), *values)
+            meta = {"operation": "WRITE", "metrics": {}, "schema_json": schema.json(), "batch_tag": batch_tag}
+
+            def count_rows(meta: dict) -> None:
+                seen = observed(obs)
+                rows = int(seen.get("rows", 0))
+                meta["metrics"] = {"numOutputRows": rows, "numTargetRowsInserted": rows, "numTargetRowsUpdated": 0, "numSourceRows": rows}
+                meta["partitions"] = [json.loads(part) for part in seen.get("parts") or []] if self.partition_columns else None
+
+            self._write(self._laid_out(first), meta, finalize=count_rows)
+            return meta["metrics"]
         table_schema = T.StructType.fromJson(json.loads(last.schema_json))
         schema = evolution.order_with_partitions(
             evolution.merge_schemas(table_schema, batch_data.schema, evolve), self.partition_columns
@@ -476,7 +450,7 @@ class ParquetTable:
             if n_src == 0:
                 return {"numSourceRows": 0, "numTargetRowsInserted": 0, "numTargetRowsUpdated": 0, "skipped": True}
             parts = [tuple(r[c] for c in self.partition_columns) for r in per_partition]
-            target = evolution.conform(self._visible(table_schema), schema, keep_extra=[ORDER])
+            target = evolution.conform(self._stored(table_schema), schema, keep_extra=[ORDER])
             cond = self._partition_filter(parts)
             if cond is not None:
                 target = target.filter(cond)
@@ -501,7 +475,6 @@ class ParquetTable:
                 merged = self._merge_partial(target, src, schema, match, ordered)
             seen_merged = Observation()
             merged = merged.observe(seen_merged, F.count(F.lit(1)).alias("rows"))
-            version = last.version + 1
             meta = {
                 "operation": "MERGE",
                 "schema_json": schema.json(),
@@ -521,10 +494,7 @@ class ParquetTable:
                     "numOutputRows": n_merged,
                 }
 
-            self._stage_and_publish(merged, schema, version, meta, finalize=count_matches)
-            self._commit(version, "MERGE", meta["metrics"], schema, batch_tag, meta["partitions"])
-            self.on_step("committed")
-            self._finish_stage(version)
+            self._write(self._laid_out(merged), meta, self._files_in, count_matches)
             return meta["metrics"]
         finally:
             src.unpersist()
@@ -566,7 +536,7 @@ class ParquetTable:
 
     def data_files(self) -> DataFrame:
         """Data files of the table: path, size and partition values, listed without reading them."""
-        if not storage.exists(self.data_path):
+        if not storage.exists(self.spark, self.data_path):
             return self.spark.createDataFrame([], "path string, length bigint")
         files = (
             self.spark.read.format("binaryFile")
@@ -602,7 +572,7 @@ class ParquetTable:
             return {"numRemovedFiles": 0, "numAddedFiles": 0}
         schema = self.schema()
         parts = [tuple(r[c] for c in self.partition_columns) for r in rows]
-        target = self._visible(schema)
+        target = self._stored(schema)
         cond = self._partition_filter(parts)
         if cond is not None:
             target = target.filter(cond)
@@ -619,7 +589,6 @@ class ParquetTable:
         salt = F.pmod(F.xxhash64(*[F.col(c) for c in schema.fieldNames() if not isinstance(schema[c].dataType, T.MapType)]), F.col("_files"))
         laid_out = target.withColumn("_salt", salt).repartition(*[F.col(c) for c in self.partition_columns], F.col("_salt"))
         laid_out = laid_out.drop("_salt", "_files").select(*schema.fieldNames(), ORDER)
-        version = self._next_version()
         removed = sum(int(r["files"]) for r in rows)
         added = sum(int(r["target_files"]) for r in rows)
         metrics = {"numRemovedFiles": removed, "numAddedFiles": added}
@@ -629,68 +598,37 @@ class ParquetTable:
             "schema_json": schema.json(),
             "partitions": [list(p) for p in parts],
         }
-        self._stage_and_publish(laid_out, schema, version, meta)
-        self._commit(version, "OPTIMIZE", metrics, schema, None, meta["partitions"])
-        self._finish_stage(version)
+        self._write(laid_out, meta, self._files_in)
         return metrics
 
-    def _has_leftovers(self) -> bool:
-        """Whether any stage or failed-write folder exists to look into."""
-        if storage.list_dirs(self.stage_root):
-            return True
-        return any(n.startswith("_temporary") or n.startswith(".spark-staging") for n in storage.list_dirs(self.data_path))
+    def unused_files(self) -> DataFrame:
+        """Files that no row of the table is in: of replaced versions and of writes that never completed.
 
-    def vacuum_candidates(self, retention_hours: float, now: dt.datetime | None = None) -> DataFrame:
-        """Files the table no longer uses and older than the retention.
+        Neither live data nor the history is among them.
+        """
+        found = []
+        for root in (self.stage_root, self.replaced_root):
+            found += [
+                (os.path.join(root, file.path), file.length, dt.datetime.fromtimestamp(file.modified_ms / 1000, dt.timezone.utc))
+                for file in storage.list_files(self.spark, root)
+                if file.path.endswith(".parquet")
+            ]
+        return self.spark.createDataFrame(found, "path string, length bigint, modificationTime timestamp")
 
-        On this layout every file under ``data`` is live; unused files are
-        stages that never completed and Spark's leftovers of failed writes.
-        The history and live data are never candidates.
+    def vacuum(self, retention_hours: float, dry_run: bool = False, now: dt.datetime | None = None) -> DataFrame:
+        """Delete unused files older than the retention; returns them with whether each was ``deleted``.
+
+        Only what this process wrote is deleted. Files that earlier runs left are
+        listed, for whoever owns the storage to delete.
         """
-        now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        cutoff = now - dt.timedelta(hours=float(retention_hours))
-        schema = "path string, length bigint, modificationTime timestamp"
-        frames = []
-        if storage.exists(self.stage_root):
-            frames.append(
-                self.spark.read.format("binaryFile")
-                .option("recursiveFileLookup", "true")
-                .load(self.stage_root)
-                .select("path", "length", "modificationTime")
-            )
-        for name in storage.list_dirs(self.data_path):
-            if name.startswith("_temporary") or name.startswith(".spark-staging"):
-                leftovers = os.path.join(self.data_path, name)
-                frames.append(
-                    self.spark.read.format("binaryFile")
-                    .option("recursiveFileLookup", "true")
-                    .load(leftovers)
-                    .select("path", "length", "modificationTime")
-                )
-        if not frames:
-            return self.spark.createDataFrame([], schema)
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out.filter(F.col("modificationTime") < F.lit(cutoff))
-
-    def vacuum(self, retention_hours: float, dry_run: bool = False) -> DataFrame:
-        """Delete (or with ``dry_run`` only list) unused files older than the retention."""
-        candidates = self.vacuum_candidates(retention_hours)
-        if dry_run:
-            return candidates
-        if not self._has_leftovers():
-            self._commit(self._next_version(), "VACUUM END", {"numDeletedFiles": 0}, self.schema())
-            return candidates
-        listed = candidates.cache()
-
-        def delete(rows) -> None:
-            from changeflow.sinks import storage as st
-
-            for r in rows:
-                st.remove_file(r.path)
-
-        listed.foreachPartition(delete)
-        n = listed.count()
-        self._commit(self._next_version(), "VACUUM END", {"numDeletedFiles": n}, self.schema())
-        return listed
+        now = now or dt.datetime.now(dt.timezone.utc)
+        past = self.unused_files().filter(F.col("modificationTime") < F.lit(now - dt.timedelta(hours=float(retention_hours)))).collect()
+        is_own = lambda path: os.path.basename(path) in _OWN_FILES or any(path.startswith(f"{stage}/") for stage in _OWN_STAGES)
+        own = {row.path for row in past if not dry_run and is_own(row.path)}
+        for path in own:
+            storage.remove_tree(self.spark, path)
+        if not dry_run:
+            self._commit(self._next_version(), "VACUUM END", {"numDeletedFiles": len(own)}, self.schema())
+        return self.spark.createDataFrame(
+            [(*row, row.path in own) for row in past], "path string, length bigint, modificationTime timestamp, deleted boolean"
+        )

@@ -39,7 +39,7 @@ def land_by_day(df: DataFrame, folder: str, ts_col: str = "_kafka_timestamp") ->
     landed = df.withColumn(BATCH_DAY, F.coalesce(timefmt.utc_date(ts_col), F.to_date(F.lit("1970-01-01"))))
     landed.write.mode("overwrite").partitionBy(BATCH_DAY).parquet(folder)
     prefix = f"{BATCH_DAY}="
-    names = [n[len(prefix):] for n in storage.list_dirs(folder) if n.startswith(prefix)]
+    names = [n[len(prefix):] for n in storage.list_dirs(df.sparkSession, folder) if n.startswith(prefix)]
     return sorted(dt.date.fromisoformat(n) for n in names if n != "__HIVE_DEFAULT_PARTITION__")
 
 

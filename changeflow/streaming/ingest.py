@@ -6,8 +6,10 @@ Two ways to drive a pipeline:
   frames) as a Structured Streaming source with a checkpoint and drains what
   is available (``trigger(availableNow=True)``). Each micro-batch is processed
   in ``foreachBatch``; a batch larger than the pipeline's offset bound is cut
-  into bounded sub-batches by offset. A later run over the same checkpoint
-  reads only new input, and a batch that failed is replayed.
+  into bounded ones by offset, each written and recorded on its own. A later run
+  over the same checkpoint reads only new input and takes up a batch that failed
+  where it stopped. The source bounds what a micro-batch reads: a live topic by
+  offsets, a landed one by files.
 * :func:`run_planned` follows a stored offset plan, one row per (batch,
   partition) with ``[start_offset, end_offset)`` and a committed flag, as a
   Kafka source's checkpoint records it. It resumes after the last committed
@@ -25,7 +27,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -166,12 +168,14 @@ class TopicSource:
 
     path: str
     registry: reg.Registry
+    # how many landed files one micro-batch reads at most; None for all that are there
+    max_files_per_trigger: int | None = None
 
     def payload(self, topic: str) -> list[str]:
         return [f["name"] for f in self.registry.reader_schema(f"{topic}-value")["fields"]]
 
-    def stream(self, spark: SparkSession, topic: str) -> DataFrame:
-        return tp.for_topic(tp.read_topic_stream(spark, self.path), topic)
+    def stream(self, spark: SparkSession, topic: str, max_offsets: int) -> DataFrame:
+        return tp.for_topic(tp.read_topic_stream(spark, self.path, self.max_files_per_trigger), topic)
 
     def batch(self, spark: SparkSession, topic: str) -> DataFrame:
         return tp.for_topic(tp.read_topic(spark, self.path), topic)
@@ -200,14 +204,12 @@ class TopicSource:
 class KafkaSource(TopicSource):
     """A live Kafka topic (needs the Kafka connector), decoded like a landed one.
 
-    ``path`` holds the bootstrap servers; the pipeline's offset bound is
-    passed to Kafka as ``maxOffsetsPerTrigger``.
+    ``path`` holds the bootstrap servers; a pipeline's offset bound is what
+    Kafka gives to one micro-batch.
     """
 
-    max_offsets_per_trigger: int | None = None
-
-    def stream(self, spark: SparkSession, topic: str) -> DataFrame:
-        return tp.read_kafka_stream(spark, self.path, topic, self.max_offsets_per_trigger)
+    def stream(self, spark: SparkSession, topic: str, max_offsets: int) -> DataFrame:
+        return tp.read_kafka_stream(spark, self.path, topic, max_offsets)
 
     def batch(self, spark: SparkSession, topic: str) -> DataFrame:
         raise NotImplementedError("offset plans are followed on landed topics")
@@ -220,7 +222,7 @@ class FrameSource:
     path: str
     schema: T.StructType
 
-    def stream(self, spark: SparkSession, topic: str) -> DataFrame:
+    def stream(self, spark: SparkSession, topic: str, max_offsets: int) -> DataFrame:
         return spark.readStream.schema(self.schema).parquet(tp.stream_path(self.path))
 
     def split(self, frames: DataFrame, topic: str) -> tuple[DataFrame, DataFrame | None]:
@@ -230,9 +232,53 @@ class FrameSource:
 # ---------------------------------------------------------------- streaming run
 
 
-def _query_id(checkpoint: str) -> str:
+def _query_id(spark: SparkSession, checkpoint: str) -> str:
     """The id of the checkpoint's query. Batch tags begin with it, so a new checkpoint never repeats old tags."""
-    return json.loads(storage.read_text(os.path.join(checkpoint, "metadata")).splitlines()[0])["id"]
+    return json.loads(storage.read_text(spark, os.path.join(checkpoint, "metadata")).splitlines()[0])["id"]
+
+
+class BoundedBatches:
+    """Cuts the micro-batches of a checkpoint into bounded ones, and remembers the cuts.
+
+    The offsets of each bounded batch are stored beside the checkpoint before it
+    is written. When a crashed run's micro-batch is replayed, its bounded batches
+    are the same as before, whatever the bound is now; only what had not been
+    planned yet is cut anew.
+    """
+
+    def __init__(self, spark: SparkSession, pipeline: Pipeline, columns: tuple[str, str]):
+        self.spark, self.pipeline = spark, pipeline
+        self.partition, self.offset = columns
+        self.folder = os.path.join(pipeline.checkpoint_path, "bounded")
+
+    def _within(self, cut: list[list[int]]) -> F.Column:
+        inside = F.lit(False)
+        for partition, start, end in cut:
+            inside = inside | ((F.col(self.partition) == partition) & F.col(self.offset).between(start, end - 1))
+        return inside
+
+    def of(self, batch: DataFrame, batch_id: int) -> Iterator[tuple[int, DataFrame]]:
+        """The bounded batches that hold messages, numbered, in order."""
+        folder = os.path.join(self.folder, str(batch_id))
+        numbers = sorted(int(name.removesuffix(".json")) for name in storage.list_names(self.spark, folder) if name.endswith(".json"))
+        planned = [json.loads(storage.read_text(self.spark, os.path.join(folder, f"{number}.json"))) for number in numbers]
+        for number, cut in zip(numbers, planned):
+            yield number, batch.filter(self._within(cut))
+        rest = batch
+        for cut in planned:
+            rest = rest.filter(~self._within(cut))
+        messages = rest.select(F.lit(self.pipeline.topic).alias("topic"), F.col(self.partition).alias("partition"), F.col(self.offset).alias("offset"))
+        bounds = messages.groupBy("topic", "partition").agg(F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"))
+        plan = ranges.bounded_plan(bounds, self.pipeline.max_offsets_per_trigger).persist()
+        filled = {row[0] for row in ranges.assign(messages, plan, ["batch_id"]).select("batch_id").distinct().collect()}
+        cuts: dict[int, list[list[int]]] = {}
+        for row in plan.collect():
+            if row.batch_id in filled:
+                cuts.setdefault(row.batch_id, []).append([row.partition, row.start_offset, row.end_offset])
+        plan.unpersist()
+        for number, (_, cut) in enumerate(sorted(cuts.items()), max(numbers, default=-1) + 1):
+            storage.write_text(self.spark, os.path.join(folder, f"{number}.json"), json.dumps(cut))
+            yield number, batch if len(cuts) == 1 and not planned else batch.filter(self._within(cut))
 
 
 def run_stream(
@@ -247,52 +293,38 @@ def run_stream(
     table = table_for(spark, pipeline, on_step)
     report = RunReport()
     side = quarantine_path(pipeline)
-    identity = "_kafka_offset" if isinstance(source, FrameSource) else "offset"
-    part_col = "_kafka_partition" if isinstance(source, FrameSource) else "partition"
+    is_topic = isinstance(source, TopicSource)
+    bounded = BoundedBatches(spark, pipeline, ("partition", "offset") if is_topic else ("_kafka_partition", "_kafka_offset"))
+
+    def write(part: DataFrame, tag: str) -> dict:
+        if not is_topic:
+            return {"write": write_batch(table, pipeline, part, tag)}
+        decoded = source.decoded(part, pipeline.topic).persist()
+        try:
+            classified = source.classified(decoded)
+            # a message may have landed more than once
+            counts = classified.select("reason", *tp.IDENTITY).distinct().groupBy("reason").count().collect()
+            if any(r.reason not in (None, "tombstone") for r in counts):
+                quarantine(classified, side, tag)
+            written = {}
+            if any(r.reason is None for r in counts):
+                written = {"write": write_batch(table, pipeline, source.valid_rows(decoded, pipeline.topic), tag)}
+            return {(r.reason or "valid"): r["count"] for r in counts} | written
+        finally:
+            decoded.unpersist()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tag = f"{_query_id(pipeline.checkpoint_path)}:{batch_id}"
         batch = batch.persist()
         try:
-            bounds = batch.groupBy(F.col(part_col).alias("partition")).agg(
-                F.min(identity).alias("min_offset"), F.max(identity).alias("max_offset")
-            ).withColumn("topic", F.lit(pipeline.topic))
-            plan = ranges.bounded_plan(bounds, pipeline.max_offsets_per_trigger).collect()
-            if not plan:
-                return
-            sub_ids = sorted({r.batch_id for r in plan})
-            for sub in sub_ids:
-                if len(sub_ids) == 1:
-                    part = batch
-                else:
-                    cond = F.lit(False)
-                    for r in plan:
-                        if r.batch_id == sub:
-                            cond = cond | (
-                                (F.col(part_col) == r.partition)
-                                & (F.col(identity) >= r.start_offset)
-                                & (F.col(identity) < r.end_offset)
-                            )
-                    part = batch.filter(cond)
-                sub_tag = f"{tag}:{sub}"
-                info = {"batch_id": batch_id, "sub_batch": sub}
-                if isinstance(source, TopicSource):
-                    decoded = source.decoded(part, pipeline.topic).persist()
-                    classified = source.classified(decoded)
-                    # a message may have landed more than once
-                    counts = classified.select("reason", *tp.IDENTITY).distinct().groupBy("reason").count().collect()
-                    info.update({(r.reason or "valid"): r["count"] for r in counts})
-                    if any(r.reason not in (None, "tombstone") for r in counts):
-                        quarantine(classified, side, sub_tag)
-                    info["write"] = write_batch(table, pipeline, source.valid_rows(decoded, pipeline.topic), sub_tag)
-                    decoded.unpersist()
-                else:
-                    info["write"] = write_batch(table, pipeline, part, sub_tag)
-                report.batches.append(info)
+            for number, part in bounded.of(batch, batch_id):
+                tag = f"{_query_id(spark, pipeline.checkpoint_path)}:{batch_id}:{number}"
+                table.recover()
+                if tag not in table.tags():  # else an earlier run wrote it and stopped before the stream's own commit
+                    report.batches.append({"batch_id": batch_id, "sub_batch": number} | write(part, tag))
         finally:
             batch.unpersist()
 
-    drain.run_available_now(source.stream(spark, pipeline.topic), handle, pipeline.checkpoint_path)
+    drain.run_available_now(source.stream(spark, pipeline.topic, pipeline.max_offsets_per_trigger), handle, pipeline.checkpoint_path)
     if maintenance and report.batches:
         report.maintenance = maintain(table, pipeline)
     return report
@@ -312,7 +344,7 @@ def restore_plan(spark: SparkSession, pipeline: Pipeline, stored: DataFrame, kee
     run resumes after them; otherwise every planned batch is still to run.
     """
     plan_path = os.path.join(pipeline.checkpoint_path, "plan")
-    if storage.exists(plan_path):
+    if storage.exists(spark, plan_path):
         return
     columns = ("batch_id bigint", "topic string", "partition int", "start_offset bigint", "end_offset bigint")
     stored.select(*(F.col(name).cast(kind).alias(name) for name, kind in map(str.split, columns))).write.parquet(plan_path)
@@ -327,7 +359,7 @@ def planned_batches(spark: SparkSession, pipeline: Pipeline) -> tuple[DataFrame,
     ids = sorted(r.batch_id for r in plan.select("batch_id").distinct().collect())
     commits = _commits_path(pipeline)
     done = set()
-    if storage.exists(commits):
+    if storage.exists(spark, commits):
         done = {r.batch_id for r in spark.read.schema("batch_id bigint").parquet(commits).collect()}
     return plan, ids, done
 
@@ -422,8 +454,9 @@ def run_planned(
         i = todo.index(crash_before_commit)
         segments = [todo[:i], [crash_before_commit]]
     for seg in [s for s in segments if s]:
-        written = table.tags()
-        pending = [b for b in seg if f"{pipeline.name}:{b}" not in written]
+        # an append replaces what a run wrote and did not commit; merged batches stay merged
+        kept = table.tags() if pipeline.mode == "upsert" else table.tags_beside({f"{pipeline.name}:{b}" for b in seg})
+        pending = [b for b in seg if f"{pipeline.name}:{b}" not in kept]
         if pending:
             part = landed.filter(F.col("batch_id").isin(pending))
             valid = flatten(dec.valid_only(part), payload + ["batch_id"]).withColumnRenamed("batch_id", BATCH)

@@ -91,19 +91,22 @@ def compaction_effect(spark: SparkSession, folder: str) -> DataFrame:
 STAGE_STARTS = ("2026-11-11 12:00:00", "2026-11-21 12:00:00")
 
 
-def staged_orders(spark: SparkSession, folder: str, starts: Sequence[str]) -> DataFrame:
-    """The landed orders messages with their ``stage``: how many of ``starts`` had passed when they landed.
+def staged(messages: DataFrame, starts: Sequence[str]) -> DataFrame:
+    """Landed messages with their ``stage``: how many of ``starts`` had passed when they landed.
 
-    A partition's stage ends with its last offset from before the next start.
+    A topic partition's stage ends with its last offset from before the next start.
     """
-    messages = tp.for_topic(common.topic(spark, folder), common.ORDERS_TOPIC)
     ends = [F.max(F.when(F.col("timestamp") < F.lit(s).cast("timestamp"), F.col("offset"))) for s in starts]
     stage = F.size(F.filter("ends", lambda end: end.isNull() | (F.col("offset") > end)))
-    return messages.join(messages.groupBy("partition").agg(F.array(*ends).alias("ends")), "partition").select(
+    return messages.join(messages.groupBy("topic", "partition").agg(F.array(*ends).alias("ends")), ["topic", "partition"]).select(
         *messages.columns, stage.alias("stage")
     )
 
 
+def staged_orders(spark: SparkSession, folder: str, starts: Sequence[str]) -> DataFrame:
+    return staged(tp.for_topic(common.topic(spark, folder), common.ORDERS_TOPIC), starts)
+
+
 def orders_scheduled_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Four runs over one checkpoint and table, the third without new messages: what each read and changed."""
     root = work_dir(spark, "orders_scheduled_runs")
@@ -332,8 +335,11 @@ def ingest_all_declared(spark: SparkSession, folder: str) -> DataFrame:
         p.resolved_transforms()
     source = topic_source(spark, folder)
     out = []
+    reports = ingest.run_many(spark, pipelines, source)
     for p in pipelines:
-        report = ingest.run_stream(spark, p, source)
+        report = reports[p.name]
+        if isinstance(report, Exception):  # the others' tables are complete by now
+            raise report
         table = ingest.table_for(spark, p).read()
         keys = table.select(*p.primary_keys).distinct().count() if p.primary_keys else None
         out.append((p.name, p.topic, p.mode, report.total("valid"), keys, table.count()))

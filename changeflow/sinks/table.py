@@ -154,6 +154,10 @@ class ParquetTable:
         """The current rows, with the recorded schema; nothing is inferred from paths."""
         return self._stored(self.schema()).drop(ORDER)
 
+    def origins(self) -> DataFrame:
+        """The rows of an upserted table with the (offset, timestamp, partition) of the message each came from, as ``origin``."""
+        return self._stored(self.schema()).withColumnRenamed(ORDER, "origin")
+
     def _stored(self, schema: T.StructType) -> DataFrame:
         """The rows with the hidden order column."""
         return self.spark.read.schema(T.StructType([*schema.fields, T.StructField(ORDER, ORDER_TYPE, True)])).parquet(self.data_path)

@@ -25,16 +25,19 @@ After the run the table is compacted and vacuumed as declared.
 
 from __future__ import annotations
 
+import hashlib
 import json
+import logging
 import os
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changeflow.functions.jsontext import complete_object
+from changeflow.functions.jsontext import complete_object, infer_shape
 from changeflow.operators import dedup
 from changeflow.operators import decode as dec
 from changeflow.operators import transforms as tf
@@ -46,6 +49,9 @@ from changeflow.sources import topic as tp
 from changeflow.spec import Pipeline
 from changeflow.streaming import drain
 
+LOG = logging.getLogger(__name__)
+
+
 @dataclass
 class RunReport:
     """What a run did, batch by batch."""
@@ -73,19 +79,38 @@ def flatten(decoded: DataFrame, payload: list[str]) -> DataFrame:
 def parse_json_columns(df: DataFrame, pipeline: Pipeline) -> DataFrame:
     """Keep ``string`` JSON columns as text; parse ``struct`` ones into one struct column each.
 
-    A struct column needs a declared DDL in ``json_schemas``; text that is
-    not one complete JSON object gives a NULL struct.
+    Text that is not one complete JSON object gives a NULL struct. A struct column
+    without a shape, declared in ``json_schemas`` or inferred, is left out: it joins
+    the table once a run has seen an object to take a shape from.
     """
     for column, mode in dict(pipeline.json_columns).items():
         if mode != "struct" or column not in df.columns:
             continue
         ddl = dict(pipeline.json_schemas).get(column)
-        if ddl is None:
-            raise ValueError(f"JSON column {column!r} is declared as a struct without a schema")
-        df = df.withColumn(column, parse_json_struct(F.col(column), ddl))
+        df = df.drop(column) if ddl is None else df.withColumn(column, parse_json_struct(F.col(column), ddl))
     return df
 
 
+def with_json_shapes(spark: SparkSession, pipeline: Pipeline, rows: Callable[[], DataFrame]) -> Pipeline:
+    """The pipeline with a shape for every struct column, as far as any is known.
+
+    A shape that isn't declared is inferred from ``rows`` and kept with the
+    checkpoint, so later runs write the same struct whatever members they bring.
+    """
+    open_columns = {c for c, mode in dict(pipeline.json_columns).items() if mode == "struct"} - set(dict(pipeline.json_schemas))
+    if not open_columns:
+        return pipeline
+    path = os.path.join(pipeline.checkpoint_path, "json-shapes")
+    stored = [json.loads(storage.read_text(spark, os.path.join(path, name))) for name in storage.list_names(spark, path) if name.endswith(".json")]
+    shapes = {column: ddl for shape in stored for column, ddl in shape.items()}
+    frame = rows() if open_columns - set(shapes) else None
+    for column in sorted(open_columns - set(shapes)):
+        if column in frame.columns and (ddl := infer_shape(frame, column)).startswith("STRUCT"):
+            storage.write_text(spark, os.path.join(path, f"{len(shapes)}.json"), json.dumps({column: ddl}))
+            shapes[column] = ddl
+    return replace(pipeline, json_schemas={**dict(pipeline.json_schemas), **shapes})
+
+
 def parse_json_struct(text: F.Column, ddl: str) -> F.Column:
     """A struct of the declared shape from JSON object text; NULL for anything else."""
     return F.when(complete_object(text).isNotNull(), F.from_json(text, ddl))
@@ -296,7 +321,7 @@ def run_stream(
     is_topic = isinstance(source, TopicSource)
     bounded = BoundedBatches(spark, pipeline, ("partition", "offset") if is_topic else ("_kafka_partition", "_kafka_offset"))
 
-    def write(part: DataFrame, tag: str) -> dict:
+    def write(pipeline: Pipeline, part: DataFrame, tag: str) -> dict:
         if not is_topic:
             return {"write": write_batch(table, pipeline, part, tag)}
         decoded = source.decoded(part, pipeline.topic).persist()
@@ -316,11 +341,13 @@ def run_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
+            rows = lambda: source.valid_rows(source.decoded(batch, pipeline.topic), pipeline.topic) if is_topic else batch
+            shaped = with_json_shapes(spark, pipeline, rows)
             for number, part in bounded.of(batch, batch_id):
                 tag = f"{_query_id(spark, pipeline.checkpoint_path)}:{batch_id}:{number}"
                 table.recover()
                 if tag not in table.tags():  # else an earlier run wrote it and stopped before the stream's own commit
-                    report.batches.append({"batch_id": batch_id, "sub_batch": number} | write(part, tag))
+                    report.batches.append({"batch_id": batch_id, "sub_batch": number} | write(shaped, part, tag))
         finally:
             batch.unpersist()
 
@@ -330,6 +357,62 @@ def run_stream(
     return report
 
 
+def run_many(
+    spark: SparkSession,
+    pipelines: Sequence[Pipeline],
+    source: TopicSource | FrameSource,
+    at_once: int = 4,
+    on_step: Callable[[Pipeline, str], None] | None = None,
+    maintenance: bool = True,
+) -> dict[str, RunReport | Exception]:
+    """Run several pipelines in one job, each with its own table and checkpoint, ``at_once`` at a time.
+
+    Every pipeline is tried. One that fails gives its error in place of a
+    report and is taken up by the next run where it stopped.
+    """
+
+    def run(pipeline: Pipeline) -> RunReport | Exception:
+        step = (lambda name: on_step(pipeline, name)) if on_step else None
+        try:
+            return run_stream(spark, pipeline, source, step, maintenance)
+        except Exception as error:  # reported to the caller beside the other results
+            LOG.error("pipeline %s on topic %s failed: %s", pipeline.name, pipeline.topic, str(error).splitlines()[0])
+            return error
+
+    with ThreadPoolExecutor(at_once) as pool:
+        return dict(zip([p.name for p in pipelines], pool.map(run, pipelines)))
+
+
+# ---------------------------------------------------------------- quarantine
+
+
+def replay_quarantine(spark: SparkSession, pipeline: Pipeline, source: TopicSource, work: str) -> DataFrame:
+    """Decode the quarantined messages again, with schemas that were registered since, and write what is valid now.
+
+    Returns every message of the quarantine as decoded, with the ``reason`` of those
+    still invalid. Merges follow offset order, so a recovered message never
+    takes the place of a newer change. Recovered messages leave the quarantine; a
+    replay that recovers nothing changes nothing.
+    """
+    side, folder = quarantine_path(pipeline), os.path.join(work, "replayed")
+    kind = "topic string, partition int, offset bigint, key binary, timestamp timestamp, schema_id int, reason string, raw binary, batch_tag string"
+    files = sorted(file.path for file in storage.list_files(spark, side) if file.path.endswith(".parquet"))
+    kept = spark.read.schema(kind).parquet(side) if files else spark.createDataFrame([], kind)
+    messages = tp.distinct_messages(kept).withColumn("value", F.col("raw")).select("key", "value", *tp.IDENTITY, "timestamp")
+    decoded = source.decoded(messages, pipeline.topic)
+    decoded.write.parquet(folder)
+    decoded = spark.read.schema(decoded.schema).parquet(folder)
+    if decoded.filter("reason is null").isEmpty():
+        return decoded
+    # the same files give the same tag, so a replay that is repeated after a crash adds nothing
+    tag = "replay:" + hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
+    rows = source.valid_rows(decoded, pipeline.topic)
+    write_batch(table_for(spark, pipeline), with_json_shapes(spark, pipeline, lambda: rows), rows, tag)
+    quarantine(decoded, side, tag)
+    storage.move_files(spark, files, side, os.path.join(pipeline.target_path, "replayed", tag.replace(":", "-")))
+    return decoded
+
+
 # ---------------------------------------------------------------- planned run
 
 
@@ -446,6 +529,7 @@ def run_planned(
         T.StructType([f for f in landed.schema.fields if f.name != "batch_id"] + [T.StructField("batch_id", T.LongType())])
     ).parquet(folder)
     payload = source.payload(pipeline.topic)
+    pipeline = with_json_shapes(spark, pipeline, lambda: flatten(dec.valid_only(landed), payload))
     # Consecutive batches are written together: an append never changes earlier
     # rows and merges follow offset order, so one write per run segment gives
     # the table that batch-by-batch writes give. A crash point ends a segment.

@@ -62,6 +62,36 @@ def checkpoint_resume(spark: SparkSession, folder: str) -> DataFrame:
     return joined.select("p.pipeline", "p.topic", "p.partition", "p.offset", "u.batch_id")
 
 
+def offset_range_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """What each stopped pipeline still has to read, as offset ranges in the form of a stream's checkpoint.
+
+    One row per planned batch that isn't committed, and one for what follows
+    the plan, over every partition of the pipeline's topics.
+    """
+    plan = common.checkpoints(spark, folder)
+    landed = ranges.partition_bounds(common.topic(spark, folder))
+    planned = plan.groupBy("pipeline", "topic", "partition").agg(F.max("end_offset").alias("planned_end"))
+    topics = plan.select("pipeline", "topic").distinct()
+    known = landed.join(topics, "topic").join(planned, ["pipeline", "topic", "partition"], "full")
+    start = F.coalesce("planned_end", "min_offset")
+    later = known.select(
+        "pipeline", F.lit(None).cast("bigint").alias("batch_id"), "topic", "partition",
+        start.alias("start_offset"), F.greatest(start, F.col("max_offset") + 1).alias("end_offset"),
+    )
+    todo = plan.filter(~F.col("committed")).select(*later.columns).unionByName(later)
+    by_topic = todo.groupBy("pipeline", "batch_id", "topic").agg(
+        F.array_sort(F.collect_list(F.struct("partition", "start_offset", "end_offset"))).alias("parts")
+    )
+
+    def offsets(which: str) -> F.Column:
+        of_topic = lambda parts: F.map_from_entries(F.transform(parts, lambda part: F.struct(part["partition"].cast("string"), part[which])))
+        return F.to_json(F.map_from_entries(F.transform("topics", lambda t: F.struct(t["topic"], of_topic(t["parts"])))))
+
+    return by_topic.groupBy("pipeline", "batch_id").agg(F.array_sort(F.collect_list(F.struct("topic", "parts"))).alias("topics")).select(
+        "pipeline", "batch_id", offsets("start_offset").alias("starting_offsets"), offsets("end_offset").alias("ending_offsets")
+    )
+
+
 def skip_empty_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Messages inside each planned batch; a batch with none writes nothing."""
     plan = common.checkpoints(spark, folder)

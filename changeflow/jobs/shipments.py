@@ -232,8 +232,44 @@ def shipments_struct_infer(spark: SparkSession, folder: str) -> DataFrame:
         shipments_pipeline(spark, folder, root), mode="append", primary_keys=(), json_schemas={"metadata": shape}
     )
     ingest.run_stream(spark, pipeline, ingest.FrameSource(common.path(folder, "shipment_changes"), common.SHIPMENT_SCHEMA))
-    table = ingest.table_for(spark, pipeline).read()
-    return table.agg(F.array(*leaves(F.col("metadata"), table.schema["metadata"].dataType)).alias("fields")).selectExpr("inline(fields)")
+    return filled_fields(ingest.table_for(spark, pipeline).read(), "metadata")
+
+
+def filled_fields(table: DataFrame, column: str) -> DataFrame:
+    """Per leaf field of a struct column the rows that have a value there."""
+    fields = F.array(*leaves(F.col(column), table.schema[column].dataType))
+    return table.agg(fields.alias("fields")).selectExpr("inline(fields)")
+
+
+def shipments_struct_reuse(spark: SparkSession, folder: str) -> DataFrame:
+    """Two runs that bring different JSON members into one struct column, whose shape the first one inferred."""
+    root = work_dir(spark, "shipments_struct_reuse")
+    landing = os.path.join(root, "frames")
+    pipeline = with_overrides(shipments_pipeline(spark, folder, root), mode="append", primary_keys=(), json_schemas={}, optimize_after_write=False)
+    found = []
+    for with_places in (False, True):
+        landed = common.shipments(spark, folder).filter(F.coalesce(F.col("metadata").contains("geo"), F.lit(False)) == with_places)
+        landed.write.mode("append").parquet(landing)
+        ingest.run_stream(spark, pipeline, ingest.FrameSource(landing, common.SHIPMENT_SCHEMA))
+        # counted now, as the table goes on growing
+        counts = filled_fields(ingest.table_for(spark, pipeline).read(), "metadata").collect()
+        found.append({row.field: row.filled for row in counts})
+    first, both = found
+    return spark.createDataFrame([(field, n, both[field] - n) for field, n in first.items()], "field string, run1_rows bigint, run2_rows bigint")
+
+
+def order_fulfilment(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each order's shipments are; orders without shipments and shipments of unknown orders included."""
+    states = dedup.latest_per_key(common.shipments(spark, folder).filter("shipment_id is not null"), ["shipment_id"])
+    shipped = states.filter("order_id is not null").groupBy("order_id").agg(
+        F.count("*").alias("shipments"), F.count_if(F.col("status") == "delivered").alias("delivered"), F.max("_kafka_timestamp").alias("last_change_at")
+    )
+    change = F.struct("offset", "timestamp", "partition")
+    orders = common.decoded(spark, folder, common.ORDERS_TOPIC).groupBy("order_id").agg(F.max_by("status", change).alias("order_status"))
+    none = F.lit(0).cast("bigint")
+    return orders.join(shipped, "order_id", "full").select(
+        "order_id", "order_status", F.coalesce("shipments", none).alias("shipments"), F.coalesce("delivered", none).alias("delivered"), "last_change_at"
+    )
 
 
 # Reference SQL (DuckDB) for the shipment jobs, over the shipment_changes table.

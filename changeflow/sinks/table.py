@@ -32,6 +32,8 @@ import json
 import os
 import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -503,6 +505,30 @@ class ParquetTable:
         finally:
             src.unpersist()
 
+    def delete(self, gone: DataFrame, keys: Sequence[str]) -> dict:
+        """Remove the rows whose keys are in ``gone`` (NULL matching NULL), as one version.
+
+        Only partitions that hold such rows are rewritten. Without any, nothing is written.
+        """
+        self.recover()
+        schema = self.schema()
+        gone = gone.select(*(F.col(key).alias(f"_gone_{i}") for i, key in enumerate(keys))).distinct()
+        same = reduce(and_, (F.col(key).eqNullSafe(F.col(f"_gone_{i}")) for i, key in enumerate(keys)))
+        stored = self._stored(schema)
+        hit = stored.select(*schema.names, F.col("_metadata.file_path").alias("_path")).join(gone, same, "left_semi")
+        below = F.regexp_extract("_path", "/data/(?:(.*)/)?[^/]*$", 1)
+        folder = F.url_decode(F.regexp_replace(below, r"\+", "%2B"))  # names of files come as URLs
+        touched = hit.groupBy(*self.partition_columns, folder.alias("_folder")).count().collect()
+        if not touched:
+            return {"numDeletedRows": 0}
+        condition = self._partition_filter([tuple(row[c] for c in self.partition_columns) for row in touched])
+        target = stored if condition is None else stored.filter(condition)
+        kept = target.join(gone, same, "left_anti")
+        metrics = {"numDeletedRows": sum(row["count"] for row in touched)}
+        folders = {row["_folder"] for row in touched}  # a partition may be left without rows, and so without new files
+        self._write(self._laid_out(kept), {"operation": "DELETE", "metrics": metrics, "schema_json": schema.json()}, lambda _: self._files_in(folders))
+        return metrics
+
     def _prepare_batch_keep_order(self, df: DataFrame) -> DataFrame:
         out = df
         for c in self.partition_columns:

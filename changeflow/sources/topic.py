@@ -13,6 +13,7 @@ live topic with the same columns.
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,6 +81,27 @@ def read_kafka_stream(
     return reader.load().select(*[c.name for c in TOPIC_SCHEMA.fields])
 
 
+def offsets_json(ranges: dict[str, dict[int, int]]) -> str:
+    """Offsets by topic and partition as Kafka's source and its checkpoints write them."""
+    ordered = {topic: {str(p): ranges[topic][p] for p in sorted(ranges[topic])} for topic in sorted(ranges)}
+    return json.dumps(ordered, separators=(",", ":"))
+
+
+def kafka_range_options(bootstrap_servers: str, topic: str, bounds: dict[int, tuple[int, int]]) -> dict[str, str]:
+    """Options of a batch read of exactly these offsets, from the first up to but without the second, per partition."""
+    return {
+        "kafka.bootstrap.servers": bootstrap_servers,
+        "assign": json.dumps({topic: sorted(bounds)}, separators=(",", ":")),
+        "startingOffsets": offsets_json({topic: {p: start for p, (start, _) in bounds.items()}}),
+        "endingOffsets": offsets_json({topic: {p: end for p, (_, end) in bounds.items()}}),
+    }
+
+
+def read_kafka(spark: SparkSession, options: dict[str, str]) -> DataFrame:
+    """Batch read of a live topic with a landed one's columns. Needs the Kafka connector on the classpath."""
+    return spark.read.format("kafka").options(**options).load().select(*[c.name for c in TOPIC_SCHEMA.fields])
+
+
 def distinct_messages(df: DataFrame) -> DataFrame:
     """One row per message identity; landed copies are identical rows."""
     return df.dropDuplicates(IDENTITY)

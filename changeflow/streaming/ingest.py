@@ -205,6 +205,13 @@ class TopicSource:
     def batch(self, spark: SparkSession, topic: str) -> DataFrame:
         return tp.for_topic(tp.read_topic(spark, self.path), topic)
 
+    def within(self, spark: SparkSession, topic: str, bounds: dict[int, tuple[int, int]]) -> DataFrame:
+        """The messages of these offsets, from the first up to but without the second, per partition."""
+        needed = F.lit(False)
+        for partition, (start, end) in bounds.items():
+            needed = needed | ((F.col("partition") == partition) & (F.col("offset") >= start) & (F.col("offset") < end))
+        return self.batch(spark, topic).filter(needed)
+
     def split(self, messages: DataFrame, topic: str) -> tuple[DataFrame, DataFrame]:
         """(flat valid rows, every message classified) of a set of messages.
 
@@ -237,7 +244,10 @@ class KafkaSource(TopicSource):
         return tp.read_kafka_stream(spark, self.path, topic, max_offsets)
 
     def batch(self, spark: SparkSession, topic: str) -> DataFrame:
-        raise NotImplementedError("offset plans are followed on landed topics")
+        return tp.read_kafka(spark, {"kafka.bootstrap.servers": self.path, "subscribe": topic})
+
+    def within(self, spark: SparkSession, topic: str, bounds: dict[int, tuple[int, int]]) -> DataFrame:
+        return tp.read_kafka(spark, tp.kafka_range_options(self.path, topic, bounds))
 
 
 @dataclass(frozen=True)
@@ -476,15 +486,12 @@ def land_batches(
 ) -> None:
     """Decode the messages of the given planned batches once, landed by batch id.
 
-    The scan starts at each partition's first offset that these batches need,
-    so what was committed is not read again.
+    Each partition is read from the first offset that these batches need to the
+    last, so what was committed is not read again.
     """
     plan = plan.filter(F.col("batch_id").isin(batch_ids))
-    starts = plan.groupBy("partition").agg(F.min("start_offset").alias("first")).collect()
-    needed = F.lit(False)
-    for row in starts:
-        needed = needed | ((F.col("partition") == row.partition) & (F.col("offset") >= row.first))
-    messages = source.batch(spark, pipeline.topic).filter(needed)
+    bounds = plan.groupBy("partition").agg(F.min("start_offset").alias("first"), F.max("end_offset").alias("end")).collect()
+    messages = source.within(spark, pipeline.topic, {row.partition: (row['first'], row.end) for row in bounds})
     wanted = tp.distinct_messages(ranges.assign(messages, plan, ["batch_id"]))
     classified = dec.decode(wanted, source.registry, pipeline.topic, keep_invalid=True)
     classified.write.mode("overwrite").partitionBy("batch_id").parquet(folder)

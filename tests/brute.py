@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import re
 
 import pyarrow.parquet as pq
 
@@ -64,3 +66,13 @@ def valid(folder: str, topic: str) -> list[dict]:
 
 def winner_key(r: dict):
     return (r["offset"], r["timestamp"], r["partition"])
+
+
+def day_of(text: str | None) -> str | None:
+    """The day of an event time written as 'yyyy-MM-dd HH:mm:ss' with an optional fraction."""
+    if not re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,9})?", text or ""):
+        return None
+    try:
+        return dt.datetime.strptime(text[:19], "%Y-%m-%d %H:%M:%S").strftime("%Y-%m-%d")
+    except ValueError:
+        return None

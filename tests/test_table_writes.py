@@ -215,3 +215,16 @@ def test_compaction_leaves_one_file_where_reads_and_writes_would_split(spark, ta
         for name, value in before.items():
             spark.conf.set(name, value)
     assert t.read().distinct().count() == t.read().count() == 100_000
+
+
+def test_deleted_rows_leave_other_partitions_alone(spark, table_root):
+    t = ParquetTable(spark, table_root, ["dt"])
+    odd = "a+b %c:d"
+    t.upsert(frame(spark, [(1, "placed", D1), (2, "placed", D2), (3, "placed", D2), (4, "placed", None), (5, "placed", odd)]), ["order_id"])
+    before = {r.path for r in t.data_files().filter(F.col("dt") == D2).collect()}
+    gone = frame(spark, [(1, None, D1), (4, None, None), (5, None, odd), (9, None, D2)])
+    assert t.delete(gone, ["order_id", "dt"]) == {"numDeletedRows": 3}
+    assert rows(t, "order_id", "dt") == [(2, D2), (3, D2)]
+    assert {r.path for r in t.data_files().collect()} == before
+    versions = t.history().count()
+    assert t.delete(gone, ["order_id", "dt"]) == {"numDeletedRows": 0} and t.history().count() == versions

@@ -305,11 +305,12 @@ class BoundedBatches:
         messages = rest.select(F.lit(self.pipeline.topic).alias("topic"), F.col(self.partition).alias("partition"), F.col(self.offset).alias("offset"))
         bounds = messages.groupBy("topic", "partition").agg(F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"))
         plan = ranges.bounded_plan(bounds, self.pipeline.max_offsets_per_trigger).persist()
-        filled = {row[0] for row in ranges.assign(messages, plan, ["batch_id"]).select("batch_id").distinct().collect()}
         cuts: dict[int, list[list[int]]] = {}
         for row in plan.collect():
-            if row.batch_id in filled:
-                cuts.setdefault(row.batch_id, []).append([row.partition, row.start_offset, row.end_offset])
+            cuts.setdefault(row.batch_id, []).append([row.partition, row.start_offset, row.end_offset])
+        if len(cuts) > 1:  # offsets may be missing, and with them all messages of a cut
+            filled = {row[0] for row in ranges.assign(messages, plan, ["batch_id"]).select("batch_id").distinct().collect()}
+            cuts = {number: cut for number, cut in cuts.items() if number in filled}
         plan.unpersist()
         for number, (_, cut) in enumerate(sorted(cuts.items()), max(numbers, default=-1) + 1):
             storage.write_text(self.spark, os.path.join(folder, f"{number}.json"), json.dumps(cut))
@@ -483,19 +484,21 @@ def land_batches(
     plan: DataFrame,
     batch_ids: list[int],
     folder: str,
-) -> None:
-    """Decode the messages of the given planned batches once, landed by batch id.
+) -> DataFrame:
+    """Decode the messages of the given planned batches once, each with its batch id.
 
     Each partition is read from the first offset that these batches need to the
     last, so what was committed is not read again.
     """
     plan = plan.filter(F.col("batch_id").isin(batch_ids))
     bounds = plan.groupBy("partition").agg(F.min("start_offset").alias("first"), F.max("end_offset").alias("end")).collect()
-    messages = source.within(spark, pipeline.topic, {row.partition: (row['first'], row.end) for row in bounds})
+    messages = source.within(spark, pipeline.topic, {row.partition: (row["first"], row["end"]) for row in bounds})
     wanted = tp.distinct_messages(ranges.assign(messages, plan, ["batch_id"]))
     classified = dec.decode(wanted, source.registry, pipeline.topic, keep_invalid=True)
-    classified.write.mode("overwrite").partitionBy("batch_id").parquet(folder)
-    write_quarantine(spark.read.parquet(folder), quarantine_path(pipeline), "batch_id")
+    classified.write.mode("overwrite").parquet(folder)
+    landed = spark.read.schema(classified.schema).parquet(folder)
+    write_quarantine(landed, quarantine_path(pipeline), "batch_id")
+    return landed
 
 
 def run_planned(
@@ -530,11 +533,7 @@ def run_planned(
     if not todo:
         return report
     folder = os.path.join(work, f"landed-{min(todo)}-{max(todo)}")
-    land_batches(spark, pipeline, source, plan, todo, folder)
-    landed = spark.read.parquet(folder)
-    landed = spark.read.schema(
-        T.StructType([f for f in landed.schema.fields if f.name != "batch_id"] + [T.StructField("batch_id", T.LongType())])
-    ).parquet(folder)
+    landed = land_batches(spark, pipeline, source, plan, todo, folder)
     payload = source.payload(pipeline.topic)
     pipeline = with_json_shapes(spark, pipeline, lambda: flatten(dec.valid_only(landed), payload))
     # Consecutive batches are written together: an append never changes earlier

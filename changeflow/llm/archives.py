@@ -208,7 +208,7 @@ def archive(pages: DataFrame, folder: str, least_shared: int = LEAST_SHARED) ->
     payload = F.coalesce("html", F.lit("")).cast("binary")
     long = saved(pages.filter(F.octet_length(payload) >= least_shared).select("page_id", F.sha1(payload).alias("digest")), "payloads")
     shared = long.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1")
-    revisits = saved(long.join(shared, "digest").filter("page_id != refers_to").select("page_id", "refers_to"), "revisits")
+    revisits = saved(long.join(shared, "digest").filter("page_id != refers_to").select("page_id", "refers_to").distinct(), "revisits")
     return saved(write_index(saved(write_archives(pages.join(revisits, "page_id", "left"), folder), "captures"), folder), "capture-directory")
 
 

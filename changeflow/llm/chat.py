@@ -32,12 +32,12 @@ _ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
 _ROLES = {"human": "user", "gpt": "assistant"}
 
 
-def _listed(field: str, role: str, text: str):
-    """Turns from a list of messages; ``human`` and ``gpt`` are other names for user and assistant."""
+def _listed(field: str, role: str, text: str, other_names: dict[str, str] | None = None):
+    """Turns from a list of messages; ``other_names`` maps a layout's own names for the roles."""
 
     def turn(message: Column) -> Column:
         named = message[role]
-        for other, name in _ROLES.items():
+        for other, name in (other_names or {}).items():
             named = F.when(message[role] == other, name).otherwise(named)
         return F.struct(named.alias("role"), message[text].alias("text"))
 
@@ -60,7 +60,7 @@ def _pair(answer: str, *asked: str):
 # Field paths of a record, the types to read it with, and its turns.
 LAYOUTS = (
     ("OBJECT<messages: ARRAY<OBJECT<content, role>>>", "messages array<struct<role:string,content:string>>", _listed("messages", "role", "content")),
-    ("OBJECT<conversations: ARRAY<OBJECT<from, value>>>", "conversations array<struct<from:string,value:string>>", _listed("conversations", "from", "value")),
+    ("OBJECT<conversations: ARRAY<OBJECT<from, value>>>", "conversations array<struct<from:string,value:string>>", _listed("conversations", "from", "value", _ROLES)),
     ("OBJECT<prompt, response>", "prompt string, response string", _pair("response", "prompt")),
     ("OBJECT<completion, prompt>", "prompt string, completion string", _pair("completion", "prompt")),
     ("OBJECT<instruction, output>", "instruction string, output string", _pair("output", "instruction")),

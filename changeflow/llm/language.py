@@ -31,7 +31,8 @@ SAMPLE_PER_LANGUAGE = 500
 BUCKET_BITS = 13
 DIMENSIONS = 16
 EPOCHS = 30
-LEAST_PROBABILITY = 0.4
+# How far from chance towards certainty the best language must be, unless known documents are less sure.
+LEAST_ABOVE_CHANCE = 0.2
 
 _LETTERS = np.full(256, 32, np.uint8)
 for _low, _high in ((65, 90), (97, 122), (128, 255)):
@@ -112,7 +113,8 @@ def fit(texts: pa.Array, labels: list[str]) -> LanguageModel:
     loss = lambda t: -np.log(_softmax(logits * t)[np.arange(len(aside)), y[aside]] + 1e-12).mean()
     temperature = min((0.25, 0.5, 0.75, 1.0, 1.5, 2.0, 3.0, 4.0), key=loss)
     sure = _softmax(logits * temperature).max(axis=1)
-    return LanguageModel(languages, scores * np.float32(temperature), min(LEAST_PROBABILITY, float(np.quantile(sure, 0.001))))
+    least = 1 / len(languages) + LEAST_ABOVE_CHANCE * (1 - 1 / len(languages))
+    return LanguageModel(languages, scores * np.float32(temperature), min(least, float(np.quantile(sure, 0.001))))
 
 
 def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:

@@ -31,6 +31,8 @@ from changeflow.llm.fm_index import WordIndex
 from changeflow.llm.tables import read, saved
 from changeflow.llm.words import span_hashes, text_blocks, text_bytes, word_hashes, words
 
+# The windows that begin in one run are noted as the bits of a long.
+LONGEST_WINDOW = 64
 WINDOW = 35
 GROUP = 8
 CROWDED = 20_000
@@ -146,7 +148,12 @@ def _repeated(run_texts: DataFrame, window: int) -> DataFrame:
 
 
 def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``doc_id``, ``n_words``, ``n_removed`` and ``kept`` (binary: the words left, joined by a space) for every row."""
+    """``doc_id``, ``n_words``, ``n_removed`` and ``kept`` (binary: the words left, joined by a space) for every row.
+
+    Repeated rows repeat each other's words. ``window`` may be at most ``LONGEST_WINDOW``.
+    """
+    if not 0 < window <= LONGEST_WINDOW:
+        raise ValueError(f"a window has 1 to {LONGEST_WINDOW} words")
     values = saved(_representatives(documents, window), "representatives")
     shared = values.groupBy("value").agg(F.sum("n").alias("runs")).filter("runs > 1")
     per_document = (

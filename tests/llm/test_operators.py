@@ -222,6 +222,19 @@ def test_layouts_become_the_same_turns(spark, record):
     assert not got[2].turns and not got[3].turns
 
 
+def test_roles_keep_their_names_where_the_layout_has_its_own(spark):
+    rows = spark.createDataFrame([(1, '{"messages":[{"role":"gpt","content":"a"}]}')], "conv_id long, record string")
+    turns = chat.format_records(rows).select(chat.read_turns(F.col("formatted"), F.col("mask")).alias("turns")).first().turns
+    assert [tuple(t) for t in turns] == [("gpt", "a", False)]
+
+
+def test_repeated_pages_are_archived_once_each(spark, tmp_path):
+    rows = [(1, "http://a.org/x", "y" * 1200), (2, "http://a.org/y", "y" * 1200)]
+    pages = spark.createDataFrame([*rows, *rows], "page_id long, url string, html string")
+    got = archives.read_archives(archives.archive(pages, str(tmp_path)), str(tmp_path)).collect()
+    assert sorted((r.page_id, r.record_type) for r in got) == [(1, "revisit"), (1, "revisit"), (2, "response"), (2, "response")]
+
+
 def test_texts_of_any_length_keep_their_turns(spark):
     # Made up: a text longer than JSON parsers take by default.
     rows = spark.range(1).select(F.lit(1).alias("conv_id"), F.lit(0).alias("turn"), F.lit("assistant").alias("role"), F.expr("repeat(if(id = 0, 'ab\"c', ''), 5100000)").alias("text"))

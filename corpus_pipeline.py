@@ -15,8 +15,11 @@ from changeflow.llm.tables import read, saved
 
 
 def languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language is told with confidence, by a model trained on the labelled ones."""
-    told = language.identify(docs, language.train(docs)).filter("accepted").select("doc_id")
+    """Documents whose language is told with confidence, by a model trained on the labelled ones; all of them without labels."""
+    model = language.train(docs)
+    if not model.languages:
+        return docs
+    told = language.identify(docs, model).filter("accepted").select("doc_id")
     return docs.join(told, "doc_id", "left_semi")
 
 
@@ -47,9 +50,15 @@ def benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' token ids and their number, after a check that they decode to the text."""
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    return bpe.decode_documents(bpe.encode_documents(docs, ranks), ranks).select(
+    encoded = bpe.decode_documents(bpe.encode_documents(docs, ranks), ranks).select(
         "doc_id", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("decoded", 256).alias("text_sha256")
     )
+    encoded = saved(encoded, "encoded-documents")
+    texts = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
+    lost = texts.join(encoded.select("doc_id", "text_sha256"), ["doc_id", "text_sha256"], "left_anti").select("doc_id").limit(5).collect()
+    if lost:
+        raise ValueError(f"tokens do not give back the text of documents {[row.doc_id for row in lost]}")
+    return encoded
 
 
 STAGES = [

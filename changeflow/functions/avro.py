@@ -12,6 +12,9 @@ executors. It follows the Avro 1.x specification:
   writer lacks with the reader's declared default, skips fields the reader
   lacks and applies the promotions int -> long/float/double, long ->
   float/double, float -> double and string <-> bytes.
+* Decimals, dates and timestamps convert wherever they stand, also inside
+  arrays, maps and records. A union of several types becomes a struct with one
+  member per type, of which the stored one is set.
 
 A body "decodes exactly" only when the writer schema consumes every byte; a
 short body, a bad union index, invalid UTF-8 text or left-over bytes raise
@@ -23,6 +26,7 @@ from __future__ import annotations
 import json
 import struct
 from collections.abc import Callable
+from decimal import Context, Decimal
 from typing import Any
 
 from pyspark.sql import types as T
@@ -94,8 +98,7 @@ def _normalize(node: Any, names: dict, namespace: str | None) -> Any:
         return out
     if kind == "fixed":
         out = {"type": "fixed", "name": node["name"], "size": int(node["size"])}
-        if "logicalType" in node:
-            out["logicalType"] = node["logicalType"]
+        out |= {extra: node[extra] for extra in ("logicalType", "precision", "scale") if extra in node}
         names[node["name"]] = out
         return out
     if kind == "array":
@@ -201,8 +204,46 @@ _PRIMITIVE_READERS: dict[str, Reader] = {
 
 # ---------------------------------------------------------------- resolution
 
+# Microseconds in one unit of a timestamp type.
+MICROS = {"timestamp-millis": 1000, "timestamp-micros": 1}
+_EXACT = Context(prec=100)
+
+
+def _micros(schema: Any) -> int | None:
+    return MICROS.get(schema.get("logicalType", "").removeprefix("local-")) if schema["type"] == "long" else None
+
+
+def _is_decimal(schema: Any) -> bool:
+    return schema.get("logicalType") == "decimal" and schema["type"] in ("bytes", "fixed")
+
+
+def logical_value(writer: Any, reader: Any) -> Callable[[Any], Any] | None:
+    """What turns a stored value into the reader's logical type: decimals, and timestamps in microseconds."""
+    if _is_decimal(reader):
+        scale, limit = reader.get("scale", 0), 10 ** reader.get("precision", 10)
+
+        def to_decimal(raw: bytes) -> Decimal:
+            unscaled = int.from_bytes(raw, "big", signed=True)
+            if abs(unscaled) >= limit:
+                raise AvroDecodeError("decimal has more digits than declared")
+            return Decimal(unscaled).scaleb(-scale, _EXACT)
+
+        return to_decimal
+    unit = _micros(reader) and (_micros(writer) or _micros(reader))
+    return (lambda value: value * unit) if unit and unit > 1 else None
+
+
+def _members(union: Any) -> list:
+    """The types of a union that are told apart by struct members; none if one column type holds them all."""
+    members = [b for b in union["branches"] if b["type"] != "null"]
+    plain = {b["type"] for b in members}
+    return [] if len(members) < 2 or plain in ({"int", "long"}, {"float", "double"}) else members
+
+
 def _matches(writer: Any, reader: Any) -> bool:
     w, r = writer["type"], reader["type"]
+    if _is_decimal(writer) and _is_decimal(reader) and writer.get("scale", 0) != reader.get("scale", 0):
+        return False
     if w == r:
         if w in ("record", "enum", "fixed"):
             return writer.get("name", "").split(".")[-1] == reader.get("name", "").split(".")[-1]
@@ -226,11 +267,16 @@ def default_value(schema: Any, value: Any) -> Any:
     """A declared JSON default as the value the reader yields."""
     kind = schema["type"]
     if kind == "union":
-        return default_value(schema["branches"][0], value)
+        first = schema["branches"][0]
+        value = default_value(first, value)
+        place = next((i for i, b in enumerate(_members(schema)) if b is first), None)
+        return value if place is None else {f"member{place}": value}
     if value is None:
         return None
     if kind in ("bytes", "fixed") and isinstance(value, str):
-        return value.encode("latin-1")
+        value = value.encode("latin-1")
+    if kind in ("bytes", "fixed", "long") and (convert := logical_value(schema, schema)):
+        return convert(value)
     if kind in ("float", "double"):
         return float(value)
     if kind == "record":
@@ -248,7 +294,7 @@ def compile_reader(writer: Any, reader: Any | None = None) -> Reader:
     wk, rk = writer["type"], reader["type"]
 
     if wk == "union":
-        branches = [compile_reader(b, _pick_branch(b, reader)) for b in writer["branches"]]
+        branches = [compile_reader(b, reader) for b in writer["branches"]]
 
         def read_union(buf: bytes, pos: int) -> tuple[Any, int]:
             idx, pos = _read_long(buf, pos)
@@ -258,11 +304,29 @@ def compile_reader(writer: Any, reader: Any | None = None) -> Reader:
 
         return read_union
     if rk == "union":
-        return compile_reader(writer, _pick_branch(writer, reader))
+        branch = _pick_branch(writer, reader)
+        read = compile_reader(writer, branch)
+        place = next((i for i, b in enumerate(_members(reader)) if b is branch), None)
+        if place is None:
+            return read
+
+        def read_member(buf: bytes, pos: int) -> tuple[Any, int]:
+            value, pos = read(buf, pos)
+            return {f"member{place}": value}, pos
+
+        return read_member
     if not _matches(writer, reader):
         raise ValueError(f"writer type {wk} cannot be read as {rk}")
-    if wk in _PRIMITIVE_READERS:
-        base = _PRIMITIVE_READERS[wk]
+    if wk in _PRIMITIVE_READERS or wk == "fixed":
+        size = writer.get("size")
+        base = _PRIMITIVE_READERS.get(wk) or (lambda buf, pos: _take(buf, pos, size))
+        if convert := logical_value(writer, reader):
+
+            def read_logical(buf: bytes, pos: int) -> tuple[Any, int]:
+                v, pos = base(buf, pos)
+                return convert(v), pos
+
+            return read_logical
         if wk == rk:
             return base
 
@@ -281,9 +345,6 @@ def compile_reader(writer: Any, reader: Any | None = None) -> Reader:
             return symbols[idx], pos
 
         return read_enum
-    if wk == "fixed":
-        size = writer["size"]
-        return lambda buf, pos: _take(buf, pos, size)
     if wk == "array":
         item = compile_reader(writer["items"], reader["items"])
 
@@ -392,22 +453,18 @@ def spark_type(schema: Any) -> T.DataType:
     kind = schema["type"]
     logical = schema.get("logicalType")
     if kind == "union":
-        members = [b for b in schema["branches"] if b["type"] != "null"]
-        if len(members) == 1:
-            return spark_type(members[0])
-        kinds = sorted(b["type"] for b in members)
-        if kinds == ["int", "long"]:
-            return T.LongType()
-        if kinds == ["double", "float"]:
-            return T.DoubleType()
-        return T.StructType([T.StructField(f"member{i}", spark_type(b), True) for i, b in enumerate(members)])
+        if members := _members(schema):
+            return T.StructType([T.StructField(f"member{i}", spark_type(b), True) for i, b in enumerate(members)])
+        plain = {b["type"]: b for b in schema["branches"]}
+        widest = next((plain[k] for k in ("long", "double") if k in plain), None)
+        return spark_type(widest or next((b for k, b in plain.items() if k != "null"), {"type": "null"}))
     if logical in ("timestamp-millis", "timestamp-micros") and kind == "long":
         return T.TimestampType()
     if logical in ("local-timestamp-millis", "local-timestamp-micros") and kind == "long":
         return T.TimestampNTZType()
     if logical == "date" and kind == "int":
         return T.DateType()
-    if logical == "decimal":
+    if _is_decimal(schema):
         return T.DecimalType(schema.get("precision", 10), schema.get("scale", 0))
     simple = {
         "null": T.NullType(),
@@ -432,17 +489,6 @@ def spark_type(schema: Any) -> T.DataType:
     raise ValueError(f"unsupported Avro type {kind}")
 
 
-def timestamp_unit(schema: Any) -> str | None:
-    """``ms`` or ``us`` for a timestamp or a nullable one, by its declared logical type; None for other types."""
-    if schema["type"] == "union":
-        members = [b for b in schema["branches"] if b["type"] != "null"]
-        return timestamp_unit(members[0]) if len(members) == 1 else None
-    if schema["type"] != "long":
-        return None
-    logical = schema.get("logicalType", "").removeprefix("local-")
-    return {"timestamp-millis": "ms", "timestamp-micros": "us"}.get(logical)
-
-
 def record_struct(schema: Any) -> T.StructType:
     return spark_type(schema)
 

@@ -128,7 +128,6 @@ def decode(
     out_fields += list(payload.fields)
     out_schema = T.StructType(out_fields)
     arrow_types = [to_arrow_type(f.dataType) for f in payload.fields]
-    units = [avro.timestamp_unit(f["type"]) for f in reader_schema["fields"]]
     names = [f.name for f in out_fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,11 +161,7 @@ def decode(
             if keep_invalid:
                 arrays.append(pa.array(reasons, pa.string()))
                 arrays.append(pa.array([values[i] if why else None for i, why in zip(keep, reasons)], pa.binary()))
-            for col, typ, unit in zip(columns, arrow_types, units):
-                if unit:
-                    arrays.append(pa.array(col, pa.int64()).cast(pa.timestamp(unit, tz=typ.tz)).cast(typ))
-                else:
-                    arrays.append(pa.array(col, typ))
+            arrays += [pa.array(col, typ) for col, typ in zip(columns, arrow_types)]
             yield pa.RecordBatch.from_arrays(arrays, names=names)
 
     return messages.filter(F.col("topic") == F.lit(topic)).mapInArrow(run, out_schema)

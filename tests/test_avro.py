@@ -130,3 +130,36 @@ def test_timestamps_are_read_in_their_declared_unit(spark):
     messages = spark.createDataFrame([("t", bytearray(b"\x00\x00\x00\x00\x01" + body))], "topic string, value binary")
     row = decode(messages, registry, "t").selectExpr("unix_millis(t0) t0", "unix_millis(t1) t1", "t2", "t3").first()
     assert tuple(row) == (millis, millis, moment, moment)
+
+
+def test_logical_types_convert_wherever_they_stand(spark):
+    cents = {"type": "bytes", "logicalType": "decimal", "precision": 5, "scale": 2}
+    fixed = {"type": "fixed", "name": "Share", "size": 2, "logicalType": "decimal", "precision": 4, "scale": 3}
+    moment = {"type": "long", "logicalType": "timestamp-millis"}
+    line = {"type": "record", "name": "Line", "fields": [{"name": "price", "type": ["null", cents]}, {"name": "at", "type": moment}]}
+    fields = [
+        {"name": "lines", "type": {"type": "array", "items": line}},
+        {"name": "days", "type": {"type": "map", "values": {"type": "int", "logicalType": "date"}}},
+        {"name": "share", "type": fixed},
+        {"name": "mixed", "type": ["null", "string", moment]},
+    ]
+    schema = json.dumps({"type": "record", "name": "Nested", "fields": fields})
+    newer = json.dumps({"type": "record", "name": "Nested", "fields": [*fields, {"name": "fee", "type": cents, "default": "\u0001\u0000"}]})
+    registry = Registry({("t-value", 1): (1, schema), ("t-value", 2): (2, newer)}, {"t-value": (2, 2, newer)})
+    items = zigzag(2) + zigzag(1) + blob(b"\xff\x38") + zigzag(1500) + zigzag(0) + zigzag(-1) + zigzag(0)
+    rest = zigzag(1) + text("a") + zigzag(-1) + zigzag(0) + (-1250).to_bytes(2, "big", signed=True)
+    too_long = zigzag(1) + zigzag(1) + blob((100_000).to_bytes(3, "big")) + zigzag(0) + zigzag(0)
+    bodies = [items + rest + zigzag(2) + zigzag(7), zigzag(0) + rest + zigzag(1) + text("x"), zigzag(0) + rest + zigzag(0), too_long + rest + zigzag(0)]
+    messages = spark.createDataFrame([("t", i, bytearray(b"\x00\x00\x00\x00\x01" + body)) for i, body in enumerate(bodies)], "topic string, n int, value binary")
+    out = decode(messages, registry, "t", keep_invalid=True)
+    assert dict(out.dtypes)["mixed"] == "struct<member0:string,member1:timestamp>"
+    shown = out.selectExpr(
+        "n", "reason", "transform(lines, x -> concat_ws(' ', x.price, unix_micros(x.at))) lines", "cast(days['a'] as string) day",
+        "cast(share as string) share", "mixed.member0 word", "unix_micros(mixed.member1) at", "cast(fee as string) fee",
+    )
+    assert [tuple(row) for row in shown.orderBy("n").collect()] == [
+        (0, None, ["-2.00 1500000", "-1000"], "1969-12-31", "-1.250", None, 7000, "2.56"),
+        (1, None, [], "1969-12-31", "-1.250", "x", None, "2.56"),
+        (2, None, [], "1969-12-31", "-1.250", None, None, "2.56"),
+        (3, "undecodable", None, None, None, None, None, None),
+    ]

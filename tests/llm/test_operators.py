@@ -50,8 +50,32 @@ def test_benchmark_phrases_and_their_words(spark):
     got = by_id(contamination.contamination(documents(spark, texts), items))
     assert [(got[i].n_hit, got[i]["items"]) for i in range(6)] == [(14, ["10", "5"]), (3, ["9"]), (0, []), (0, []), (0, []), (10, ["10", "5"])]
     assert [got[i].n_words for i in range(6)] == [16, 4, 0, 0, 9, 11]
-    near = contamination.find_phrases(documents(spark, ["three only such words"]), items, slack=2)
-    assert [(r.item_id, r.exact) for r in near.filter("item_id is not null").collect()] == [(9, False)]
+    index = contamination.index_words(documents(spark, ["three only such words", "b a c", "a b a", "a a b"]))
+    near = contamination.find_phrases(index, items, slack=2)
+    assert [(r.item_id, r.exact) for r in near.collect()] == [(9, False)]
+    twice = spark.createDataFrame([(1, "a a b")], "item_id long, text string")
+    near = contamination.find_phrases(index, twice, slack=1)
+    assert {(r.doc_id, r.exact) for r in near.collect()} == {(2, False), (3, True)}
+
+
+def test_benchmark_phrases_match_plain_python(spark):
+    rng = np.random.default_rng(7)
+    draw = lambda longest: " ".join(rng.choice(["a", "b", "c", "D", "é"], rng.integers(0, longest), p=[0.5, 0.2, 0.1, 0.1, 0.1]))
+    texts, questions = [None, *(draw(60) for _ in range(60))], [None, *(draw(9) for _ in range(25)), "zz a b"]
+    items = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    rows = documents(spark, texts)
+    got = by_id(contamination.contamination(rows.unionAll(rows.limit(20)), items, window=5))
+    for i, text in enumerate(texts):
+        words, hit, named = words_of(text), set(), set()
+        for item, question in enumerate(questions):
+            asked = words_of(question)
+            for start in range(max(len(asked) - 5, 0) + 1 if asked else 0):
+                phrase = asked[start : start + 5]
+                for at in range(len(words) - len(phrase) + 1):
+                    if words[at : at + len(phrase)] == phrase:
+                        hit |= set(range(at, at + len(phrase)))
+                        named.add(str(item))
+        assert (got[i].n_words, got[i].n_hit, got[i]["items"], got[i].contaminated) == (len(words), len(hit), sorted(named), bool(hit)), i
 
 
 def test_license_phrases_labels_and_suppression(spark):

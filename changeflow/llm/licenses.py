@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from changeflow.llm.contamination import lower_words
 from changeflow.llm.tables import read
 
-LONGEST = 24
+# Words of the longest statement that a rule can match, with room to spare.
+LONGEST = 32
 
 CERTAIN = {
     "under the mit license": "mit",
@@ -42,7 +43,7 @@ NAMES = {
     "mit": "mit( x11| expat)? licen[sc]e",
     "mit-0": "mit( no attribution| 0 license)",
     "apache-1.1": "apache( software)? license( version| v)? v?1 1",
-    "apache-2": "apache( software)?( license)?( version| v)? ?2( 0)?( license)?",
+    "apache-2": "apache( software)?( license)?( version| v)? v?2( 0)?( license)?(?! [1-9]( |$))",
     "bsd-2-clause": "(?:bsd 2 clause|bsd two clause|simplified bsd|freebsd)( license)?",
     "bsd-3-clause": "(?:bsd 3 clause|bsd three clause|new bsd|revised bsd|modified bsd)( license)?",
     "bsd-4-clause": "(?:bsd 4 clause|original bsd)( license)?",
@@ -101,6 +102,13 @@ NAMES = {
     "all-rights-reserved": "all rights reserved",
 }
 
+# Names that mean other things too: with nothing before them they need the word license.
+ALONE = {
+    "apache-2": "(?:apache( software)? license( version| v)? v?2( 0)?|apache( software)?( version| v)? v?2( 0)? license)",
+    "epl-1": "(?:eclipse public license( version| v)? v?1( 0)?|epl( version| v)? v?1( 0)? license)",
+    "epl-2": "(?:eclipse public license( version| v)? v?2( 0)?|epl( version| v)? v?2( 0)? license)",
+}
+
 # Words of identifiers that do not name a license outside an identifier tag.
 IDENTIFIERS = {
     "mit": "mit",
@@ -172,7 +180,7 @@ def rules() -> list[tuple[str, int, str, str, float]]:
     for before, strength in FORMS:
         for label, name in NAMES.items():
             order += 1
-            pattern = f"{before}{name}"
+            pattern = f"{before}{name}" if before else ALONE.get(label, name)
             for keyword in sorted(_keywords(pattern)):
                 listed.append((keyword, order, f"^(?:{pattern})(?= |$)", label, strength))
     for before, strength, names in ((FORMS[0][0], FORMS[0][1], IDENTIFIERS), ("", 0.9, TEXTS)):

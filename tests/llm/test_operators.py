@@ -109,6 +109,10 @@ def test_license_phrases_labels_and_suppression(spark):
         ("mpl-2", ["Mozilla Public License v2.0", "Mozilla Public License, v. 2.0"]),
         ("bsd", ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"]),
         ("bsd-3-clause", ["Neither the name of the copyright holder nor the names of its contributors may be used to endorse"]),
+        ("", ["We run Apache 2.4 on the server", "the EPL 2 0 win", "built under Apache 2.4"]),
+        ("apache-2", ["Apache 2.0 license", "Apache License v2.0", "Licensed under Apache-2.0", "SPDX-License-Identifier: Apache-2.0"]),
+        ("epl-2", ["Eclipse Public License 2.0", "under the EPL 2.0"]),
+        ("bsd-3-clause", ["Neither the name of " + "holder " * 12 + "nor the names of its contributors may be used to endorse"]),
         ("unlicense", ["This is free and unencumbered software released into the public domain."]),
     ],
 )

@@ -228,3 +228,12 @@ def test_deleted_rows_leave_other_partitions_alone(spark, table_root):
     assert {r.path for r in t.data_files().collect()} == before
     versions = t.history().count()
     assert t.delete(gone, ["order_id", "dt"]) == {"numDeletedRows": 0} and t.history().count() == versions
+
+
+def test_compaction_shares_equal_rows_out_over_files(spark, table_root):
+    table = ParquetTable(spark, table_root)
+    for _ in range(8):
+        table.append(spark.range(100).select(F.lit("x").alias("note")).coalesce(1))
+    size = table.data_files().agg(F.sum("length")).first()[0]
+    assert table.compact(target_file_bytes=size // 2 + 1) == {"numRemovedFiles": 8, "numAddedFiles": 2}
+    assert table.data_files().count() == 2 and table.read().count() == 800

@@ -36,3 +36,11 @@ def test_later_messages_are_read_once(spark, tmp_path):
     assert {r[0] for r in table.select("customer_id").collect()} == {r[0] for r in valid.select("customer_id").collect()}
     assert table.count() == table.select("batch_id", "customer_id").distinct().count() > first
     assert os.path.isdir(pipeline.checkpoint_path)
+
+
+def test_tables_with_the_same_rows_hold_each_as_often(spark):
+    table = lambda *rows: spark.createDataFrame(rows, "id long, note string")
+    one = table((1, "a"), (1, "a"), (2, None))
+    assert jobs.same_rows(one, table((2, None), (1, "a"), (1, "a")))
+    assert not jobs.same_rows(one, table((1, "a"), (2, None), (2, None)))
+    assert not jobs.same_rows(one, table((1, "a"), (2, None)))

@@ -6,11 +6,15 @@ two lists stand on either side of the lists' border, so one of them is no farthe
 than half the distance that the least cosine allows. A search probes every list whose border with
 the vector's own list is that near. A pair is found if either vector probes the other's
 list, and counts for both. In
-a list, distances to the coded vectors are sums of table look-ups; a vector
+a list, distances to all coded vectors come from one matrix product; a vector
 passes if that distance, less its own coding error, is within reach. The cosine
 of those that pass is then computed in double precision. Both tests only rule out
 what cannot be linked, so no link is lost.
 
+There are as many lists as keep a vector's probes few, so the rows that are shuffled grow
+with the table. The vectors that probe a list are dealt into shares of bounded size, each
+searched in a task of its own.
+
 Codebooks are fitted on a bounded sample (``SAMPLE`` vectors); every vector is
 indexed. Equal vectors are one entry with a count. Null, empty and zero vectors, and
 those with null or non-finite components, have no links; vectors of
@@ -35,9 +39,11 @@ LEAST_COSINE = 0.9
 SAMPLE = 8192
 LIST = 1000
 MOST_LISTS = 1024
-SUBSPACES = 8
+PROBES = 32
+SHARE = 100_000
+SUBSPACES = 16
 CODES = 64
-BLOCK = 100_000
+BLOCK = 500_000
 _SLACK = 1e-5
 
 
@@ -71,8 +77,11 @@ def unit(vectors: pa.Array) -> np.ndarray:
     return x / np.sqrt((x * x).sum(axis=1, keepdims=True))
 
 
-def fit(x: np.ndarray, lists: int) -> Codebook:
+def fit(x: np.ndarray, lists: int, reach: float) -> Codebook:
+    """Codebooks with at most ``lists`` lists, of which a vector probes ``PROBES`` or fewer on average."""
     centres = _means(x, lists)
+    while len(visits(x[:2048], centres, reach)[0]) > PROBES * len(x[:2048]):
+        centres = _means(x, len(centres) // 2)
     rest = x - centres[nearest(x, centres)]
     return Codebook(centres, [_means(part, CODES, 4) for part in np.array_split(rest, min(SUBSPACES, x.shape[1]), axis=1)])
 
@@ -87,11 +96,11 @@ def margin(least: float) -> float:
     return distance(least) / 2
 
 
-def visits(x: np.ndarray, book: Codebook, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def visits(x: np.ndarray, centres: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rows, probed lists and the row's own list, for all lists with a border within ``reach``."""
-    away = squares(x, book.centres)
+    away = squares(x, centres)
     own = away.argmin(axis=1)
-    apart = np.sqrt(squares(book.centres, book.centres))[own]
+    apart = np.sqrt(squares(centres, centres))[own]
     border = away - away[np.arange(len(x)), own][:, None] <= 2 * apart * (reach + _SLACK) + _SLACK
     row, there = np.nonzero(border)
     return row, there, own[row]
@@ -103,29 +112,33 @@ def probes(x: np.ndarray, own: int, there: int, book: Codebook, reach: float) ->
     return b @ b - a @ a - 2 * (x @ (b - a)) <= 2 * math.sqrt((b - a) @ (b - a)) * (reach + _SLACK) + _SLACK
 
 
-def linked(x: np.ndarray, home: np.ndarray, centre: np.ndarray, codes: list[np.ndarray], least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs (any vector, one at home in this list) with a cosine of ``least`` or more, without self-pairs."""
-    own = np.flatnonzero(home)
+def linked(
+    x: np.ndarray, home: np.ndarray, asks: np.ndarray, centre: np.ndarray, codes: list[np.ndarray], least: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs (a vector that asks, one at home in this list) with a cosine of ``least`` or more, without self-pairs."""
+    own, asking = np.flatnonzero(home), np.flatnonzero(asks)
     if not len(own):
         return
-    reach = distance(least)
-    rest = np.array_split(x - centre, len(codes), axis=1)
-    coded = [nearest(part[own], code) for part, code in zip(rest, codes)]
-    error = np.sqrt(sum(((part[own] - code[c]) ** 2).sum(1) for part, code, c in zip(rest, codes, coded)))
-    limit = ((reach + error + _SLACK) ** 2).astype(np.float32)[:, None]
+    rest = np.array_split(x[own] - centre, len(codes), axis=1)
+    coded = centre + np.concatenate([code[nearest(part, code)] for part, code in zip(rest, codes)], axis=1)
+    error = np.sqrt(((x[own] - coded) ** 2).sum(1))
+    # |x - coded| <= reach + error as a bound on the product, less what single precision may round off
+    bound = (1 + (coded**2).sum(1) - (distance(least) + error + _SLACK) ** 2) / 2 - x.shape[1] * 2e-7
+    coded, bound = coded.astype(np.float32), bound.astype(np.float32)[:, None]
     step = max(1, BLOCK // len(own))
-    for start in range(0, len(x), step):
-        total = np.zeros((len(own), min(step, len(x) - start)), np.float32)
-        summand = np.empty_like(total)
-        for part, code, c in zip(rest, codes, coded):
-            total += np.take(squares(code, part[start : start + step]).astype(np.float32), c, axis=0, out=summand, mode="clip")
-        b, a = np.divmod(np.flatnonzero(total <= limit), total.shape[1])
-        if len(a) * 8 < total.size:
-            near = np.einsum("ij,ij->i", x[start + a], x[own[b]]) >= least
+    for start in range(0, len(asking), step):
+        some = asking[start : start + step]
+        passed = coded @ x[some].astype(np.float32).T >= bound
+        b, a = np.divmod(np.flatnonzero(passed), len(some))
+        if not len(a):
+            continue
+        if len(a) * 32 < passed.size:
+            near = np.einsum("ij,ij->i", x[some[a]], x[own[b]]) >= least
         else:
-            near = (x[own] @ x[start : start + step].T)[b, a] >= least
-        a, b = start + a[near], own[b[near]]
-        yield a[a != b], b[a != b]
+            near = (x[own] @ x[some].T)[b, a] >= least
+        a, b = some[a[near]], own[b[near]]
+        if (a != b).any():
+            yield a[a != b], b[a != b]
 
 
 def _search(entries: DataFrame, least: float) -> DataFrame:
@@ -134,7 +147,8 @@ def _search(entries: DataFrame, least: float) -> DataFrame:
     sample = entries.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) / 1e6 < SAMPLE / max(1, total)).select("embedding").toArrow()
     if not sample.num_rows:
         sample = entries.select("embedding").limit(SAMPLE).toArrow()
-    book = fit(unit(sample.column(0).combine_chunks()), max(1, min(MOST_LISTS, total // LIST)))
+    book = fit(unit(sample.column(0).combine_chunks()), max(1, min(MOST_LISTS, total // LIST)), margin(least))
+    shares = 1 + total // SHARE
     shared = entries.sparkSession.sparkContext.broadcast(book)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,28 +156,37 @@ def _search(entries: DataFrame, least: float) -> DataFrame:
             for start in range(0, batch.num_rows, 2048):
                 rows = batch.slice(start, 2048)
                 x = unit(rows.column("embedding"))
-                row, there, home = visits(x, shared.value, margin(least))
-                for part in np.array_split(np.arange(len(row)), 1 + len(row) // 8192):
-                    taken = rows.take(pa.array(row[part]))
-                    yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(there[part]), pa.array(home[part])], [*rows.schema.names, "list", "home"])
+                row, there, home = visits(x, shared.value.centres, margin(least))
+                # a vector asks in one share of a list, and is found in every share of its own
+                times = np.where(there == home, shares, 1)
+                at = np.repeat(np.arange(len(row)), times)
+                turn = np.arange(len(at)) - np.repeat(np.cumsum(times) - times, times)
+                share = there[at] * shares + (row[at] + turn) % shares
+                for part in np.array_split(np.arange(len(at)), 1 + len(at) // 8192):
+                    taken = rows.take(pa.array(row[at[part]]))
+                    dealt = [pa.array(share[part]), pa.array(home[at[part]]), pa.array(turn[part] == 0)]
+                    yield pa.RecordBatch.from_arrays([*taken.columns, *dealt], [*rows.schema.names, "share", "home", "asks"])
 
     def search(rows: pa.Table) -> pa.Table:
         ids, copies = np.asarray(rows.column("id")), np.asarray(rows.column("copies"))
-        x, here = unit(rows.column("embedding").combine_chunks()), rows.column("list")[0].as_py()
+        x, here = unit(rows.column("embedding").combine_chunks()), rows.column("share")[0].as_py() // shares
         n, label, home = np.zeros(len(ids), np.int64), np.arange(len(ids)), np.asarray(rows.column("home"))
         lists, place = np.unique(home, return_inverse=True)
-        mutual = np.stack([probes(x, here, there, shared.value, margin(least)) for there in lists], axis=1)
-        for a, b in linked(x, home == here, shared.value.centres[here], shared.value.codes, least):
+        mutual = np.zeros((len(ids), len(lists)), bool)
+        own = np.flatnonzero(home == here)
+        for i, there in enumerate(lists):
+            mutual[own, i] = probes(x[own], here, there, shared.value, margin(least))
+        for a, b in linked(x, home == here, np.asarray(rows.column("asks")), shared.value.centres[here], shared.value.codes, least):
             n += np.bincount(a, copies[b], len(ids)).astype(np.int64)
             # The pair is found once more in a's own list if b probes that; else it counts for b here.
             only = ~mutual[b, place[a]]
             n += np.bincount(b[only], copies[a[only]], len(ids)).astype(np.int64)
             label = local_components(len(ids), np.concatenate([a, np.arange(len(ids))]), np.concatenate([b, label]))
-        some = n > 0
+        some = (n > 0) | (label != np.arange(len(ids)))
         return pa.table({"id": ids[some], "n": n[some], "b": ids[label[some]]})
 
-    kind = "id long, copies long, embedding array<double>, list long, home long"
-    return entries.select("id", "copies", "embedding").mapInArrow(deal, kind).groupBy("list").applyInArrow(search, "id long, n long, b long")
+    kind = "id long, copies long, embedding array<double>, share long, home long, asks boolean"
+    return entries.select("id", "copies", "embedding").mapInArrow(deal, kind).groupBy("share").applyInArrow(search, "id long, n long, b long")
 
 
 def near_duplicates(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:

@@ -223,6 +223,25 @@ def test_vectors_of_few_directions_lose_no_pair_between_lists(spark, monkeypatch
     assert [got[i].component_id for i in range(len(x))] == components(len(x), zip(*np.nonzero(near)))
 
 
+def test_a_larger_table_keeps_probes_few_and_shares_bounded(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(3000, 32))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    reach = embeddings.margin(0.9)
+    monkeypatch.setattr(embeddings, "PROBES", 8)
+    book = embeddings.fit(x, 100, reach)
+    assert len(embeddings.visits(x[:2048], book.centres, reach)[0]) <= 8 * 2048
+    monkeypatch.setattr(embeddings, "LIST", 40)
+    monkeypatch.setattr(embeddings, "SHARE", 500)
+    x = np.concatenate([x[:1200], x[:900] + rng.normal(size=(900, 32)) * rng.uniform(0, 0.12, (900, 1)), x[:50]])
+    got = by_id(embeddings.near_duplicates(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")), "vec_id")
+    u = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = u @ u.T >= 0.9
+    np.fill_diagonal(near, False)
+    assert [got[i].n_links for i in range(len(x))] == near.sum(1).tolist()
+    assert [got[i].component_id for i in range(len(x))] == components(len(x), zip(*np.nonzero(near)))
+
+
 def test_grades_follow_the_ratings(spark):
     rng = np.random.default_rng(3)
     marks = {0: "awful", 1: "!!", 2: ""}
